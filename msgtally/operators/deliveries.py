@@ -240,3 +240,25 @@ def ack_on_receipt(messages: DataFrame) -> DataFrame:
 ACK_ON_RECEIPT_SQL = """
 SELECT DISTINCT queue_id, receipt_handle, message_id FROM queue_messages
 """
+
+
+def message_audit(messages: DataFrame) -> DataFrame:
+    """Audit trail: each message's id, handle, checksum and body with one
+    row per system attribute entry (one row with null name and value when
+    the map is empty). Exact repeats stay repeated."""
+    return messages.select("message_id", "receipt_handle", "md5_of_body", "body",
+                           F.explode_outer("attributes").alias("attribute_name", "attribute_value"))
+
+
+MESSAGE_AUDIT_SQL = """
+SELECT message_id, receipt_handle, md5_of_body, body, e.key AS attribute_name, e.value AS attribute_value
+FROM (SELECT *, unnest(CASE WHEN cardinality(attributes) = 0
+                            THEN [NULL::STRUCT(key VARCHAR, value VARCHAR)]
+                            ELSE map_entries(attributes) END) AS e
+      FROM queue_messages)
+"""
+
+
+def write_audit(audit: DataFrame, path: str) -> None:
+    """Append audit rows to the Parquet audit table at ``path``."""
+    audit.write.mode("append").parquet(path)

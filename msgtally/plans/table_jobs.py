@@ -251,3 +251,7 @@ def line_counts_per_file(spark: SparkSession, base: str) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, base: str) -> DataFrame:
     return files.line_token_counts(_files(spark, base))
+
+
+def message_audit(spark: SparkSession, base: str) -> DataFrame:
+    return deliveries.message_audit(_messages(spark, base))

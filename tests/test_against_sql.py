@@ -43,6 +43,7 @@ CASES = [
     (J.duplicate_publishes, objects.DUPLICATE_PUBLISHES_SQL),
     (J.unpublished_object_events, objects.UNPUBLISHED_OBJECT_EVENTS_SQL),
     (J.object_events_per_bucket_hour, objects.OBJECT_EVENTS_PER_BUCKET_HOUR_SQL),
+    (J.message_audit, deliveries.MESSAGE_AUDIT_SQL),
 ]
 
 
