@@ -17,7 +17,7 @@ source order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,59 +48,54 @@ REJECT_REASONS = ["null", "empty", "not_json", "wrong_type",
                   "missing_receipt_handle", "missing_body"]
 
 
-def _member_type(v: Column, name: str) -> Column:
-    """JSON type name of member ``name`` of variant ``v``; null when absent,
-    ``VOID`` when the member is JSON null."""
-    return F.schema_of_variant(F.variant_get(v, "$." + name, "variant"))
+def _type_col(name: str) -> str:
+    return f"_t_{name}"
 
 
-def _string_member_ok(v: Column, name: str) -> Column:
-    t = _member_type(v, name)
-    return t.isNull() | t.isin("STRING", "VOID")
+def with_reject_reason(df: DataFrame, value: str = "value", reason: str = "_reason") -> DataFrame:
+    """Add ``reason``: the first rule ``value`` breaks, or null when valid.
 
-
-def _object_member_ok(v: Column, name: str) -> Column:
-    t = _member_type(v, name)
-    entries = F.try_variant_get(v, "$." + name, "map<string,variant>")
-    all_strings = F.forall(F.map_values(entries),
-                           lambda x: F.schema_of_variant(x) == F.lit("STRING"))
-    return t.isNull() | (t == "VOID") | (t.startswith("OBJECT<") & F.coalesce(all_strings, F.lit(False)))
-
-
-def _present(v: Column, name: str) -> Column:
-    t = _member_type(v, name)
-    return t.isNotNull() & (t != "VOID")
-
-
-def reject_reason(value: Column | str, parsed: Column | None = None) -> Column:
-    """First reason ``value`` fails validation, or null when it is valid.
-
-    ``parsed`` may carry ``try_parse_json(value)`` already projected as a
-    column, so the text is parsed once per row.
+    The text is parsed once into a VARIANT and each member's JSON type is
+    projected once, before the rules read them; Spark keeps such a
+    projection apart instead of re-evaluating it in every rule.
     """
-    val = F.col(value) if isinstance(value, str) else value
-    v = F.try_parse_json(val) if parsed is None else parsed
+    val = F.col(value)
+    parsed = df.withColumn("_v", F.try_parse_json(val))
+    v = F.col("_v")
+    types = [F.schema_of_variant(v).alias("_t_top")]
+    types += [F.schema_of_variant(F.variant_get(v, "$." + m, "variant")).alias(_type_col(m))
+              for m in STRING_MEMBERS + OBJECT_MEMBERS]
+    entries_ok = [
+        F.forall(F.map_values(F.try_variant_get(v, "$." + m, "map<string,variant>")),
+                 lambda x: F.schema_of_variant(x) == F.lit("STRING")).alias(f"_ok_{m}")
+        for m in OBJECT_MEMBERS]
+    typed = parsed.select("*", *types, *entries_ok)
+
     stripped = F.trim(val)
-    is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
+    is_object = (F.col("_t_top").startswith("OBJECT<")
                  & stripped.startswith("{") & stripped.endswith("}"))
     types_ok = F.lit(True)
-    for name in STRING_MEMBERS:
-        types_ok = types_ok & _string_member_ok(v, name)
-    for name in OBJECT_MEMBERS:
-        types_ok = types_ok & _object_member_ok(v, name)
-    return (
-        F.when(val.isNull(), F.lit("null"))
-        .when(val == "", F.lit("empty"))
-        .when(~is_object, F.lit("not_json"))
-        .when(~types_ok, F.lit("wrong_type"))
-        .when(~_present(v, "receiptHandle"), F.lit("missing_receipt_handle"))
-        .when(~_present(v, "body"), F.lit("missing_body"))
-    )
-
-
-def is_valid(value: Column | str) -> Column:
-    """True when ``value`` is a valid envelope (never null)."""
-    return reject_reason(value).isNull()
+    for m in STRING_MEMBERS:
+        t = F.col(_type_col(m))
+        types_ok = types_ok & (t.isNull() | t.isin("STRING", "VOID"))
+    for m in OBJECT_MEMBERS:
+        t = F.col(_type_col(m))
+        types_ok = types_ok & (t.isNull() | (t == "VOID") | (
+            t.startswith("OBJECT<") & F.coalesce(F.col(f"_ok_{m}"), F.lit(False))))
+
+    def present(m: str) -> Column:
+        t = F.col(_type_col(m))
+        return t.isNotNull() & (t != "VOID")
+
+    rule = (F.when(val.isNull(), F.lit("null"))
+            .when(val == "", F.lit("empty"))
+            .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
+            .when(~types_ok, F.lit("wrong_type"))
+            .when(~present("receiptHandle"), F.lit("missing_receipt_handle"))
+            .when(~present("body"), F.lit("missing_body")))
+    helpers = ["_v", "_t_top"] + [_type_col(m) for m in STRING_MEMBERS + OBJECT_MEMBERS] + \
+        [f"_ok_{m}" for m in OBJECT_MEMBERS]
+    return typed.withColumn(reason, rule).drop(*helpers)
 
 
 def decode(value: Column | str) -> Column:
@@ -109,11 +104,9 @@ def decode(value: Column | str) -> Column:
     return F.from_json(val, ENVELOPE_SCHEMA)
 
 
-def with_decoded(df, value: str = "value", keep_reason: bool = False):
+def with_decoded(df: DataFrame, value: str = "value", keep_reason: bool = False) -> DataFrame:
     """Add ``valid`` and the decoded message columns (null when invalid)."""
-    out = df.withColumn("_v", F.try_parse_json(F.col(value)))
-    out = (out.withColumn("_reason", reject_reason(value, F.col("_v")))
-           .drop("_v").withColumn("_env", decode(value)))
+    out = with_reject_reason(df, value).withColumn("_env", decode(value))
     valid = F.col("_reason").isNull()
     cols = [F.when(valid, F.col("_env." + wire)).alias(col) for wire, col in WIRE_MEMBERS]
     out = out.select("*", valid.alias("valid"), *cols).drop("_env")

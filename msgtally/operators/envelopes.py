@@ -34,14 +34,14 @@ def valid_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def reject_malformed(envelopes: DataFrame) -> DataFrame:
     """The quarantine: every invalid envelope with its raw value unchanged."""
-    reason = env.reject_reason("value")
-    return envelopes.where(reason.isNotNull()).select("offset_id", "arrival_ts", "value")
+    return (env.with_reject_reason(envelopes.select("offset_id", "arrival_ts", "value"))
+            .where(F.col("_reason").isNotNull()).select("offset_id", "arrival_ts", "value"))
 
 
 def envelope_reject_reasons(envelopes: DataFrame) -> DataFrame:
     """Each invalid envelope with the first validation rule it breaks."""
-    return (envelopes.select("offset_id", env.reject_reason("value").alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (env.with_reject_reason(envelopes.select("offset_id", "value"), reason="reason")
+            .where(F.col("reason").isNotNull()).select("offset_id", "reason"))
 
 
 def envelope_body_counts(envelopes: DataFrame) -> DataFrame:
@@ -61,11 +61,12 @@ def deduped_envelope_body_counts(envelopes: DataFrame) -> DataFrame:
     """``(body, n)`` with each message id counted once (its earliest valid
     envelope, ties by smaller offset); envelopes without an id all count."""
     valid = valid_envelopes(envelopes.select("offset_id", "arrival_ts", "value"))
-    with_id = (valid.where(F.col("message_id").isNotNull()).groupBy("message_id")
-               .agg(F.min_by("body", F.struct("arrival_ts", "offset_id")).alias("body")))
-    without_id = valid.where(F.col("message_id").isNull()).select("body")
-    return (with_id.select("body").unionByName(without_id).groupBy("body")
-            .agg(F.count("*").alias("n")))
+    # Envelopes without an id each form a group of their own, keyed by offset.
+    key = F.struct(F.col("message_id"),
+                   F.when(F.col("message_id").isNull(), F.col("offset_id")).alias("offset"))
+    kept = (valid.groupBy(key.alias("_k"))
+            .agg(F.min_by("body", F.struct("arrival_ts", "offset_id")).alias("body")))
+    return kept.groupBy("body").agg(F.count("*").alias("n"))
 
 
 def envelope_normalize(envelopes: DataFrame) -> DataFrame:
