@@ -4,8 +4,12 @@ import sys
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+TESTS = os.path.join(ROOT, "tests")
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the library and the stub queue by module name.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [ROOT, TESTS] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 
 
 def data_dir(sf: str = "sf0.01") -> str:
