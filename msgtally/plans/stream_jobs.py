@@ -65,14 +65,17 @@ def envelope_landing(spark: SparkSession, base: str) -> DataFrame:
 
 def run_message_counts(spark: SparkSession, source: DataFrame, workspace: str, key: str,
                        client_factory: str = DRY_RUN,
-                       client_options: dict[str, Any] | None = None) -> DataFrame:
+                       client_options: dict[str, Any] | None = None,
+                       landed_files_per_batch: int | None = None) -> DataFrame:
     """Land ``source``, delete what landed, count each batch per window;
-    return the window counts."""
+    return the window counts. ``landed_files_per_batch`` caps how many
+    landed files one counting batch takes (all available by default)."""
     path = land_messages(spark, source, workspace)
     _drain(counting.start_ack_job(landing.stream_landed_messages(spark, path), workspace,
                                   f"{workspace}/_checkpoints/acks", client_factory, client_options))
-    _drain(counting.start_count_job(landing.stream_landed_messages(spark, path), workspace,
-                                    f"{workspace}/_checkpoints/counts", key))
+    _drain(counting.start_count_job(
+        landing.stream_landed_messages(spark, path, landed_files_per_batch), workspace,
+        f"{workspace}/_checkpoints/counts", key))
     return counting.window_counts(spark, workspace, key)
 
 
@@ -122,7 +125,8 @@ def resume_token_counts(spark: SparkSession, input_dir: str, workspace: str,
     """Token counts per window of every file of ``input_dir`` seen so far,
     resuming all three queries from their checkpoints in ``workspace``."""
     source = read_table_stream_dir(spark, input_dir, max_files_per_trigger)
-    return run_message_counts(spark, source, workspace, "token")
+    return run_message_counts(spark, source, workspace, "token",
+                              landed_files_per_batch=max_files_per_trigger)
 
 
 def read_table_stream_dir(spark: SparkSession, input_dir: str,
