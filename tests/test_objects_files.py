@@ -8,7 +8,9 @@ import pytest
 
 import pyref
 from conftest import data_dir
+from msgtally.operators.files import file_arrival_events as arrival_events
 from msgtally.plans import table_jobs as J
+from msgtally.sources.tables import read_table
 
 SFS = ["sf0.01", "odd"]
 
@@ -62,7 +64,9 @@ def test_text_lines(spark, sf):
 @pytest.mark.parametrize("sf", SFS)
 def test_file_arrival_events(spark, sf):
     want = sorted((f["path"], f["length"]) for f in _table(sf, "landed_files"))
-    got = sorted((r.path, r.length) for r in J.file_arrival_events(spark, data_dir(sf)).collect())
+    events = arrival_events(read_table(spark, data_dir(sf), "landed_files"))
+    assert "content" not in events.columns
+    got = sorted((r.path, r.length) for r in events.collect())
     assert got == want
 
 
