@@ -27,15 +27,19 @@ def _first_order():
 def distinct_deliveries(messages: DataFrame, columns: list[str]) -> DataFrame:
     """One row per receipt handle with ``columns`` of that delivery.
 
-    ``arrival_ts`` is the least of the copies; every other column is taken
-    from any copy, since copies are equal.
+    ``arrival_ts`` is the least of the copies. Copies are equal, so every
+    other column that can be a grouping key is one: the aggregate then only
+    keeps a fixed-width minimum and stays a hash aggregate. Map columns,
+    which cannot be keys, are taken from any copy.
     """
-    aggs = []
-    for c in columns:
-        if c == "receipt_handle":
-            continue
-        aggs.append((F.min(c) if c == "arrival_ts" else F.any_value(c)).alias(c))
-    return messages.select(*columns).groupBy("receipt_handle").agg(*aggs).select(*columns)
+    types = dict(messages.select(*columns).dtypes)
+    keys = [c for c in columns if c != "arrival_ts" and not types[c].startswith("map")]
+    aggs = [F.any_value(c).alias(c) for c in columns if types[c].startswith("map")]
+    if "arrival_ts" in columns:
+        aggs.append(F.min("arrival_ts").alias("arrival_ts"))
+    if not aggs:
+        return messages.select(*columns).distinct()
+    return messages.select(*columns).groupBy(*keys).agg(*aggs).select(*columns)
 
 
 def first_deliveries(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -21,6 +21,17 @@ def sent_ms(attributes: str = "attributes"):
     return parse_int_text(F.col(attributes).getItem("SentTimestamp"), "bigint")
 
 
+def with_system_attributes(messages: DataFrame) -> DataFrame:
+    """Add the system attributes the latency reports read as plain columns,
+    so that deduplicating deliveries can group on them instead of carrying
+    the whole attribute map."""
+    attrs = F.col("attributes")
+    return messages.select(
+        "*", sent_ms().alias("sent_ms"),
+        attrs.getItem("ApproximateReceiveCount").alias("receive_count_text"),
+        attrs.getItem("SenderId").alias("sender_id"))
+
+
 def message_attribute_columns(messages: DataFrame) -> DataFrame:
     """Typed columns of each row's system attributes (keys are case-sensitive)."""
     attrs = F.col("attributes")
@@ -48,13 +59,11 @@ FROM queue_messages
 
 def first_delivery_latency(messages: DataFrame) -> DataFrame:
     """First deliveries with ``sent_ms`` and ``latency_ms`` (may be negative)."""
-    d = distinct_deliveries(messages, ["receipt_handle", "message_id", "queue_id",
-                                       "arrival_ts", "attributes"])
-    return (d.where(F.col("attributes").getItem("ApproximateReceiveCount") == "1")
-            .withColumn("sent_ms", sent_ms())
-            .where(F.col("sent_ms").isNotNull())
-            .withColumn("latency_ms", epoch_ms("arrival_ts") - F.col("sent_ms"))
-            .drop("attributes"))
+    firsts = (with_system_attributes(messages)
+              .where((F.col("receive_count_text") == "1") & F.col("sent_ms").isNotNull()))
+    d = distinct_deliveries(firsts, ["receipt_handle", "message_id", "queue_id", "arrival_ts",
+                                     "sent_ms"])
+    return d.withColumn("latency_ms", epoch_ms("arrival_ts") - F.col("sent_ms"))
 
 
 _DUCKDB_FIRST_LATENCY = f"""
@@ -110,8 +119,9 @@ def latency_quantiles_per_queue(messages: DataFrame, accuracy: int = 10_000) ->
 def queue_lag_per_minute(messages: DataFrame) -> DataFrame:
     """Per queue and arrival minute: deliveries with a sent time, and their
     maximum and mean lag behind it. Redeliveries count."""
-    d = distinct_deliveries(messages, ["receipt_handle", "queue_id", "arrival_ts", "attributes"])
-    lag = epoch_ms("arrival_ts") - sent_ms()
+    d = distinct_deliveries(with_system_attributes(messages).where(F.col("sent_ms").isNotNull()),
+                            ["receipt_handle", "queue_id", "arrival_ts", "sent_ms"])
+    lag = epoch_ms("arrival_ts") - F.col("sent_ms")
     return (d.select("queue_id", window_start_ms("arrival_ts", MINUTE_MS).alias("minute_start"),
                      lag.alias("lag_ms"))
             .where(F.col("lag_ms").isNotNull())

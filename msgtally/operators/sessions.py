@@ -29,10 +29,11 @@ def sender_sessions(messages: DataFrame, gap_ms: int = 60_000,
     """``(sender_id, session_start, session_end, deliveries)`` per session."""
     gap_us = gap_ms * 1000
     bucket_us = bucket_ms * 1000
-    d = distinct_deliveries(messages, ["receipt_handle", "arrival_ts", "attributes"])
-    d = (d.select(F.col("attributes").getItem("SenderId").alias("sender_id"),
-                  F.unix_micros("arrival_ts").alias("t"))
-         .where(F.col("sender_id").isNotNull())
+    senders = (messages.select("receipt_handle", "arrival_ts",
+                               F.col("attributes").getItem("SenderId").alias("sender_id"))
+               .where(F.col("sender_id").isNotNull()))
+    d = distinct_deliveries(senders, ["receipt_handle", "sender_id", "arrival_ts"])
+    d = (d.select("sender_id", F.unix_micros("arrival_ts").alias("t"))
          .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_us))))
 
     w = Window.partitionBy("sender_id", "bucket").orderBy("t")
