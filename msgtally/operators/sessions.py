@@ -34,7 +34,7 @@ def sender_sessions(messages: DataFrame, gap_ms: int = 60_000,
                .where(F.col("sender_id").isNotNull()))
     d = distinct_deliveries(senders, ["receipt_handle", "sender_id", "arrival_ts"])
     d = (d.select("sender_id", F.unix_micros("arrival_ts").alias("t"))
-         .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_us))))
+         .withColumn("bucket", F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))))
 
     w = Window.partitionBy("sender_id", "bucket").orderBy("t")
     starts = (F.lag("t").over(w).isNull()
@@ -45,20 +45,24 @@ def sender_sessions(messages: DataFrame, gap_ms: int = 60_000,
         F.min("t").alias("start"), F.max("t").alias("end"), F.count("*").alias("n"))
 
     last_local = F.max("local_id").over(Window.partitionBy("sender_id", "bucket"))
-    partial = partial.withColumn("edge", (F.col("local_id") == 1) | (F.col("local_id") == last_local))
+    edge = (F.col("local_id") == 1) | (F.col("local_id") == last_local)
+    partial = partial.withColumn("edge", edge)
 
-    interior = partial.where(~F.col("edge")).select("sender_id", "start", "end", "n")
-    edges = partial.where(F.col("edge"))
-    we = Window.partitionBy("sender_id").orderBy("start", "end")
+    # Edge sessions of a sender share one window partition (bucket -1) and
+    # are merged by the gap rule; interior sessions stay in the partition of
+    # their own bucket, where they are already final.
+    partial = partial.withColumn("lane", F.when(F.col("edge"), F.lit(-1)).otherwise(F.col("bucket")))
+    we = Window.partitionBy("sender_id", "lane").orderBy("start", "end")
     prev_end = F.lag("end").over(we)
     new = (prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_us))).cast("int")
-    merged = (edges.withColumn("sid", F.sum(new).over(
-        we.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("sender_id", "sid")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
-        .select("sender_id", "start", "end", "n"))
+    sid = F.sum(new).over(we.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    session_key = F.when(F.col("edge"), F.struct(F.lit(-1).cast("bigint").alias("b"), sid.alias("i"))) \
+        .otherwise(F.struct(F.col("bucket").cast("bigint").alias("b"), F.col("local_id").cast("bigint").alias("i")))
+    merged = (partial.withColumn("_session", session_key)
+              .groupBy("sender_id", "_session")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")))
 
-    return interior.unionByName(merged).select(
+    return merged.select(
         "sender_id", F.timestamp_micros("start").alias("session_start"),
         F.timestamp_micros("end").alias("session_end"), F.col("n").cast("bigint").alias("deliveries"))
 

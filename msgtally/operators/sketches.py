@@ -21,27 +21,19 @@ from pyspark.sql import functions as F
 
 from msgtally.functions.tokens import explode_tokens
 
-_TOTAL = "__total__"
-
-
 def _summarise(k: int):
     def run(batches):
         import pandas as pd
 
         counters = pd.Series(dtype="int64")
-        total = 0
         for pdf in batches:
-            total += len(pdf)
             counts = pdf["token"].value_counts()
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        out = pd.DataFrame({"token": counters.index.astype(object), "c": counters.values,
-                            "kind": "token"})
-        out = pd.concat([out, pd.DataFrame({"token": [None], "c": [total], "kind": [_TOTAL]})])
-        yield out
+        yield pd.DataFrame({"token": counters.index.astype(object), "c": counters.values})
     return run
 
 
@@ -49,14 +41,20 @@ def heavy_tokens(token_rows: DataFrame, support: float = 0.01, epsilon: float =
     """``(token, est_n)`` for tokens of ``token_rows`` (a ``token`` column)
     that make up at least ``support`` of all rows, within ``epsilon * N``."""
     k = int(math.ceil(1.0 / epsilon))
-    summaries = token_rows.select("token").mapInPandas(
-        _summarise(k), "token string, c long, kind string")
-    merged = summaries.groupBy("kind", "token").agg(F.sum("c").alias("est_n"))
-    total = (merged.where(F.col("kind") == _TOTAL).agg(F.sum("est_n").alias("n_total"))
-             .withColumn("kind", F.lit("token")))
+    summaries = token_rows.select("token").mapInPandas(_summarise(k), "token string, c long")
+    merged = summaries.groupBy("token").agg(F.sum("c").alias("est_n"))
+    return _above_threshold(merged, token_rows.agg(F.count("*").alias("n_total")), support, k)
+
+
+def _above_threshold(merged: DataFrame, total: DataFrame, support: float, k: int) -> DataFrame:
+    """Tokens whose estimate reaches ``(support - 1/(k+1)) * n_total``.
+
+    The total is the single row of a global aggregate, so broadcasting it
+    is safe; it is joined on a constant key, an equi-join.
+    """
     threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * F.col("n_total")
-    # The total is one row from a global aggregate, so broadcasting it is safe.
-    return (merged.where(F.col("kind") == "token").join(F.broadcast(total), "kind")
+    keyed_total = F.broadcast(total.withColumn("_one", F.lit(1)))
+    return (merged.withColumn("_one", F.lit(1)).join(keyed_total, "_one")
             .where((F.col("est_n") >= threshold) & (F.col("est_n") > 0))
             .select("token", F.col("est_n").cast("bigint").alias("est_n")))
 
