@@ -23,4 +23,5 @@ def test_gap_of_exactly_sixty_seconds_stays_in_session(spark):
     times = [t0, t0 + dt.timedelta(seconds=60), t0 + dt.timedelta(seconds=120, microseconds=1)]
     rows = [(f"m{i}", f"rh{i}", 1, "x", {"SenderId": "S"}, {}, None, None, t, 0) for i, t in enumerate(times)]
     got = sender_sessions(spark.createDataFrame(rows, schema), bucket_ms=1_000).collect()
-    assert sorted((r.deliveries, r.session_start) for r in got) == [(1, times[2]), (2, times[0])]
+    naive = [t.replace(tzinfo=None) for t in times]
+    assert sorted((r.deliveries, r.session_start) for r in got) == [(1, naive[2]), (2, naive[0])]
