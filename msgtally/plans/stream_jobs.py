@@ -174,9 +174,13 @@ def watermarked_token_counts(spark: SparkSession, base: str, delay: str = "10 mi
 # Merges into keyed state tables.
 
 def _merge_stream(source: DataFrame, table: merge.KeyedStateTable, to_delta, checkpoint: str,
-                  trigger: dict | None = None):
+                  trigger: dict | None = None, compact_every: int = 100):
+    """Merge each micro-batch into ``table``; every ``compact_every`` batches
+    the deltas so far are folded into a new base snapshot."""
     def process(batch: DataFrame, batch_id: int) -> None:
         table.write_delta(to_delta(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(trigger)).start())

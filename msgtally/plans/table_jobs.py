@@ -255,3 +255,7 @@ def line_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def message_audit(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.message_audit(_messages(spark, base))
+
+
+def envelope_body_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
+    return envelopes.envelope_body_counts_per_window(_envelopes(spark, base))

@@ -8,6 +8,7 @@ import pytest
 
 import pyref
 from conftest import data_dir
+from msgtally.plans import stream_jobs as S
 from msgtally.plans import table_jobs as J
 
 
@@ -118,3 +119,18 @@ def test_envelope_encode_round_trip(spark, sf):
                "md5OfBody": r["md5_of_body"], "md5OfMessageAttributes": r["md5_of_message_attributes"]}
         want.append(pyref.dumps(obj))
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_body_counts_per_window(spark, sf):
+    want = collections.Counter()
+    for r in _envelopes(sf):
+        if pyref.envelope_reason(r["value"]) is None:
+            ms = int(r["arrival_ts"].timestamp() * 1_000_000) // 1000
+            want[(ms - ms % 5000, json.loads(r["value"])["body"])] += 1
+    got = {(r.window_start, r.body): r.n
+           for r in J.envelope_body_counts_per_window(spark, data_dir(sf)).collect()}
+    assert got == dict(want)
+    streamed = {(r.window_start, r.body): r.n
+                for r in S.envelope_count_stream(spark, data_dir(sf)).collect()}
+    assert streamed == dict(want)

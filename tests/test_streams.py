@@ -215,3 +215,20 @@ def test_batch_preview_is_top_ten(spark):
     got = J.batch_preview(spark, data_dir("sf0.01"))
     assert got.groupBy("window_start").agg(F.max("rank").alias("r")).where("r > 10").count() == 0
     assert counts.batch_preview  # the same operator the stream preview uses
+
+
+def test_compaction_keeps_the_merged_table(spark, tmp_path):
+    from msgtally.streaming.merge import KeyedStateTable, sum_counts
+
+    table = KeyedStateTable(str(tmp_path / "state"), "window_start bigint, token string, n bigint",
+                            sum_counts(["window_start", "token"]))
+    schema = "window_start bigint, token string, n bigint"
+    batches = [[(0, "a", 1), (0, "b", 2)], [(0, "a", 3)], [(5000, "a", 1)], [(0, "b", 1)]]
+    for i, rows in enumerate(batches[:3]):
+        table.write_delta(spark.createDataFrame(rows, schema), i)
+    before = sorted(map(tuple, table.read(spark).collect()))
+    table.compact(spark, 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == before
+    table.write_delta(spark.createDataFrame(batches[3], schema), 3)
+    table.write_delta(spark.createDataFrame(batches[2], schema), 2)  # a replay of batch 2
+    assert sorted(map(tuple, table.read(spark).collect())) == [(0, "a", 4), (0, "b", 3), (5000, "a", 1)]
