@@ -262,7 +262,3 @@ FROM (SELECT *, unnest(CASE WHEN cardinality(attributes) = 0
       FROM queue_messages)
 """
 
-
-def write_audit(audit: DataFrame, path: str) -> None:
-    """Append audit rows to the Parquet audit table at ``path``."""
-    audit.write.mode("append").parquet(path)

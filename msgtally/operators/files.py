@@ -7,9 +7,10 @@ CR. Each file is one row, so the work spreads over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgtally.functions.ordering import with_position
 from msgtally.functions.text import content_lines, is_valid_utf8
 from msgtally.functions.tokens import tokens
 
@@ -57,12 +58,13 @@ def per_file_token_counts(files: DataFrame) -> DataFrame:
 
     ``batch_no`` is the file's position in order of modification time, then
     path, as a file stream that takes one file per trigger would number its
-    batches. Only the file metadata (path and time, one row per file) goes
-    through that global ordering; the contents are tokenised and counted
-    per file in parallel and joined to the numbers by path.
+    batches. Only the file metadata (path and time, one row per file) is
+    numbered, by range partitions rather than one sorted task; the contents
+    are tokenised and counted per file in parallel and joined to the
+    numbers by path.
     """
-    numbers = files.select("path", F.row_number().over(
-        Window.orderBy("modification_time", "path")).cast("bigint").alias("batch_no"))
+    numbers = with_position(files.select("path", "modification_time"),
+                            ["modification_time", "path"], "batch_no").select("path", "batch_no")
     counted = (line_tokens(files.select("path", "content"), keep=["path"])
                .groupBy("path", "token").agg(F.count("*").alias("n")))
     return counted.join(numbers, "path").select("batch_no", "path", "token", "n")

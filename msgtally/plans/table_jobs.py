@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msgtally.operators import (acks, counts, deliveries, envelopes, files, latency, objects,
                                 sessions, sketches)
+from msgtally.sinks.tables import append_table
 from msgtally.sources.tables import read_table
 
 
@@ -259,3 +260,26 @@ def message_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def envelope_body_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
     return envelopes.envelope_body_counts_per_window(_envelopes(spark, base))
+
+
+# Jobs that also keep their rows in a table.
+
+def quarantine_md5_mismatches(spark: SparkSession, base: str, quarantine: str) -> DataFrame:
+    """Write deliveries with a missing or wrong body checksum to the
+    quarantine table at ``quarantine``; returns the table."""
+    append_table(md5_body_mismatches(spark, base), quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def write_message_audit(spark: SparkSession, base: str, audit: str) -> DataFrame:
+    """Append the audit trail of received messages to the table at ``audit``."""
+    append_table(message_audit(spark, base), audit)
+    return spark.read.parquet(audit)
+
+
+def quarantine_malformed_envelopes(spark: SparkSession, base: str, quarantine: str) -> DataFrame:
+    """Write every malformed envelope, raw value unchanged and with its
+    reason, to the quarantine table at ``quarantine``."""
+    rejected = reject_malformed(spark, base).join(envelope_reject_reasons(spark, base), "offset_id")
+    append_table(rejected, quarantine)
+    return spark.read.parquet(quarantine)

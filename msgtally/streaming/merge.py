@@ -96,14 +96,22 @@ def sum_counts(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 def message_summary(rows: DataFrame) -> DataFrame:
     """Per message: its first delivery (least arrival, ties by handle), last
-    arrival and the distinct handles it was delivered with."""
-    return rows.groupBy("message_id").agg(
+    arrival and the distinct handles it was delivered with.
+
+    Handles are deduplicated per (message, handle) in a hash aggregate
+    first, so copies of one delivery collapse map-side and a message's
+    array holds one entry per delivery, never one per copy.
+    """
+    firsts = rows.groupBy("message_id").agg(
         F.min_by(F.struct("queue_id", "body", "first_arrival", "first_handle"),
                  F.struct("first_arrival", "first_handle")).alias("f"),
-        F.max("last_arrival").alias("last_arrival"),
-        F.array_distinct(F.flatten(F.collect_list("handles"))).alias("handles"),
-    ).select("message_id", "f.queue_id", "f.body", "f.first_arrival", "f.first_handle",
-             "last_arrival", "handles")
+        F.max("last_arrival").alias("last_arrival"))
+    handles = (rows.select("message_id", F.explode("handles").alias("h"))
+               .groupBy("message_id", "h").agg(F.count("*").alias("_copies"))
+               .groupBy("message_id").agg(F.collect_list("h").alias("handles")))
+    return firsts.join(handles, "message_id", "left").select(
+        "message_id", "f.queue_id", "f.body", "f.first_arrival", "f.first_handle",
+        "last_arrival", F.coalesce("handles", F.array().cast("array<string>")).alias("handles"))
 
 
 def newest_object_event(rows: DataFrame) -> DataFrame:

@@ -97,3 +97,14 @@ def test_json_text_escapes(spark):
 def test_url_keys(spark, key):
     df = spark.createDataFrame([(key,)], "k string")
     assert df.select(url_decode_key("k").alias("d")).first().d == pyref.url_decode(key)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_positions_are_dense_and_ordered(spark, partitions):
+    from msgtally.functions.ordering import with_position
+
+    rows = [(i % 7, f"k{i:03d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "t int, k string")
+    got = sorted((r.position, r.t, r.k) for r in with_position(df, ["t", "k"], partitions=partitions).collect())
+    assert [p for p, _, _ in got] == list(range(1, 201))
+    assert [(t, k) for _, t, k in got] == sorted(rows)
