@@ -19,7 +19,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgtally.functions.jsontext import compact_json
 from msgtally.functions.tokens import explode_tokens
 from msgtally.operators.acks import ack_entries
 from msgtally.operators.envelopes import event_to_json
@@ -29,7 +28,8 @@ from msgtally.sinks.queue_client import DRY_RUN
 from msgtally.sinks.queue_io import send_bodies
 from msgtally.sources.tables import read_table, read_table_stream
 from msgtally.streaming import counting, landing, merge
-from msgtally.streaming.batches import read_batches, run_available, trigger_kwargs, write_batch
+from msgtally.streaming.batches import read_batches, run_available, trigger_kwargs
+from msgtally.streaming.publish import SEND_RESULT, file_arrival_body, start_publish_job
 
 
 def _drain(query) -> None:
@@ -280,27 +280,6 @@ def file_arrival_events(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("path string, length bigint, modification_time timestamp").parquet(out)
 
 
-SEND_RESULT = "key string, body string, sent boolean, message_id string, error string, batch_id int"
-
-
-def _publish_stream(source: DataFrame, key: str, body, out: str, checkpoint: str,
-                    client_factory: str, client_options, fail_on_error: bool,
-                    trigger: dict | None = None):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ship_package(spark)
-        rows = batch.select(F.col(key).alias("key"), body.alias("body"))
-        write_batch(send_bodies(rows, "key", "body", client_factory, client_options), out, batch_id)
-        if fail_on_error:
-            written = spark.read.parquet(f"{out}/batch_id={batch_id}")
-            failed = written.where(~F.col("sent")).limit(1).count()
-            if failed:
-                raise RuntimeError(f"batch {batch_id}: a queue send failed; see {out}")
-
-    return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_kwargs(trigger)).start())
-
-
 def object_event_bridge(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
                         client_options: dict[str, Any] | None = None,
                         fail_on_error: bool = True) -> DataFrame:
@@ -311,18 +290,12 @@ def object_event_bridge(spark: SparkSession, base: str, client_factory: str = DR
     source = read_table_stream(spark, base, "object_events")
     bodies = event_to_json(source)
     out = f"{ws}/sends"
-    _drain(_publish_stream(bodies, "notification_id", F.col("body"), out, f"{ws}/_checkpoints/q",
+    _drain(start_publish_job(bodies, "notification_id", F.col("body"), out, f"{ws}/_checkpoints/q",
                            client_factory, client_options, fail_on_error))
     return read_batches(spark, out, SEND_RESULT).select(
         F.col("key").alias("notification_id"), "body", "sent", "error")
 
 
-def file_arrival_body():
-    """``{"path":...,"length":...,"modificationTime":...}`` of a file row."""
-    return compact_json(F.struct(F.col("path").alias("path"), F.col("length").alias("length"),
-                                 F.col("modification_time").alias("modificationTime")))
-
-
 def file_arrival_publish(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
                          client_options: dict[str, Any] | None = None) -> DataFrame:
     """Announce each new file as one queue message with its path, length and
@@ -330,7 +303,7 @@ def file_arrival_publish(spark: SparkSession, base: str, client_factory: str = D
     ws = new_workspace(spark, "file_arrival_publish")
     source = arrival_projection(read_table_stream(spark, base, "landed_files"))
     out = f"{ws}/sends"
-    _drain(_publish_stream(source, "path", file_arrival_body(), out, f"{ws}/_checkpoints/q",
+    _drain(start_publish_job(source, "path", file_arrival_body(), out, f"{ws}/_checkpoints/q",
                            client_factory, client_options, fail_on_error=False))
     return read_batches(spark, out, SEND_RESULT).select(
         F.col("key").alias("path"), "body", "sent", "error")
