@@ -36,3 +36,16 @@ def file_stream(spark: SparkSession, folder: str, glob: str | None = None,
 def file_arrivals(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """``(path, length, modification_time)`` of each new file."""
     return file_stream(spark, folder, glob).select("path", "length", "modification_time")
+
+
+def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of new text files under ``folder``: ``(path, line_no, line)``.
+
+    Lines end at LF, CRLF or a lone CR, invalid UTF-8 becomes U+FFFD, and
+    a final terminator adds no empty line. This is the line source a TCP
+    text feed would give, fed from files that land in a folder instead.
+    """
+    from msgtally.operators.files import text_line_split
+
+    return text_line_split(file_stream(spark, folder, glob, max_files_per_trigger))

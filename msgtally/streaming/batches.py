@@ -1,10 +1,11 @@
 """Micro-batch plumbing: idempotent per-batch writes and running a stream.
 
 A ``foreachBatch`` function may run again for the same batch id after a
-failure. Every per-batch output here is written to its own
-``batch_id=<n>`` folder with overwrite, so a replay replaces what the
-failed attempt wrote instead of adding to it, and readers see the folder
-only once Spark's commit protocol has published its files.
+failure. Every per-batch output is written to its own ``batch_id=<n>``
+folder, and only once: a replay finds the committed folder (its
+``_SUCCESS`` marker) and writes nothing. An attempt that failed before its
+job commit left files only under ``_temporary``, which readers ignore, so
+the retry simply writes the folder. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -17,9 +18,27 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of ``table``."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write job has committed ``folder``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` to ``folder`` unless a committed write is already there;
+    returns whether it wrote."""
+    if is_committed(df.sparkSession, folder):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows as partition ``batch_id`` of ``table``,
+    once per batch id."""
+    return write_once(df, batch_folder(table, batch_id))
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:

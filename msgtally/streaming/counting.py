@@ -50,18 +50,24 @@ def _preview(spark: SparkSession, counts_table: str, batch_id: int, key: str, ro
 
 
 def start_count_job(landed: DataFrame, out: str, checkpoint: str, key: str = "token",
-                    preview_rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
+                    preview_rows: int = 10, trigger: dict | None = None,
+                    show_preview: bool = False) -> StreamingQuery:
     """Count tokens (``key='token'``) or whole bodies (``key='body'``) of
     each landed batch per arrival window into ``out/counts``, with the
-    batch's preview in ``out/preview``."""
+    batch's preview in ``out/preview``; ``show_preview`` also prints it on
+    the driver, as a console view of the stream."""
     counter = token_counts_per_window if key == "token" else body_counts_per_window
     counts_table, preview_table = f"{out}/counts", f"{out}/preview"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(counter(batch), counts_table, batch_id)
-        write_batch(_preview(spark, counts_table, batch_id, key, preview_rows),
-                    preview_table, batch_id)
+        preview = _preview(spark, counts_table, batch_id, key, preview_rows)
+        write_batch(preview, preview_table, batch_id)
+        if show_preview:
+            print(f"batch {batch_id}")
+            spark.read.parquet(batch_folder(preview_table, batch_id)).orderBy(
+                F.desc("n"), F.asc(key)).show(preview_rows, truncate=False)
 
     return (landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(trigger)).start())

@@ -7,14 +7,15 @@ commutative rule (a sum, a newest-wins pick, a flag that only turns on).
 So:
 
 * a batch writes only its own rows, never the whole table;
-* a replayed batch overwrites its own partition, so nothing is merged
-  twice;
+* a replayed batch finds its partition already committed and writes
+  nothing, so nothing is merged twice;
 * the merged table equals merging the whole input at once, whatever the
   batch boundaries and arrival order.
 
 ``compact`` folds the deltas up to a batch into one base snapshot so reads
-stay cheap on a long-running stream; the snapshot is written to a new
-folder, so a reader never sees a half-written base.
+stay cheap on a long-running stream; each snapshot is a new folder that
+readers use only once it is committed, so a reader never sees a
+half-written base. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgtally.streaming.batches import read_batches, write_batch
+from msgtally.streaming.batches import read_batches, write_batch, write_once
 
 
 class KeyedStateTable:
@@ -82,7 +83,7 @@ class KeyedStateTable:
         if base is not None:
             deltas = base.unionByName(deltas.where(F.col("batch_id") > upto))
         merged = self.merge(deltas.drop("batch_id")).withColumn("batch_id", F.lit(upto_batch))
-        merged.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto_batch}")
+        write_once(merged, f"{self.path}/base/upto={upto_batch}")
 
 
 # Merge rules of the tables the jobs keep.

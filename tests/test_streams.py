@@ -122,11 +122,11 @@ def test_counts_reset_between_batches(spark, tmp_path):
     assert previews.groupBy("batch_id").count().where("count > 10").count() == 0
 
 
-def test_replayed_batch_replaces_its_rows(spark, tmp_path):
+def test_replayed_batch_writes_nothing(spark, tmp_path):
     table = str(tmp_path / "t")
     df = spark.createDataFrame([("a", 1)], "k string, n int")
-    write_batch(df, table, 0)
-    write_batch(df, table, 0)
+    assert write_batch(df, table, 0)
+    assert not write_batch(spark.createDataFrame([("a", 9)], "k string, n int"), table, 0)
     write_batch(spark.createDataFrame([("b", 2)], "k string, n int"), table, 1)
     got = sorted(map(tuple, read_batches(spark, table, "k string, n int, batch_id int").collect()))
     assert got == [("a", 1, 0), ("b", 2, 1)]
@@ -232,3 +232,36 @@ def test_compaction_keeps_the_merged_table(spark, tmp_path):
     table.write_delta(spark.createDataFrame(batches[3], schema), 3)
     table.write_delta(spark.createDataFrame(batches[2], schema), 2)  # a replay of batch 2
     assert sorted(map(tuple, table.read(spark).collect())) == [(0, "a", 4), (0, "b", 3), (5000, "a", 1)]
+
+
+def test_line_stream_from_folder(spark, tmp_path):
+    from msgtally.sources.files import line_stream
+    from msgtally.streaming.batches import run_available
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"a\nb\r\nc\rd\n\n\xffe")
+    (folder / "b.txt").write_bytes(b"")
+    out = str(tmp_path / "out")
+    q = (line_stream(spark, str(folder)).writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(out))
+    run_available(q)
+    got = sorted((r.line_no, r.line) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, ""), (6, "�e")]
+
+
+@pytest.mark.parametrize("parts", [1, 5, 13])
+def test_counts_do_not_depend_on_partitioning(spark, parts):
+    from msgtally.operators.counts import sliding_token_counts, token_counts_per_window
+
+    msgs = read_table(spark, data_dir("odd"), "queue_messages")
+    for op in (token_counts_per_window, sliding_token_counts, deliveries.dedup_redeliveries):
+        assert _rows(op(msgs.repartition(parts))) == _rows(op(msgs))
+
+
+def test_window_counts_sum_to_token_total(spark):
+    base = data_dir("odd")
+    total = J.token_counts(spark, base).agg(F.sum("n")).first()[0]
+    assert J.token_counts_per_window(spark, base).agg(F.sum("n")).first()[0] == total
+    assert J.body_counts_per_window(spark, base).agg(F.sum("n")).first()[0] == \
+        read_table(spark, base, "queue_messages").count()
