@@ -131,7 +131,8 @@ def ack_latency_per_queue(messages: DataFrame, ack_log: DataFrame) -> DataFrame:
     successful delete (max and mean, in milliseconds)."""
     d = distinct_deliveries(messages, ["receipt_handle", "queue_id", "arrival_ts"])
     first_ok = ok_deletes(ack_log).select("receipt_handle", "first_ok_at")
-    wait = F.unix_millis("first_ok_at") - F.unix_millis("arrival_ts")
+    # The interval between two microsecond timestamps, floored to milliseconds.
+    wait = F.floor((F.unix_micros("first_ok_at") - F.unix_micros("arrival_ts")) / F.lit(1000))
     return (d.join(first_ok, "receipt_handle").select("queue_id", wait.alias("wait_ms"))
             .groupBy("queue_id").agg(F.count("*").alias("deleted"),
                                      F.max("wait_ms").alias("max_wait_ms"),
@@ -139,13 +140,14 @@ def ack_latency_per_queue(messages: DataFrame, ack_log: DataFrame) -> DataFrame:
 
 
 ACK_LATENCY_PER_QUEUE_SQL = f"""
-SELECT d.queue_id, count(*) AS deleted, max((epoch_us(a.first_ok) // 1000) - (epoch_us(d.arrival_ts) // 1000)) AS max_wait_ms,
-       avg((epoch_us(a.first_ok) // 1000) - (epoch_us(d.arrival_ts) // 1000))::DOUBLE AS mean_wait_ms
-FROM (SELECT receipt_handle, any_value(queue_id) AS queue_id, min(arrival_ts) AS arrival_ts
-      FROM queue_messages GROUP BY receipt_handle) d
-JOIN (SELECT receipt_handle, min(requested_at) AS first_ok FROM ({_DUCKDB_ENTRIES})
-      WHERE status = 'ok' GROUP BY receipt_handle) a ON a.receipt_handle = d.receipt_handle
-GROUP BY d.queue_id
+SELECT queue_id, count(*) AS deleted, max(wait_ms) AS max_wait_ms, avg(wait_ms)::DOUBLE AS mean_wait_ms
+FROM (
+  SELECT d.queue_id, floor((epoch_us(a.first_ok) - epoch_us(d.arrival_ts)) / 1000.0)::BIGINT AS wait_ms
+  FROM (SELECT receipt_handle, any_value(queue_id) AS queue_id, min(arrival_ts) AS arrival_ts
+        FROM queue_messages GROUP BY receipt_handle) d
+  JOIN (SELECT receipt_handle, min(requested_at) AS first_ok FROM ({_DUCKDB_ENTRIES})
+        WHERE status = 'ok' GROUP BY receipt_handle) a ON a.receipt_handle = d.receipt_handle)
+GROUP BY queue_id
 """
 
 
