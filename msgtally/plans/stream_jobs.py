@@ -71,11 +71,15 @@ def run_message_counts(spark: SparkSession, source: DataFrame, workspace: str, k
     return the window counts. ``landed_files_per_batch`` caps how many
     landed files one counting batch takes (all available by default)."""
     path = land_messages(spark, source, workspace)
-    _drain(counting.start_ack_job(landing.stream_landed_messages(spark, path), workspace,
-                                  f"{workspace}/_checkpoints/acks", client_factory, client_options))
-    _drain(counting.start_count_job(
+    # Acknowledging and counting both read the committed landing table and
+    # do not depend on each other, so they run side by side.
+    acks = counting.start_ack_job(landing.stream_landed_messages(spark, path), workspace,
+                                  f"{workspace}/_checkpoints/acks", client_factory, client_options)
+    counts = counting.start_count_job(
         landing.stream_landed_messages(spark, path, landed_files_per_batch), workspace,
-        f"{workspace}/_checkpoints/counts", key))
+        f"{workspace}/_checkpoints/counts", key)
+    _drain(acks)
+    _drain(counts)
     return counting.window_counts(spark, workspace, key)
 
 
