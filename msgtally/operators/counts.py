@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from msgtally.functions.timefns import BATCH_MS, SLIDE_MS, sliding_window_starts, window_start_ms
 from msgtally.functions.tokens import explode_tokens
 
-# Token list of a body in DuckDB, for the reference SQL below.
+# Token list of a body in DuckDB, for the SQL cross-checks below.
 DUCKDB_TOKENS = ("CASE WHEN body = '' THEN [''] WHEN rtrim(body, ':') = '' THEN []::VARCHAR[] "
                  "ELSE string_split(rtrim(body, ':'), ':') END")
 

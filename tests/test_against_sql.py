@@ -1,4 +1,4 @@
-"""Every batch job with reference SQL gives the same rows as DuckDB."""
+"""Every batch job with a SQL statement of its result gives the same rows in DuckDB."""
 
 import pytest
 

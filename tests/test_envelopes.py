@@ -6,7 +6,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-import pyref
+import plainrules
 from conftest import data_dir
 from msgtally.plans import stream_jobs as S
 from msgtally.plans import table_jobs as J
@@ -21,8 +21,8 @@ SFS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("sf", SFS)
 def test_reject_reasons(spark, sf):
-    want = sorted((r["offset_id"], pyref.envelope_reason(r["value"])) for r in _envelopes(sf)
-                  if pyref.envelope_reason(r["value"]) is not None)
+    want = sorted((r["offset_id"], plainrules.envelope_reason(r["value"])) for r in _envelopes(sf)
+                  if plainrules.envelope_reason(r["value"]) is not None)
     got = sorted(tuple(r) for r in J.envelope_reject_reasons(spark, data_dir(sf)).collect())
     assert got == want
 
@@ -44,7 +44,7 @@ def test_decode(spark, sf):
     assert len(got) == len(rows)
     for r in rows:
         g = got[r["offset_id"]]
-        ok = pyref.envelope_reason(r["value"]) is None
+        ok = plainrules.envelope_reason(r["value"]) is None
         assert g.valid == ok
         if not ok:
             assert g.body is None and g.receipt_handle is None
@@ -60,7 +60,7 @@ def test_decode(spark, sf):
 @pytest.mark.parametrize("sf", SFS)
 def test_body_counts(spark, sf):
     want = collections.Counter(json.loads(r["value"])["body"] for r in _envelopes(sf)
-                               if pyref.envelope_reason(r["value"]) is None)
+                               if plainrules.envelope_reason(r["value"]) is None)
     got = {r.body: r.n for r in J.envelope_body_counts(spark, data_dir(sf)).collect()}
     assert got == dict(want)
 
@@ -70,7 +70,7 @@ def test_deduped_body_counts(spark, sf):
     first = {}
     free = []
     for r in _envelopes(sf):
-        if pyref.envelope_reason(r["value"]) is not None:
+        if plainrules.envelope_reason(r["value"]) is not None:
             continue
         obj = json.loads(r["value"])
         mid = obj.get("messageId")
@@ -89,9 +89,9 @@ def test_deduped_body_counts(spark, sf):
 def test_normalize(spark, sf):
     want = {}
     for r in _envelopes(sf):
-        if pyref.envelope_reason(r["value"]) is None:
+        if plainrules.envelope_reason(r["value"]) is None:
             obj = json.loads(r["value"])
-            want[r["offset_id"]] = pyref.dumps({k: obj.get(k) for k in pyref.WIRE})
+            want[r["offset_id"]] = plainrules.dumps({k: obj.get(k) for k in plainrules.WIRE})
     got = {r.offset_id: r.value for r in J.envelope_normalize(spark, data_dir(sf)).collect()}
     assert got == want
 
@@ -100,7 +100,7 @@ def test_normalize(spark, sf):
 def test_ack_after_processing(spark, sf):
     want = {}
     for r in _envelopes(sf):
-        if pyref.envelope_reason(r["value"]) is None:
+        if plainrules.envelope_reason(r["value"]) is None:
             obj = json.loads(r["value"])
             want.setdefault(obj["receiptHandle"], obj.get("messageId"))
     got = {r.receipt_handle: r.message_id for r in J.ack_after_processing(spark, data_dir(sf)).collect()}
@@ -117,7 +117,7 @@ def test_envelope_encode_round_trip(spark, sf):
                "attributes": None if r["attributes"] is None else dict(r["attributes"]),
                "messageAttributes": None if r["message_attributes"] is None else dict(r["message_attributes"]),
                "md5OfBody": r["md5_of_body"], "md5OfMessageAttributes": r["md5_of_message_attributes"]}
-        want.append(pyref.dumps(obj))
+        want.append(plainrules.dumps(obj))
     assert sorted(got) == sorted(want)
 
 
@@ -125,7 +125,7 @@ def test_envelope_encode_round_trip(spark, sf):
 def test_body_counts_per_window(spark, sf):
     want = collections.Counter()
     for r in _envelopes(sf):
-        if pyref.envelope_reason(r["value"]) is None:
+        if plainrules.envelope_reason(r["value"]) is None:
             ms = int(r["arrival_ts"].timestamp() * 1_000_000) // 1000
             want[(ms - ms % 5000, json.loads(r["value"])["body"])] += 1
     got = {(r.window_start, r.body): r.n

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import pyref
+import plainrules
 from msgtally.functions import envelope as env
 from msgtally.functions.jsontext import compact_json
 from msgtally.functions.text import content_lines, url_decode_key
@@ -33,12 +33,12 @@ def test_tokeniser_golden(spark):
     assert got == [t for _, t in TOKEN_CASES]
 
 
-def test_tokeniser_matches_reference_splitter_on_all_short_strings(spark):
+def test_tokeniser_matches_plain_splitter_on_all_short_strings(spark):
     alphabet = ["a", ":", " ", "\n"]
     bodies = ["".join(p) for n in range(6) for p in itertools.product(alphabet, repeat=n)]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.t for r in df.select("body", tokens("body").alias("t")).collect()}
-    assert all(got[b] == pyref.tokens(b) for b in bodies)
+    assert all(got[b] == plainrules.tokens(b) for b in bodies)
     assert len(bodies) == 1365
 
 
@@ -64,7 +64,7 @@ def test_envelope_rules_golden(spark):
     df = spark.createDataFrame([(v,) for v, _ in ENVELOPE_CASES], "value string")
     got = [r._reason for r in env.with_reject_reason(df).collect()]
     assert got == [reason for _, reason in ENVELOPE_CASES]
-    assert [pyref.envelope_reason(v) for v, _ in ENVELOPE_CASES] == got
+    assert [plainrules.envelope_reason(v) for v, _ in ENVELOPE_CASES] == got
 
 
 def test_sample_envelope_round_trips(spark):
@@ -89,14 +89,14 @@ def test_json_text_escapes(spark):
     text = 'q"b\\s/\b\f\n\r\t\x01\x0b\x1f\x7fé😀'
     df = spark.createDataFrame([(text,)], "s string")
     got = df.select(compact_json(F.struct("s")).alias("j")).first().j
-    assert got == pyref.dumps({"s": text})
+    assert got == plainrules.dumps({"s": text})
     assert json.loads(got) == {"s": text}
 
 
 @pytest.mark.parametrize("key", ["a+b%20c", "%E2%82%AC", "%e2%82", "100%", "%zz", "%ED%A0%80", "x%3Ay", "%F0%9F%98%80"])
 def test_url_keys(spark, key):
     df = spark.createDataFrame([(key,)], "k string")
-    assert df.select(url_decode_key("k").alias("d")).first().d == pyref.url_decode(key)
+    assert df.select(url_decode_key("k").alias("d")).first().d == plainrules.url_decode(key)
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])

@@ -28,7 +28,7 @@ def test_token_count_flow_runs_concurrently(spark, tmp_path):
                                           trigger={"processingTime": "1 second"})
     try:
         assert _wait(lambda: len(StubQueue(folder).log("deleted")) == len(bodies))
-        want = collections.Counter(t for b in bodies for t in __import__("pyref").tokens(b))
+        want = collections.Counter(t for b in bodies for t in __import__("plainrules").tokens(b))
 
         def counted():
             got = collections.Counter()

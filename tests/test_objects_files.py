@@ -1,4 +1,4 @@
-"""Notification, file and approximate jobs against brute-force references."""
+"""Notification, file and approximate jobs against brute-force checks."""
 
 import collections
 import math
@@ -6,7 +6,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-import pyref
+import plainrules
 from conftest import data_dir
 from msgtally.operators.files import file_arrival_events as arrival_events
 from msgtally.plans import table_jobs as J
@@ -24,15 +24,15 @@ def test_event_to_json(spark, sf):
     rows = _table(sf, "object_events")
     want = []
     for r in rows:
-        obj = {k: (pyref.ts_text(v) if k == "event_time" else v) for k, v in r.items()}
-        want.append((r["notification_id"], pyref.dumps(obj)))
+        obj = {k: (plainrules.ts_text(v) if k == "event_time" else v) for k, v in r.items()}
+        want.append((r["notification_id"], plainrules.dumps(obj)))
     got = [tuple(r) for r in J.event_to_json(spark, data_dir(sf)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
 @pytest.mark.parametrize("sf", SFS)
 def test_decoded_object_keys(spark, sf):
-    want = {r["notification_id"]: pyref.url_decode(r["object_key"]) for r in _table(sf, "object_events")}
+    want = {r["notification_id"]: plainrules.url_decode(r["object_key"]) for r in _table(sf, "object_events")}
     got = {r.notification_id: r.decoded_key for r in J.decoded_object_keys(spark, data_dir(sf)).collect()}
     assert got == want
 
@@ -41,12 +41,12 @@ def test_decoded_object_keys(spark, sf):
 def test_text_lines(spark, sf):
     files = _table(sf, "landed_files")
     want = sorted((f["path"], i + 1, line) for f in files
-                  for i, line in enumerate(pyref.lines(f["content"])))
+                  for i, line in enumerate(plainrules.lines(f["content"])))
     got = sorted(tuple(r) for r in J.text_line_split(spark, data_dir(sf)).collect())
     assert got == want
     counts = {r.path: r for r in J.line_counts_per_file(spark, data_dir(sf)).collect()}
     for f in files:
-        ls = pyref.lines(f["content"])
+        ls = plainrules.lines(f["content"])
         c = counts[f["path"]]
         assert (c.lines, c.empty_lines, c.bytes) == (len(ls), ls.count(""), len(f["content"]))
         try:
@@ -55,8 +55,8 @@ def test_text_lines(spark, sf):
         except UnicodeDecodeError:
             valid = False
         assert c.valid_utf8 == valid
-    tok = collections.Counter(t for f in files for line in pyref.lines(f["content"])
-                              for t in pyref.tokens(line))
+    tok = collections.Counter(t for f in files for line in plainrules.lines(f["content"])
+                              for t in plainrules.tokens(line))
     got_tok = {r.token: r.n for r in J.line_token_counts(spark, data_dir(sf)).collect()}
     assert got_tok == dict(tok)
 
@@ -124,7 +124,7 @@ def test_approx_distinct_bodies(spark, sf):
 
 @pytest.mark.parametrize("sf", SFS)
 def test_approx_heavy_tokens(spark, sf):
-    c = collections.Counter(t for r in _table(sf, "queue_messages") for t in pyref.tokens(r["body"]))
+    c = collections.Counter(t for r in _table(sf, "queue_messages") for t in plainrules.tokens(r["body"]))
     n = sum(c.values())
     got = {r.token: r.est_n for r in J.approx_heavy_tokens(spark, data_dir(sf)).collect()}
     for tok, cnt in c.items():

@@ -5,7 +5,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-import pyref
+import plainrules
 from msgtally.functions import envelope as env
 from msgtally.functions.jsontext import compact_json
 from msgtally.functions.tokens import tokens
@@ -36,15 +36,15 @@ def test_decode_undoes_encode(spark, generated):
                         r.md5_of_body, r.md5_of_message_attributes)) for r in got)
     assert back == want
     for r in encoded.collect():
-        assert r.value == pyref.dumps(json.loads(r.value))
+        assert r.value == plainrules.dumps(json.loads(r.value))
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(alphabet=":ab \n\r\té", max_size=12), min_size=1, max_size=80))
-def test_tokens_match_reference_splitter(spark, bodies):
+def test_tokens_match_plain_splitter(spark, bodies):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r.t for r in df.select(tokens("body").alias("t")).collect()]
-    assert got == [pyref.tokens(b) for b in bodies]
+    assert got == [plainrules.tokens(b) for b in bodies]
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -52,4 +52,4 @@ def test_tokens_match_reference_splitter(spark, bodies):
 def test_compact_json_is_wire_form(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.j for r in df.select(compact_json(F.struct("s")).alias("j")).collect()]
-    assert got == [pyref.dumps({"s": v}) for v in values]
+    assert got == [plainrules.dumps({"s": v}) for v in values]

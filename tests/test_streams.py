@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import pyref
+import plainrules
 from conftest import data_dir
 from msgtally.operators import acks, counts, deliveries, objects
 from msgtally.plans import stream_jobs as S
@@ -177,8 +177,8 @@ def test_per_file_batches(spark):
                    key=lambda f: (f.modification_time, f.path))
     want = set()
     for i, f in enumerate(files, start=1):
-        for tok, n in collections.Counter(t for line in pyref.lines(bytes(f.content))
-                                          for t in pyref.tokens(line)).items():
+        for tok, n in collections.Counter(t for line in plainrules.lines(bytes(f.content))
+                                          for t in plainrules.tokens(line)).items():
             want.add((i, f.path, tok, n))
     got = set(map(tuple, S.per_file_batch_token_counts(spark, base).collect()))
     assert got == want
