@@ -109,3 +109,42 @@ def start_file_bridge(spark: SparkSession, folder: str, workspace: str, client_f
 def stop_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.stop()
+
+
+def queue_settings(spark: SparkSession, tables: str, queue_id: int) -> dict[str, Any]:
+    """The configuration row of one queue from the ``queues`` table (a small,
+    fixed configuration table: one row is read)."""
+    from msgtally.sources.tables import read_table
+
+    rows = read_table(spark, tables, "queues").where(F.col("queue_id") == queue_id).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"queue {queue_id} is not configured exactly once")
+    return rows[0].asDict()
+
+
+def start_configured_flow(spark: SparkSession, tables: str, queue_id: int, workspace: str,
+                          client_factory: str, client_options: dict[str, Any] | None = None,
+                          key: str = "token", pollers: int = 1,
+                          per_poller: int = 100) -> list[StreamingQuery]:
+    """Start the flow a queue's configuration asks for: its name and region
+    go to the client, its batch interval becomes the trigger, and its ack
+    mode picks acknowledging on receipt (messages are counted by ``key``)
+    or after processing (envelopes, deleted once their counts are written).
+    """
+    import warnings
+
+    conf = queue_settings(spark, tables, queue_id)
+    options = dict(client_options or {})
+    options.setdefault("queue_name", conf["queue_name"])
+    if conf.get("region"):
+        options.setdefault("region", conf["region"])
+    trigger = {"processingTime": f"{conf['batch_seconds']} seconds"}
+    if conf.get("ack_mode") == "after_processing":
+        if conf["visibility_timeout_s"] < 2 * conf["batch_seconds"]:
+            warnings.warn(f"queue {queue_id}: a visibility timeout of {conf['visibility_timeout_s']} s "
+                          f"may expire before a {conf['batch_seconds']} s batch is counted and "
+                          "deleted, and the queue would deliver its messages again", stacklevel=2)
+        return start_envelope_count_flow(spark, workspace, client_factory, options, pollers,
+                                         per_poller, queue_id, trigger)
+    return start_message_count_flow(spark, workspace, client_factory, options, key, pollers,
+                                    per_poller, queue_id, trigger)

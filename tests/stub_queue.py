@@ -17,7 +17,9 @@ import os
 
 class StubQueue:
     def __init__(self, folder: str, fail_delete: list[str] | None = None,
-                 fail_marker: str | None = None):
+                 fail_marker: str | None = None, **settings):
+        # Queue name, region and other settings are accepted and recorded only.
+        self.settings = settings
         self.folder = folder
         self.fail_delete = set(fail_delete or [])
         self.fail_marker = fail_marker

@@ -55,3 +55,24 @@ def test_envelope_flow_deletes_after_counting(spark, tmp_path):
     for r in counting.window_counts(spark, ws, "body").collect():
         got[r.body] += r.n
     assert got == {"x": 2, "y": 1}
+
+
+def test_configured_flow_uses_the_queue_settings(spark, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    queues = pq.read_table(f"{tables}/queues.parquet").to_pylist()
+    conf = next(q for q in queues if q["ack_mode"] == "on_receipt")
+    settings = live.queue_settings(spark, tables, conf["queue_id"])
+    assert settings["queue_name"] == conf["queue_name"]
+    folder = str(tmp_path / "queue")
+    StubQueue.create(folder, [_msg(i, b) for i, b in enumerate(["a:b", "a"])])
+    queries = live.start_configured_flow(spark, tables, conf["queue_id"], str(tmp_path / "ws"),
+                                         FACTORY, {"folder": folder})
+    try:
+        assert len(queries) == 3
+        assert _wait(lambda: len(StubQueue(folder).log("deleted")) == 2)
+    finally:
+        live.stop_all(queries)
