@@ -1,0 +1,2 @@
+"""Outputs: the queue client interface, batched delete and send, and
+append-only result tables."""
