@@ -130,3 +130,44 @@ def test_failed_send_is_reported_and_fails_the_batch(spark, tmp_path):
     assert any(not r.sent for r in rows) and any(r.sent for r in rows)
     with pytest.raises(Exception):
         stream_jobs.object_event_bridge(spark, base, FACTORY, {"folder": folder, "fail_marker": "Removed"})
+
+
+def test_crash_between_landing_and_delete_is_recovered(spark, tmp_path):
+    folder = str(tmp_path / "queue")
+    StubQueue.create(folder, [_msg(i, b) for i, b in enumerate(["a", "b", "c"])])
+    options = {"folder": folder}
+    ws = str(tmp_path / "ws")
+    path = _poll_until_empty(spark, folder, ws, options)
+    # The process stops here: landed, nothing deleted yet.
+    assert StubQueue(folder).log("deleted") == []
+    # A restarted acknowledgement job deletes exactly what landed.
+    run_available(counting.start_ack_job(landing.stream_landed_messages(spark, path), ws,
+                                         f"{ws}/ck/acks", FACTORY, options))
+    landed = {r.receipt_handle for r in landing.read_landed_messages(spark, path).collect()}
+    assert set(StubQueue(folder).log("deleted")) == landed == {"rh-0", "rh-1", "rh-2"}
+    # Running it again (a replay) sends nothing new.
+    run_available(counting.start_ack_job(landing.stream_landed_messages(spark, path), ws,
+                                         f"{ws}/ck/acks", FACTORY, options))
+    assert len(StubQueue(folder).log("deleted")) == 3
+
+
+def test_failed_landing_deletes_nothing(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = str(tmp_path / "queue")
+    StubQueue.create(folder, [_msg(0, "a"), _msg(1, "boom")])
+    ws = str(tmp_path / "ws")
+    src = queue_stream(spark, FACTORY, {"folder": folder})
+    # The write of the polled batch fails part way, as a lost disk would.
+    failing = src.withColumn("body", F.when(F.col("body") == "boom", F.raise_error(F.lit("write failed")))
+                             .otherwise(F.col("body")))
+    q = landing.start_message_landing(failing, f"{ws}/landing", f"{ws}/ck",
+                                      trigger={"processingTime": "0 seconds"})
+    with pytest.raises(Exception):
+        q.processAllAvailable()
+    q.stop()
+    assert StubQueue(folder).log("received")
+    assert landing.read_landed_messages(spark, f"{ws}/landing").count() == 0
+    run_available(counting.start_ack_job(landing.stream_landed_messages(spark, f"{ws}/landing"), ws,
+                                         f"{ws}/ck/acks", FACTORY, {"folder": folder}))
+    assert StubQueue(folder).log("deleted") == []
