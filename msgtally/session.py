@@ -51,7 +51,11 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = f"{state_root(spark)}/msgtally/_py"
+    try:
+        target_dir = f"{state_root(spark)}/msgtally/_py"
+    except RuntimeError:
+        # No shared folder configured: the package must be installed on workers.
+        return
     local = _local_path(target_dir)
     if local is None:
         # A remote state root: the package must already be installed on workers.

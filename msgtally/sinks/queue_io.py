@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgtally.session import ship_package
 from msgtally.sinks.queue_client import build_client
 
 DELETE_STATUS_SCHEMA = "receipt_handle string, message_id string, acked boolean, error string"
@@ -55,6 +56,7 @@ def delete_handles(requests: DataFrame, client_factory: str,
                    client_options: dict[str, Any] | None = None, batch_size: int = 10) -> DataFrame:
     """Send one delete per row of ``requests`` (``receipt_handle``,
     ``message_id``) and return ``(receipt_handle, message_id, acked, error)``."""
+    ship_package(requests.sparkSession)
     return (requests.select("receipt_handle", F.col("message_id").cast("string"))
             .mapInPandas(_delete_partition(client_factory, client_options, batch_size),
                          DELETE_STATUS_SCHEMA))
@@ -96,6 +98,7 @@ def send_bodies(rows: DataFrame, key: str, body: str, client_factory: str,
                 client_options: dict[str, Any] | None = None, batch_size: int = 10) -> DataFrame:
     """Send one message per row with body ``rows[body]``; return
     ``(key, body, sent, message_id, error)`` per row."""
+    ship_package(rows.sparkSession)
     return (rows.select(F.col(key).cast("string").alias("key"), F.col(body).alias("body"))
             .mapInPandas(_send_partition(client_factory, client_options, batch_size),
                          SEND_STATUS_SCHEMA))
