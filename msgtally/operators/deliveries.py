@@ -13,7 +13,7 @@ equi-joins that adaptive execution can split when one message is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgtally.functions.timefns import BATCH_MS, MINUTE_MS, window_start_ms
@@ -262,3 +262,59 @@ FROM (SELECT *, unnest(CASE WHEN cardinality(attributes) = 0
       FROM queue_messages)
 """
 
+
+
+def poller_balance_per_minute(messages: DataFrame) -> DataFrame:
+    """Per queue, arrival minute and poller: rows received, and that poller's
+    share of the minute's rows. Shows whether polling work is spread evenly
+    over the pollers of the ingest stream."""
+    per = (messages.groupBy("queue_id", window_start_ms("arrival_ts", MINUTE_MS).alias("minute_start"),
+                            "poller_id")
+           .agg(F.count("*").alias("rows")))
+    totals = per.groupBy("queue_id", "minute_start").agg(F.sum("rows").alias("_total"))
+    return (per.join(totals, ["queue_id", "minute_start"])
+            .select("queue_id", "minute_start", "poller_id", "rows",
+                    (F.col("rows") / F.col("_total")).alias("share")))
+
+
+POLLER_BALANCE_PER_MINUTE_SQL = """
+SELECT queue_id, minute_start, poller_id, rows, rows / sum(rows) OVER (PARTITION BY queue_id, minute_start) AS share
+FROM (SELECT queue_id, (epoch_us(arrival_ts) // 1000) // 60000 * 60000 AS minute_start, poller_id,
+             count(*) AS rows
+      FROM queue_messages GROUP BY 1, 2, 3)
+"""
+
+
+def early_redeliveries(messages: DataFrame, queues: DataFrame) -> DataFrame:
+    """Redeliveries that came back sooner after the message's previous
+    delivery than the queue's visibility timeout allows: the message was
+    handed out again while an earlier receiver could still be working on it.
+
+    The previous delivery is found with a window per message over its
+    distinct deliveries (copies collapse first), so each window partition
+    holds one message's deliveries.
+    """
+    d = distinct_deliveries(messages, ["receipt_handle", "message_id", "queue_id", "arrival_ts"])
+    w = Window.partitionBy("message_id").orderBy("arrival_ts", "receipt_handle")
+    gaps = d.select("*", F.lag("arrival_ts").over(w).alias("previous_arrival"))
+    gap_ms = F.floor((F.unix_micros("arrival_ts") - F.unix_micros("previous_arrival")) / F.lit(1000))
+    timeouts = queues.select("queue_id", "visibility_timeout_s")
+    return (gaps.where(F.col("previous_arrival").isNotNull())
+            .withColumn("gap_ms", gap_ms)
+            .join(timeouts, "queue_id")
+            .where(F.col("gap_ms") < F.col("visibility_timeout_s") * F.lit(1000))
+            .select("receipt_handle", "message_id", "queue_id", "previous_arrival", "arrival_ts",
+                    "gap_ms", "visibility_timeout_s"))
+
+
+EARLY_REDELIVERIES_SQL = """
+SELECT receipt_handle, message_id, d.queue_id, previous_arrival, arrival_ts, gap_ms, q.visibility_timeout_s
+FROM (
+  SELECT *, floor((epoch_us(arrival_ts) - epoch_us(previous_arrival)) / 1000.0)::BIGINT AS gap_ms
+  FROM (SELECT *, lag(arrival_ts) OVER (PARTITION BY message_id ORDER BY arrival_ts, receipt_handle) AS previous_arrival
+        FROM (SELECT receipt_handle, any_value(message_id) AS message_id, any_value(queue_id) AS queue_id,
+                     min(arrival_ts) AS arrival_ts FROM queue_messages GROUP BY receipt_handle))
+  WHERE previous_arrival IS NOT NULL) d
+JOIN queues q ON q.queue_id = d.queue_id
+WHERE gap_ms < q.visibility_timeout_s * 1000
+"""

@@ -130,6 +130,14 @@ def sender_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.sender_sessions(_messages(spark, base))
 
 
+def poller_balance_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    return deliveries.poller_balance_per_minute(_messages(spark, base))
+
+
+def early_redeliveries(spark: SparkSession, base: str) -> DataFrame:
+    return deliveries.early_redeliveries(_messages(spark, base), read_table(spark, base, "queues"))
+
+
 # Attributes and latency.
 
 def message_attribute_columns(spark: SparkSession, base: str) -> DataFrame:

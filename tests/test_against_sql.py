@@ -44,6 +44,8 @@ CASES = [
     (J.unpublished_object_events, objects.UNPUBLISHED_OBJECT_EVENTS_SQL),
     (J.object_events_per_bucket_hour, objects.OBJECT_EVENTS_PER_BUCKET_HOUR_SQL),
     (J.message_audit, deliveries.MESSAGE_AUDIT_SQL),
+    (J.poller_balance_per_minute, deliveries.POLLER_BALANCE_PER_MINUTE_SQL),
+    (J.early_redeliveries, deliveries.EARLY_REDELIVERIES_SQL),
 ]
 
 

@@ -134,3 +134,12 @@ def test_body_counts_per_window(spark, sf):
     streamed = {(r.window_start, r.body): r.n
                 for r in S.envelope_count_stream(spark, data_dir(sf)).collect()}
     assert streamed == dict(want)
+
+
+def test_normalize_twice_changes_nothing(spark):
+    from msgtally.operators.envelopes import envelope_normalize
+    from msgtally.sources.tables import read_table
+
+    once = envelope_normalize(read_table(spark, data_dir("odd"), "queue_envelopes"))
+    twice = envelope_normalize(once)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
