@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgtally.functions.rows import where_once
 from msgtally.operators.deliveries import distinct_deliveries
 
 
@@ -75,9 +76,9 @@ def landed_handles(messages: DataFrame, envelopes: DataFrame) -> DataFrame:
     handle = F.when(
         F.schema_of_variant(F.variant_get(v, "$.receiptHandle", "variant")) == "STRING",
         F.variant_get(v, "$.receiptHandle", "string"))
-    from_env = (envelopes.select(F.when(F.schema_of_variant(v).startswith("OBJECT<"), handle)
-                                 .alias("receipt_handle"))
-                .where(F.col("receipt_handle").isNotNull()))
+    handles = envelopes.select(
+        F.when(F.schema_of_variant(v).startswith("OBJECT<"), handle).alias("receipt_handle"))
+    from_env = where_once(handles, F.col("receipt_handle").isNotNull(), ["receipt_handle"])
     return messages.select("receipt_handle").unionByName(from_env)
 
 

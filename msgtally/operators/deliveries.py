@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgtally.functions.rows import where_once
 from msgtally.functions.timefns import BATCH_MS, MINUTE_MS, window_start_ms
 from msgtally.functions.tokens import explode_tokens
 from msgtally.sources.tables import MESSAGE_COLUMNS
@@ -222,9 +223,9 @@ def md5_body_mismatches(messages: DataFrame) -> DataFrame:
     expected = F.md5(F.col("body").cast("binary"))
     reason = (F.when(F.col("md5_of_body").isNull(), F.lit("missing"))
               .when(F.lower("md5_of_body") != F.col("expected_md5"), F.lit("mismatch")))
-    return (d.withColumn("expected_md5", expected).withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("receipt_handle", "message_id", "md5_of_body", "expected_md5", "reason"))
+    checked = d.withColumn("expected_md5", expected).withColumn("reason", reason)
+    return where_once(checked, F.col("reason").isNotNull(),
+                      ["receipt_handle", "message_id", "md5_of_body", "expected_md5", "reason"])
 
 
 MD5_BODY_MISMATCHES_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from msgtally.functions import envelope as env
 from msgtally.functions.jsontext import compact_json
+from msgtally.functions.rows import where_once
 from msgtally.functions.timefns import BATCH_MS, window_start_ms
 from msgtally.sources.tables import SCHEMAS
 
@@ -28,20 +29,20 @@ def envelope_decode(envelopes: DataFrame) -> DataFrame:
 def valid_envelopes(envelopes: DataFrame) -> DataFrame:
     """Valid envelopes only, decoded, with the stream columns kept."""
     keep = [c for c in envelopes.columns]
-    return (env.with_decoded(envelopes).where("valid")
-            .select(*keep, *[c for c in _DECODED if c not in keep]))
+    decoded = env.with_decoded(envelopes)
+    return where_once(decoded, F.col("valid"), keep + [c for c in _DECODED if c not in keep])
 
 
 def reject_malformed(envelopes: DataFrame) -> DataFrame:
     """The quarantine: every invalid envelope with its raw value unchanged."""
-    return (env.with_reject_reason(envelopes.select("offset_id", "arrival_ts", "value"))
-            .where(F.col("_reason").isNotNull()).select("offset_id", "arrival_ts", "value"))
+    checked = env.with_reject_reason(envelopes.select("offset_id", "arrival_ts", "value"))
+    return where_once(checked, F.col("_reason").isNotNull(), ["offset_id", "arrival_ts", "value"])
 
 
 def envelope_reject_reasons(envelopes: DataFrame) -> DataFrame:
     """Each invalid envelope with the first validation rule it breaks."""
-    return (env.with_reject_reason(envelopes.select("offset_id", "value"), reason="reason")
-            .where(F.col("reason").isNotNull()).select("offset_id", "reason"))
+    checked = env.with_reject_reason(envelopes.select("offset_id", "value"), reason="reason")
+    return where_once(checked, F.col("reason").isNotNull(), ["offset_id", "reason"])
 
 
 def envelope_body_counts(envelopes: DataFrame) -> DataFrame:
