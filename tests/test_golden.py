@@ -108,3 +108,15 @@ def test_positions_are_dense_and_ordered(spark, partitions):
     got = sorted((r.position, r.t, r.k) for r in with_position(df, ["t", "k"], partitions=partitions).collect())
     assert [p for p, _, _ in got] == list(range(1, 201))
     assert [(t, k) for _, t, k in got] == sorted(rows)
+
+
+def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
+    from conftest import data_dir
+    from msgtally.__main__ import jobs, main
+
+    assert {"token_counts", "token_count_stream", "sender_sessions"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "token_counts:" in capsys.readouterr().out
+    out = str(tmp_path / "out")
+    assert main(["token_counts", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
