@@ -70,3 +70,21 @@ def stream_landed_envelopes(spark: SparkSession, landing: str) -> DataFrame:
 def landed_projection(df: DataFrame) -> DataFrame:
     """The landed columns in table order."""
     return df.select(*[F.col(f.name) for f in LANDED_MESSAGE_SCHEMA.fields])
+
+
+def compact_landed_day(spark: SparkSession, landing: str, day: str, out: str,
+                       files: int = 64) -> bool:
+    """Copy one closed arrival day of the landing table into ``files`` large
+    Parquet files under ``out/arrival_date=<day>``, for batch readers.
+
+    A streaming landing table gains files every micro-batch (one per task
+    and date); batch jobs over whole days read the compacted copy instead.
+    The landing table itself is never rewritten: its file log stays the
+    record of what was landed. The copy is written once; a second call for
+    the same day finds it committed and returns False.
+    """
+    from msgtally.streaming.batches import write_once
+
+    rows = read_landed_messages(spark, landing).where(F.col("arrival_date") == F.lit(day).cast("date"))
+    ordered = rows.drop("arrival_date").repartitionByRange(files, "arrival_ts", "receipt_handle")
+    return write_once(ordered, f"{out.rstrip('/')}/arrival_date={day}")

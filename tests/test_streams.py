@@ -265,3 +265,18 @@ def test_window_counts_sum_to_token_total(spark):
     assert J.token_counts_per_window(spark, base).agg(F.sum("n")).first()[0] == total
     assert J.body_counts_per_window(spark, base).agg(F.sum("n")).first()[0] == \
         read_table(spark, base, "queue_messages").count()
+
+
+def test_compacted_day_holds_the_same_rows(spark, tmp_path):
+    from msgtally.streaming.landing import compact_landed_day
+
+    base = data_dir("sf0.01")
+    ws = str(tmp_path / "ws")
+    path = S.land_messages(spark, S.read_table_stream(spark, base, "queue_messages"), ws)
+    days = [r.arrival_date for r in spark.read.parquet(path).select("arrival_date").distinct().collect()]
+    out = str(tmp_path / "compacted")
+    for day in days:
+        assert compact_landed_day(spark, path, str(day), out, files=4)
+        assert not compact_landed_day(spark, path, str(day), out, files=4)
+    compacted = spark.read.parquet(out)
+    assert _rows(compacted) == _rows(spark.read.parquet(path))
