@@ -159,15 +159,19 @@ def dedup_within_watermark(spark: SparkSession, base: str, delay: str = "30 minu
                              "arrival_ts timestamp").parquet(out)
 
 
-def watermarked_token_counts(spark: SparkSession, base: str, delay: str = "10 minutes") -> DataFrame:
+def watermarked_token_counts(spark: SparkSession, base: str, delay: str = "10 minutes",
+                             slide: str | None = None) -> DataFrame:
     """Token counts per 5 s window in append mode: a window is emitted once
     the arrival-time watermark passes its end, and rows later than the
-    watermark are dropped, so the state stays bounded."""
+    watermark are dropped, so the state stays bounded. With ``slide`` the
+    windows slide by that interval."""
     ws = new_workspace(spark, "watermarked_token_counts")
     source = read_table_stream(spark, base, "queue_messages")
     toks = explode_tokens(source.select("arrival_ts", "body"), keep=["arrival_ts"])
+    window = (F.window("arrival_ts", "5 seconds", slide) if slide
+              else F.window("arrival_ts", "5 seconds"))
     counted = (toks.withWatermark("arrival_ts", delay)
-               .groupBy(F.window("arrival_ts", "5 seconds"), "token").agg(F.count("*").alias("n"))
+               .groupBy(window.alias("window"), "token").agg(F.count("*").alias("n"))
                .select(F.unix_millis(F.col("window.start")).alias("window_start"), "token", "n"))
     out = f"{ws}/out"
     _drain(counted.writeStream.format("parquet").outputMode("append")
@@ -175,6 +179,13 @@ def watermarked_token_counts(spark: SparkSession, base: str, delay: str = "10 mi
     return spark.read.schema("window_start bigint, token string, n bigint").parquet(out)
 
 
+def watermarked_sliding_token_counts(spark: SparkSession, base: str,
+                                     delay: str = "10 minutes") -> DataFrame:
+    """Token counts in 5 s windows sliding by 3 s, emitted in append mode
+    once the watermark passes each window, with bounded state."""
+    return watermarked_token_counts(spark, base, delay, slide="3 seconds")
+
+
 # Merges into keyed state tables.
 
 def _merge_stream(source: DataFrame, table: merge.KeyedStateTable, to_delta, checkpoint: str,

@@ -280,3 +280,10 @@ def test_compacted_day_holds_the_same_rows(spark, tmp_path):
         assert not compact_landed_day(spark, path, str(day), out, files=4)
     compacted = spark.read.parquet(out)
     assert _rows(compacted) == _rows(spark.read.parquet(path))
+
+
+def test_watermarked_sliding_counts_are_exact_for_emitted_windows(spark):
+    base = data_dir("sf0.01")
+    got = {(r.window_start, r.token): r.n for r in S.watermarked_sliding_token_counts(spark, base).collect()}
+    exact = {(r.window_start, r.token): r.n for r in J.sliding_token_counts(spark, base).collect()}
+    assert got and all(exact[k] == v for k, v in got.items())
