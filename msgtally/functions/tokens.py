@@ -3,9 +3,9 @@
 A body is split at every ``:``. Leading and inner empty tokens are kept,
 every trailing empty token is dropped, an empty body yields one empty
 token and a body of colons only yields none. There is no trimming and no
-case folding. This is the splitting rule of Java's ``String.split(":")``,
-which the counted streams were defined with; Spark's own ``split`` keeps
-trailing empty tokens, so the trailing colons are stripped first.
+case folding. This is the splitting rule of Java's ``String.split(":")``;
+Spark's own ``split`` keeps trailing empty tokens, so the trailing colons
+are stripped first.
 """
 
 from __future__ import annotations
