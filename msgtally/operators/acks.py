@@ -47,7 +47,8 @@ FROM ({_DUCKDB_ENTRIES}) GROUP BY 1, 2, 3
 def ok_deletes(ack_log: DataFrame) -> DataFrame:
     """Per deleted handle: ``ok_deletes``, first and last ok request time,
     and ``queue_id`` of its earliest ok request (ties by smaller ack id)."""
-    ok = ack_entries(ack_log).where(F.col("status") == "ok")
+    # An entry without a handle names no delivery.
+    ok = ack_entries(ack_log).where((F.col("status") == "ok") & F.col("receipt_handle").isNotNull())
     return ok.groupBy("receipt_handle").agg(
         F.count("*").alias("ok_deletes"),
         F.min("requested_at").alias("first_ok_at"),
@@ -64,7 +65,8 @@ def deleted_twice(ack_log: DataFrame) -> DataFrame:
 DELETED_TWICE_SQL = f"""
 SELECT receipt_handle, count(*) AS ok_deletes, min(requested_at) AS first_ok_at,
        max(requested_at) AS last_ok_at
-FROM ({_DUCKDB_ENTRIES}) WHERE status = 'ok' GROUP BY receipt_handle HAVING count(*) >= 2
+FROM ({_DUCKDB_ENTRIES}) WHERE status = 'ok' AND receipt_handle IS NOT NULL
+GROUP BY receipt_handle HAVING count(*) >= 2
 """
 
 
@@ -94,7 +96,8 @@ DELETED_BUT_NOT_LANDED_SQL = f"""
 SELECT o.receipt_handle, o.queue_id, o.first_ok_at
 FROM (SELECT receipt_handle, arg_min(queue_id, (requested_at, ack_id)) AS queue_id,
              min(requested_at) AS first_ok_at
-      FROM ({_DUCKDB_ENTRIES}) WHERE status = 'ok' GROUP BY receipt_handle) o
+      FROM ({_DUCKDB_ENTRIES}) WHERE status = 'ok' AND receipt_handle IS NOT NULL
+      GROUP BY receipt_handle) o
 WHERE o.receipt_handle NOT IN (
   SELECT receipt_handle FROM queue_messages
   UNION ALL
