@@ -78,3 +78,23 @@ def test_odd_tables_keep_row_counts(spark):
     audit = deliveries.message_audit(msgs)
     expected = sum(max(1, len(r.attributes or {})) for r in msgs.collect())
     assert audit.count() == expected
+
+
+def test_a_hot_group_of_copies_changes_nothing_but_counts(spark):
+    # A third of all rows are copies of one delivery, as a stuck landing retry could make.
+    msgs = read_table(spark, data_dir("sf0.01"), "queue_messages")
+    n = msgs.count()
+    hot = msgs.limit(1)
+    from pyspark.sql import functions as F
+
+    copies = hot.select("*", F.explode(F.array_repeat(F.lit(1), n // 2)).alias("_i")).drop("_i")
+    heavy = msgs.unionByName(copies)
+    assert heavy.count() == n + n // 2
+    from msgtally.operators import counts as C
+    assert sorted(map(tuple, deliveries.dedup_redeliveries(heavy).collect())) == \
+        sorted(map(tuple, deliveries.dedup_redeliveries(msgs).collect()))
+    assert deliveries.redelivery_summary(heavy).count() == deliveries.redelivery_summary(msgs).count()
+    body = hot.first().body
+    before = {r.body: r.n for r in C.body_counts(msgs).collect()}
+    after = {r.body: r.n for r in C.body_counts(heavy).collect()}
+    assert after[body] == before[body] + n // 2
