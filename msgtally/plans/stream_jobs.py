@@ -186,6 +186,58 @@ def watermarked_sliding_token_counts(spark: SparkSession, base: str,
     return watermarked_token_counts(spark, base, delay, slide="3 seconds")
 
 
+UPDATED_COUNT_DELTA = "window_start bigint, token string, n bigint, seen bigint"
+
+
+def start_running_totals(source: DataFrame, workspace: str, delay: str = "30 minutes",
+                         trigger: dict | None = None):
+    """Start the stateful update-mode count behind ``running_token_totals``.
+
+    Spark's state store keeps the count of every (window, token) still
+    within the arrival-time watermark; each micro-batch emits the counts it
+    changed, and they are merged into a keyed table where the latest
+    emission of a key wins. Rows later than the watermark are dropped by
+    the stream, which bounds its state.
+    """
+    toks = explode_tokens(source.select("arrival_ts", "body"), keep=["arrival_ts"])
+    updated = (toks.withWatermark("arrival_ts", delay)
+               .groupBy(F.window("arrival_ts", "5 seconds").alias("window"), "token")
+               .agg(F.count("*").alias("n"))
+               .select(F.unix_millis(F.col("window.start")).alias("window_start"), "token", "n"))
+    table = _running_totals_table(workspace)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        table.write_delta(batch.withColumn("seen", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return (updated.writeStream.outputMode("update").foreachBatch(process)
+            .option("checkpointLocation", f"{workspace}/_checkpoints/running")
+            .trigger(**trigger_kwargs(trigger)).start())
+
+
+def _running_totals_table(workspace: str) -> merge.KeyedStateTable:
+    return merge.KeyedStateTable(f"{workspace}/running", UPDATED_COUNT_DELTA,
+                                 merge.latest_update(["window_start", "token"]))
+
+
+def read_running_totals(spark: SparkSession, workspace: str) -> DataFrame:
+    """``(window_start, token, total)``: each token's cumulative count up to
+    every window it occurs in, from the merged window counts."""
+    from pyspark.sql import Window
+
+    w = (Window.partitionBy("token").orderBy("window_start")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (_running_totals_table(workspace).read(spark)
+            .select("window_start", "token", F.sum("n").over(w).alias("total")))
+
+
+def running_token_totals(spark: SparkSession, base: str, delay: str = "30 minutes") -> DataFrame:
+    """Running total of each token up to every 5 s window, from a stateful
+    update-mode stream over the received messages."""
+    ws = new_workspace(spark, "running_token_totals")
+    _drain(start_running_totals(read_table_stream(spark, base, "queue_messages"), ws, delay))
+    return read_running_totals(spark, ws)
+
+
 # Merges into keyed state tables.
 
 def _merge_stream(source: DataFrame, table: merge.KeyedStateTable, to_delta, checkpoint: str,

@@ -137,3 +137,11 @@ def delivery_state(rows: DataFrame) -> DataFrame:
         F.max("any_ok").alias("any_ok"),
         F.max("any_entry").alias("any_entry"),
         F.max("last_request_at").alias("last_request_at"))
+
+
+def latest_update(keys: list[str], seen: str = "seen") -> Callable[[DataFrame], DataFrame]:
+    """Rows emitted by an update-mode aggregate carry the current value of
+    their key; the value from the latest batch (``seen``) wins."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max_by("n", seen).alias("n"), F.max(seen).alias(seen))
+    return merge

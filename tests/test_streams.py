@@ -287,3 +287,20 @@ def test_watermarked_sliding_counts_are_exact_for_emitted_windows(spark):
     got = {(r.window_start, r.token): r.n for r in S.watermarked_sliding_token_counts(spark, base).collect()}
     exact = {(r.window_start, r.token): r.n for r in J.sliding_token_counts(spark, base).collect()}
     assert got and all(exact[k] == v for k, v in got.items())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_stateful_running_totals_equal_the_table_form(spark, sf):
+    base = data_dir(sf)
+    assert _rows(S.running_token_totals(spark, base)) == _rows(J.running_token_totals(spark, base))
+
+
+def test_stateful_running_totals_across_batches(spark, tmp_path):
+    base = data_dir("odd")
+    parts = _split(spark, base, str(tmp_path / "parts"), parts=3)
+    watched = str(tmp_path / "watched")
+    _stage(spark, parts, watched)
+    ws = str(tmp_path / "ws")
+    q = S.start_running_totals(S.read_table_stream_dir(spark, watched, 1), ws, delay="1000 days")
+    S._drain(q)
+    assert _rows(S.read_running_totals(spark, ws)) == _rows(J.running_token_totals(spark, base))
