@@ -1,15 +1,19 @@
-"""Micro-batch plumbing: idempotent per-batch writes and running a stream.
+"""Micro-batch plumbing: write-once per-batch outputs and running a stream.
 
 A ``foreachBatch`` function may run again for the same batch id after a
-failure. Every per-batch output is written to its own ``batch_id=<n>``
-folder, and only once: a replay finds the committed folder (its
-``_SUCCESS`` marker) and writes nothing. An attempt that failed before its
-job commit left files only under ``_temporary``, which readers ignore, so
-the retry simply writes the folder. Nothing is ever deleted.
+failure. Every per-batch output goes to ``<table>/batch_id=<n>/attempt=<id>``,
+a fresh folder per attempt, and a batch counts as written once one of its
+attempts carries Spark's ``_SUCCESS`` marker: a replay then writes nothing,
+and readers read exactly that one committed attempt per batch. An attempt
+that died at any point, even half way through its commit, is never read,
+and leftovers of it can never merge into a later attempt. Nothing is ever
+deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,23 +22,47 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write job has committed ``folder``."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Committed attempt folders matching ``pattern`` (a folder glob whose
+    last part is ``attempt=*``), one per parent folder, sorted."""
+    jvm, p, fs = _fs(spark, f"{pattern}/_SUCCESS")
+    found = fs.globStatus(p) or []
+    chosen: dict[str, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        parent = attempt.getParent().toString()
+        name = attempt.toString()
+        if parent not in chosen or name < chosen[parent]:
+            chosen[parent] = name
+    return sorted(chosen.values())
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a committed attempt."""
+    return bool(committed_attempts(spark, f"{folder.rstrip('/')}/attempt=*"))
 
 
 def write_once(df: DataFrame, folder: str) -> bool:
-    """Write ``df`` to ``folder`` unless a committed write is already there;
-    returns whether it wrote."""
+    """Write ``df`` as a new attempt under ``folder`` unless a committed
+    attempt is already there; returns whether it wrote."""
     if is_committed(df.sparkSession, folder):
         return False
-    df.write.mode("append").parquet(folder)
+    df.write.parquet(f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}")
     return True
 
 
+def read_once(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The committed attempt under ``folder`` (empty when there is none)."""
+    paths = committed_attempts(spark, f"{folder.rstrip('/')}/attempt=*")
+    return read_paths(spark, paths, folder, schema)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> bool:
     """Write one micro-batch's rows as partition ``batch_id`` of ``table``,
     once per batch id."""
@@ -43,10 +71,22 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> bool:
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All committed batches of ``table``, with their ``batch_id``."""
-    reader = spark.read
+    table = table.rstrip("/")
+    paths = committed_attempts(spark, f"{table}/batch_id=*/attempt=*")
+    return read_paths(spark, paths, table, schema)
+
+
+def read_paths(spark: SparkSession, paths: list[str], base: str, schema=None) -> DataFrame:
+    """Read committed attempt folders below ``base`` (``schema``: DDL text or a StructType)."""
+    if not paths:
+        if schema is None:
+            raise ValueError(f"no committed data under {base}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", base)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("basePath", table).parquet(table)
+    df = reader.parquet(*paths)
+    return df.drop("attempt")
 
 
 def run_available(query: StreamingQuery) -> None:

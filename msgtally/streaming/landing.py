@@ -88,3 +88,11 @@ def compact_landed_day(spark: SparkSession, landing: str, day: str, out: str,
     rows = read_landed_messages(spark, landing).where(F.col("arrival_date") == F.lit(day).cast("date"))
     ordered = rows.drop("arrival_date").repartitionByRange(files, "arrival_ts", "receipt_handle")
     return write_once(ordered, f"{out.rstrip('/')}/arrival_date={day}")
+
+
+def read_compacted(spark: SparkSession, out: str) -> DataFrame:
+    """Every compacted day under ``out`` (one committed copy per day)."""
+    from msgtally.streaming.batches import committed_attempts, read_paths
+
+    paths = committed_attempts(spark, f"{out.rstrip('/')}/arrival_date=*/attempt=*")
+    return read_paths(spark, paths, out.rstrip("/"), LANDED_MESSAGE_SCHEMA)

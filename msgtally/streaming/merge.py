@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgtally.streaming.batches import read_batches, write_batch, write_once
+from msgtally.streaming.batches import committed_attempts, read_batches, write_batch, write_once
 
 
 class KeyedStateTable:
@@ -48,23 +48,16 @@ class KeyedStateTable:
         write_batch(delta, self.deltas, batch_id)
 
     def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return None, -1
-        best = -1
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = max(best, int(name[len("upto="):]))
-        if best < 0:
+        """The newest committed base snapshot and the batch it covers."""
+        found = committed_attempts(spark, f"{self.path}/base/upto=*/attempt=*")
+        if not found:
             return None, -1
+        def upto(path: str) -> int:
+            return int(path.rstrip("/").split("/")[-2][len("upto="):])
+        best = max(found, key=upto)
         schema = self.delta_schema + ", batch_id int"
-        base = spark.read.schema(schema).parquet(f"{self.path}/base/upto={best}")
-        return base, best
+        base = spark.read.schema(schema).parquet(best).drop("attempt")
+        return base, upto(best)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged table: base snapshot plus every newer delta."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from msgtally.functions.jsontext import compact_json
 from msgtally.session import ship_package
 from msgtally.sinks.queue_io import send_bodies
-from msgtally.streaming.batches import trigger_kwargs, write_batch
+from msgtally.streaming.batches import batch_folder, read_once, trigger_kwargs, write_batch
 
 SEND_RESULT = "key string, body string, sent boolean, message_id string, error string, batch_id int"
 
@@ -31,7 +31,7 @@ def start_publish_job(source: DataFrame, key: str, body, out: str, checkpoint: s
         rows = batch.select(F.col(key).alias("key"), body.alias("body"))
         write_batch(send_bodies(rows, "key", "body", client_factory, client_options), out, batch_id)
         if fail_on_error:
-            written = spark.read.parquet(f"{out}/batch_id={batch_id}")
+            written = read_once(spark, batch_folder(out, batch_id))
             failed = written.where(~F.col("sent")).limit(1).count()
             if failed:
                 raise RuntimeError(f"batch {batch_id}: a queue send failed; see {out}")

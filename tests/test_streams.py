@@ -278,7 +278,9 @@ def test_compacted_day_holds_the_same_rows(spark, tmp_path):
     for day in days:
         assert compact_landed_day(spark, path, str(day), out, files=4)
         assert not compact_landed_day(spark, path, str(day), out, files=4)
-    compacted = spark.read.parquet(out)
+    from msgtally.streaming.landing import read_compacted
+
+    compacted = read_compacted(spark, out)
     assert _rows(compacted) == _rows(spark.read.parquet(path))
 
 
@@ -304,3 +306,19 @@ def test_stateful_running_totals_across_batches(spark, tmp_path):
     q = S.start_running_totals(S.read_table_stream_dir(spark, watched, 1), ws, delay="1000 days")
     S._drain(q)
     assert _rows(S.read_running_totals(spark, ws)) == _rows(J.running_token_totals(spark, base))
+
+
+def test_a_dead_attempt_is_never_read(spark, tmp_path):
+    table = str(tmp_path / "t")
+    # An attempt that died half way through its commit: data files, no _SUCCESS.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.createDataFrame([("stale", 7)], "k string, n int").write.parquet(
+            f"{table}/batch_id=0/attempt=dead")
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    assert write_batch(spark.createDataFrame([("a", 1)], "k string, n int"), table, 0)
+    assert not write_batch(spark.createDataFrame([("a", 9)], "k string, n int"), table, 0)
+    got = sorted(map(tuple, read_batches(spark, table, "k string, n int, batch_id int").collect()))
+    assert got == [("a", 1, 0)]
