@@ -25,8 +25,11 @@ from __future__ import annotations
 import json
 import time
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceStreamReader, DataSourceStreamWriter,
+                                    DataSourceWriter, InputPartition, WriterCommitMessage)
 
 QUEUE_SOURCE_SCHEMA = (
     "message_id string, receipt_handle string, queue_id bigint, body string, "
@@ -106,8 +109,80 @@ class QueueStreamReader(DataSourceStreamReader):
                 close()
 
 
+@dataclass
+class SendReport(WriterCommitMessage):
+    sent: int
+    failed: int
+    first_error: str | None
+
+
+class QueueWriter(DataSourceWriter):
+    """Sends the ``body`` column of every row, in requests of up to
+    ``maxMessagesPerRequest``; a write with failed sends fails at commit,
+    after every other message has been sent."""
+
+    def __init__(self, options):
+        opts = {str(k).lower(): v for k, v in options.items()}
+        if "clientfactory" not in opts:
+            raise ValueError("the queue sink needs the clientFactory option")
+        self.factory = opts["clientfactory"]
+        self.client_options = json.loads(opts.get("clientoptions", "{}"))
+        self.per_request = int(opts.get("maxmessagesperrequest", "10"))
+
+    def write(self, iterator):
+        from msgtally.sinks.queue_client import build_client
+
+        client = build_client(self.factory, self.client_options)
+        sent = failed = 0
+        first_error = None
+        chunk: list[str] = []
+
+        def flush():
+            nonlocal sent, failed, first_error
+            if not chunk:
+                return
+            entries = [(str(i), b) for i, b in enumerate(chunk)]
+            for _, mid, err in client.send(entries):
+                if mid is not None and err is None:
+                    sent += 1
+                else:
+                    failed += 1
+                    first_error = first_error or err
+            chunk.clear()
+
+        try:
+            for row in iterator:
+                chunk.append(row["body"])
+                if len(chunk) >= self.per_request:
+                    flush()
+            flush()
+        finally:
+            close = getattr(client, "close", None)
+            if close:
+                close()
+        return SendReport(sent, failed, first_error)
+
+    def commit(self, messages) -> None:
+        failed = sum(m.failed for m in messages if m is not None)
+        if failed:
+            error = next((m.first_error for m in messages if m is not None and m.first_error), None)
+            raise RuntimeError(f"{failed} queue sends failed, first error: {error}")
+
+
+class QueueStreamWriter(QueueWriter, DataSourceStreamWriter):
+    """The same sink for ``writeStream.format("queue")``: a micro-batch with
+    a failed send fails, so the stream stops instead of losing a message."""
+
+    def commit(self, messages, batchId) -> None:
+        QueueWriter.commit(self, messages)
+
+    def abort(self, messages, batchId) -> None:
+        pass
+
+
 class QueueDataSource(DataSource):
-    """``spark.readStream.format("queue")``: messages polled from a queue."""
+    """``format("queue")``: a stream of messages polled from a queue, and a
+    sink that sends the ``body`` column of each row as one message."""
 
     @classmethod
     def name(cls) -> str:
@@ -119,6 +194,12 @@ class QueueDataSource(DataSource):
     def streamReader(self, schema):
         return QueueStreamReader(self.options)
 
+    def writer(self, schema, overwrite: bool):
+        return QueueWriter(self.options)
+
+    def streamWriter(self, schema, overwrite: bool):
+        return QueueStreamWriter(self.options)
+
 
 def register(spark: SparkSession) -> None:
     """Register the ``queue`` format with the session and ship this package

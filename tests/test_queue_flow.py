@@ -171,3 +171,41 @@ def test_failed_landing_deletes_nothing(spark, tmp_path):
     run_available(counting.start_ack_job(landing.stream_landed_messages(spark, f"{ws}/landing"), ws,
                                          f"{ws}/ck/acks", FACTORY, {"folder": folder}))
     assert StubQueue(folder).log("deleted") == []
+
+
+def test_queue_as_a_sink_format(spark, tmp_path):
+    import json as _json
+
+    from msgtally.sources.queue import register
+
+    register(spark)
+    folder = str(tmp_path / "queue")
+    StubQueue.create(folder, [])
+    bodies = [f"made-up body {i}" for i in range(23)]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").repartition(3)
+    (df.write.format("queue").option("clientFactory", FACTORY)
+     .option("clientOptions", _json.dumps({"folder": folder})).mode("append").save())
+    assert sorted(_json.loads(x) for x in StubQueue(folder).log("sent")) == sorted(bodies)
+    failing = _json.dumps({"folder": folder, "fail_marker": "body 7"})
+    with pytest.raises(Exception):
+        (df.write.format("queue").option("clientFactory", FACTORY)
+         .option("clientOptions", failing).mode("append").save())
+
+
+def test_queue_as_a_streaming_sink(spark, tmp_path):
+    import json as _json
+
+    from msgtally.operators.envelopes import event_to_json
+    from msgtally.sources.queue import register
+    from msgtally.sources.tables import read_table, read_table_stream
+
+    register(spark)
+    folder = str(tmp_path / "queue")
+    StubQueue.create(folder, [])
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    bodies = event_to_json(read_table_stream(spark, base, "object_events")).select("body")
+    q = (bodies.writeStream.format("queue").option("clientFactory", FACTORY)
+         .option("clientOptions", _json.dumps({"folder": folder}))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    run_available(q)
+    assert len(StubQueue(folder).log("sent")) == read_table(spark, base, "object_events").count()
