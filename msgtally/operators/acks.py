@@ -86,9 +86,15 @@ def landed_handles(messages: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 def deleted_but_not_landed(ack_log: DataFrame, messages: DataFrame,
                            envelopes: DataFrame) -> DataFrame:
-    """Handles deleted from the queue that never reached any landing table."""
+    """Handles deleted from the queue that never reached any landing table.
+
+    The landed handles are deduplicated first: copies collapse in the
+    map-side partial aggregate, and its exchange on the handle is the one
+    the anti-join uses, so no hot group of copies lands in one task.
+    """
     deleted = ok_deletes(ack_log)
-    return (deleted.join(landed_handles(messages, envelopes), "receipt_handle", "left_anti")
+    landed = landed_handles(messages, envelopes).distinct()
+    return (deleted.join(landed, "receipt_handle", "left_anti")
             .select("receipt_handle", "queue_id", "first_ok_at"))
 
 
