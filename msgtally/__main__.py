@@ -1,6 +1,7 @@
 """Run one job by name and write its result table.
 
-    spark-submit --py-files msgtally.zip -m msgtally JOB TABLES OUT
+    python -m msgtally JOB TABLES OUT
+    spark-submit --py-files msgtally.zip msgtally/__main__.py JOB TABLES OUT
     python -m msgtally --list
 
 ``TABLES`` is the folder holding ``<table>.parquet``; the result is
