@@ -58,6 +58,7 @@ class QueueStreamReader(DataSourceStreamReader):
         self.max_per_request = int(opts.get("maxmessagesperrequest", "10"))
         self.pause_ms = int(opts.get("pollpausems", "0"))
         self._last_tick = 0
+        self._planning_client = None
 
     def _client(self):
         from msgtally.sinks.queue_client import build_client
@@ -68,7 +69,10 @@ class QueueStreamReader(DataSourceStreamReader):
         return {"tick": 0}
 
     def latestOffset(self) -> dict:
-        pending = getattr(self._client(), "pending", None)
+        # One client serves every planning call; polling clients live in tasks.
+        if self._planning_client is None:
+            self._planning_client = self._client()
+        pending = getattr(self._planning_client, "pending", None)
         if pending is not None and pending() == 0 and self._last_tick:
             return {"tick": self._last_tick}
         self._last_tick = max(self._last_tick + 1, int(time.time() * 1000))
