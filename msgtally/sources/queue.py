@@ -60,6 +60,12 @@ class QueueStreamReader(DataSourceStreamReader):
         self._last_tick = 0
         self._planning_client = None
 
+    def __getstate__(self):
+        # The planning client stays on the driver; tasks build their own.
+        state = dict(self.__dict__)
+        state["_planning_client"] = None
+        return state
+
     def _client(self):
         from msgtally.sinks.queue_client import build_client
 
