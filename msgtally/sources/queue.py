@@ -15,8 +15,10 @@ when the client can report ``pending()`` and the queue is empty, the
 offset stays put and no empty batch is planned.
 
 Options: ``clientFactory`` (required, ``"module:callable"``),
-``clientOptions`` (JSON object passed to the factory), ``numPollers``
-(default 1), ``maxMessagesPerPoller`` (default 100), ``maxMessagesPerRequest``
+``clientOptions`` (JSON object passed to the factory), ``queue`` and
+``region`` (passed to the factory as ``queue_name`` and ``region``),
+``queueId`` (the ``queue_id`` of the rows), ``numPollers`` (default 1),
+``maxMessagesPerPoller`` (default 100), ``maxMessagesPerRequest``
 (default 10), ``pollPauseMs`` (pause after each request, default 0).
 """
 
@@ -37,6 +39,16 @@ QUEUE_SOURCE_SCHEMA = (
     "md5_of_body string, md5_of_message_attributes string, arrival_ts timestamp, poller_id int")
 
 
+def _client_options(opts: dict) -> dict:
+    """Factory arguments: ``clientOptions`` plus the ``queue`` and ``region`` options."""
+    options = json.loads(opts.get("clientoptions", "{}"))
+    if opts.get("queue"):
+        options.setdefault("queue_name", opts["queue"])
+    if opts.get("region"):
+        options.setdefault("region", opts["region"])
+    return options
+
+
 class PollPartition(InputPartition):
     def __init__(self, poller_id: int, end_tick: int):
         super().__init__(poller_id)
@@ -51,7 +63,7 @@ class QueueStreamReader(DataSourceStreamReader):
         if "clientfactory" not in opts:
             raise ValueError("the queue source needs the clientFactory option")
         self.factory = opts["clientfactory"]
-        self.client_options = json.loads(opts.get("clientoptions", "{}"))
+        self.client_options = _client_options(opts)
         self.queue_id = int(opts["queueid"]) if opts.get("queueid") else None
         self.num_pollers = int(opts.get("numpollers", "1"))
         self.max_per_poller = int(opts.get("maxmessagesperpoller", "100"))
@@ -136,7 +148,7 @@ class QueueWriter(DataSourceWriter):
         if "clientfactory" not in opts:
             raise ValueError("the queue sink needs the clientFactory option")
         self.factory = opts["clientfactory"]
-        self.client_options = json.loads(opts.get("clientoptions", "{}"))
+        self.client_options = _client_options(opts)
         self.per_request = int(opts.get("maxmessagesperrequest", "10"))
 
     def write(self, iterator):
@@ -222,10 +234,16 @@ def register(spark: SparkSession) -> None:
 
 def queue_stream(spark: SparkSession, client_factory: str, client_options: dict | None = None,
                  num_pollers: int = 1, max_messages_per_poller: int = 100,
-                 queue_id: int | None = None, poll_pause_ms: int = 0):
+                 queue_id: int | None = None, poll_pause_ms: int = 0,
+                 queue: str | None = None, region: str | None = None):
     """A streaming DataFrame of polled messages."""
     register(spark)
-    reader = (spark.readStream.format("queue").option("clientFactory", client_factory)
+    reader = spark.readStream.format("queue")
+    if queue:
+        reader = reader.option("queue", queue)
+    if region:
+        reader = reader.option("region", region)
+    reader = (reader.option("clientFactory", client_factory)
               .option("clientOptions", json.dumps(client_options or {}))
               .option("numPollers", num_pollers)
               .option("maxMessagesPerPoller", max_messages_per_poller)

@@ -209,3 +209,11 @@ def test_queue_as_a_streaming_sink(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     run_available(q)
     assert len(StubQueue(folder).log("sent")) == read_table(spark, base, "object_events").count()
+
+
+def test_queue_and_region_options_reach_the_client(spark, tmp_path):
+    from msgtally.sources.queue import QueueStreamReader
+
+    reader = QueueStreamReader({"clientFactory": FACTORY, "queue": "jobQueue", "region": "made-up-1",
+                                "clientOptions": '{"folder": "/nowhere"}'})
+    assert reader.client_options == {"folder": "/nowhere", "queue_name": "jobQueue", "region": "made-up-1"}
