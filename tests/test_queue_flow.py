@@ -214,6 +214,6 @@ def test_queue_as_a_streaming_sink(spark, tmp_path):
 def test_queue_and_region_options_reach_the_client(spark, tmp_path):
     from msgtally.sources.queue import QueueStreamReader
 
-    reader = QueueStreamReader({"clientFactory": FACTORY, "queue": "jobQueue", "region": "made-up-1",
+    reader = QueueStreamReader({"clientFactory": FACTORY, "queue": "made-up-queue", "region": "made-up-1",
                                 "clientOptions": '{"folder": "/nowhere"}'})
-    assert reader.client_options == {"folder": "/nowhere", "queue_name": "jobQueue", "region": "made-up-1"}
+    assert reader.client_options == {"folder": "/nowhere", "queue_name": "made-up-queue", "region": "made-up-1"}
