@@ -197,12 +197,25 @@ DEDUPED_TOKEN_COUNTS_PER_WINDOW_SQL = _duckdb_tokens_per_window(_DUCKDB_FIRST)
 
 def queue_throughput_per_window(messages: DataFrame, size_ms: int = BATCH_MS) -> DataFrame:
     """Per queue and arrival window: rows, distinct deliveries, distinct
-    messages and UTF-8 bytes of all bodies."""
-    return (messages.groupBy("queue_id", window_start_ms("arrival_ts", size_ms).alias("window_start"))
-            .agg(F.count("*").alias("rows"),
-                 F.count_distinct("receipt_handle").alias("deliveries"),
-                 F.count_distinct("message_id").alias("messages"),
-                 F.sum(F.octet_length("body")).cast("bigint").alias("body_bytes")))
+    messages and UTF-8 bytes of all bodies.
+
+    Three chained aggregates, each combined map-side: rows and bytes per
+    (window, message, handle), then per (window, message), then per window.
+    A handle belongs to one message, so a window's distinct handles are the
+    sum of its messages' distinct handles. Two ``count_distinct`` in one
+    aggregate would instead expand every row three times before the shuffle.
+    """
+    keyed = messages.select("queue_id", window_start_ms("arrival_ts", size_ms).alias("window_start"),
+                            "message_id", "receipt_handle", F.octet_length("body").alias("_bytes"))
+    per_handle = keyed.groupBy("queue_id", "window_start", "message_id", "receipt_handle").agg(
+        F.count("*").alias("_rows"), F.sum("_bytes").alias("_bytes"))
+    per_message = per_handle.groupBy("queue_id", "window_start", "message_id").agg(
+        F.sum("_rows").alias("_rows"), F.count("*").alias("_handles"), F.sum("_bytes").alias("_bytes"))
+    return per_message.groupBy("queue_id", "window_start").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_handles").cast("bigint").alias("deliveries"),
+        F.count("*").alias("messages"),
+        F.sum("_bytes").cast("bigint").alias("body_bytes"))
 
 
 QUEUE_THROUGHPUT_PER_WINDOW_SQL = """

@@ -52,3 +52,8 @@ def test_deliveries_deduplicate_with_hash_aggregates(spark):
     plan = _plan(J.redelivery_summary(spark, data_dir("sf0.01")))
     assert re.search(r"HashAggregate\(keys=\[receipt_handle", plan)
     assert not re.search(r"SortAggregate\(key=\[receipt_handle", plan)
+
+
+def test_throughput_counts_distinct_without_expanding_rows(spark):
+    plan = _plan(J.queue_throughput_per_window(spark, data_dir("sf0.01")))
+    assert "Expand" not in plan
