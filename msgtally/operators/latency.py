@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgtally.functions.timefns import MINUTE_MS, epoch_ms, parse_int_text, window_start_ms
+from msgtally.functions.timefns import (MINUTE_MS, epoch_ms, epoch_ms_text_to_ts, parse_int_text,
+                                       window_start_ms)
 from msgtally.operators.deliveries import distinct_deliveries
 
 
@@ -38,10 +39,9 @@ def message_attribute_columns(messages: DataFrame) -> DataFrame:
     return messages.select(
         "receipt_handle", "message_id",
         attrs.getItem("SenderId").alias("sender_id"),
-        F.timestamp_millis(sent_ms()).alias("sent_ts"),
+        epoch_ms_text_to_ts(attrs.getItem("SentTimestamp")).alias("sent_ts"),
         parse_int_text(attrs.getItem("ApproximateReceiveCount"), "int").alias("receive_count"),
-        F.timestamp_millis(parse_int_text(attrs.getItem("ApproximateFirstReceiveTimestamp"), "bigint"))
-        .alias("first_receive_ts"))
+        epoch_ms_text_to_ts(attrs.getItem("ApproximateFirstReceiveTimestamp")).alias("first_receive_ts"))
 
 
 _INT = "'^[+-]?[0-9]+$'"
