@@ -2,7 +2,10 @@
 
 ``binaryFile`` lists new files under a folder; selecting only ``path``,
 ``length`` and ``modificationTime`` means the content is never read, so
-announcing an arrival costs one listing, not one read.
+announcing an arrival costs one listing, not one read. Spark's file
+streams give no row for a file of zero bytes, so empty files in a
+watched folder are not announced; tables of landed files (one row per
+file, ``landed_files``) carry them.
 """
 
 from __future__ import annotations

@@ -76,3 +76,25 @@ def test_configured_flow_uses_the_queue_settings(spark, tmp_path):
         assert _wait(lambda: len(StubQueue(folder).log("deleted")) == 2)
     finally:
         live.stop_all(queries)
+
+
+def test_file_bridge_announces_new_files(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "watched"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"x:y\n")
+    (folder / "b.txt").write_bytes(b"")
+    queue = str(tmp_path / "queue")
+    StubQueue.create(queue, [])
+    (folder / "c.txt").write_bytes(b"abc")
+    q = live.start_file_bridge(spark, str(folder), str(tmp_path / "ws"), FACTORY, {"folder": queue},
+                               trigger={"processingTime": "1 second"})
+    try:
+        assert _wait(lambda: len(StubQueue(queue).log("sent")) == 2)
+    finally:
+        q.stop()
+    bodies = [json.loads(json.loads(x)) for x in StubQueue(queue).log("sent")]
+    # Spark's file stream yields no row for an empty file, so b.txt is not announced.
+    assert sorted((b["path"].rsplit("/", 1)[-1], b["length"]) for b in bodies) == [("a.txt", 4), ("c.txt", 3)]
+    assert all(list(b) == ["path", "length", "modificationTime"] for b in bodies)
