@@ -189,3 +189,54 @@ def message_bodies(messages: DataFrame) -> DataFrame:
 
 
 MESSAGE_BODIES_SQL = "SELECT arrival_ts, body FROM queue_messages"
+
+
+def configured_window_token_counts(messages: DataFrame, queues: DataFrame) -> DataFrame:
+    """``(queue_id, window_start, window_seconds, slide_seconds, token, n)``:
+    token counts in each queue's own configured windows.
+
+    A queue's window is ``window_seconds`` (its ``batch_seconds`` when
+    unset) and its slide ``slide_seconds`` (the window itself, i.e.
+    tumbling, when unset); windows start at multiples of the slide since
+    the epoch. Messages of a queue missing from the configuration use 5 s
+    tumbling windows. The configuration is one row per queue; the planner
+    broadcasts it after checking its size.
+    """
+    cfg = queues.select(
+        "queue_id",
+        (F.coalesce("window_seconds", "batch_seconds") * F.lit(1000)).cast("bigint").alias("_w"),
+        (F.coalesce("slide_seconds", "window_seconds", "batch_seconds") * F.lit(1000))
+        .cast("bigint").alias("_s"))
+    rows = (messages.select("queue_id", "arrival_ts", "body").join(cfg, "queue_id", "left")
+            .withColumn("_w", F.coalesce("_w", F.lit(BATCH_MS).cast("bigint")))
+            .withColumn("_s", F.coalesce("_s", F.lit(BATCH_MS).cast("bigint")))
+            .withColumn("_ms", F.unix_millis("arrival_ts")))
+    last = F.col("_ms") - F.pmod(F.col("_ms"), F.col("_s"))
+    count = F.ceil(F.col("_w") / F.col("_s")).cast("int")
+    starts = F.filter(F.transform(F.sequence(F.lit(0), count - 1), lambda k: last - k * F.col("_s")),
+                      lambda s: F.col("_ms") < s + F.col("_w"))
+    windowed = rows.select("queue_id", "_w", "_s", "body", F.explode(starts).alias("window_start"))
+    return (explode_tokens(windowed, keep=["queue_id", "window_start", "_w", "_s"])
+            .groupBy("queue_id", "window_start", "_w", "_s", "token").agg(F.count("*").alias("n"))
+            .select("queue_id", "window_start", (F.col("_w") / 1000).cast("int").alias("window_seconds"),
+                    (F.col("_s") / 1000).cast("int").alias("slide_seconds"), "token", "n"))
+
+
+CONFIGURED_WINDOW_TOKEN_COUNTS_SQL = f"""
+WITH cfg AS (
+  SELECT queue_id, coalesce(window_seconds, batch_seconds) * 1000 AS w,
+         coalesce(slide_seconds, window_seconds, batch_seconds) * 1000 AS s
+  FROM queues),
+m AS (
+  SELECT q.queue_id, epoch_us(q.arrival_ts) // 1000 AS ms, q.body,
+         coalesce(c.w, 5000)::BIGINT AS w, coalesce(c.s, 5000)::BIGINT AS s
+  FROM queue_messages q LEFT JOIN cfg c ON c.queue_id = q.queue_id),
+win AS (
+  SELECT queue_id, body, w, s, (ms // s - k) * s AS window_start, ms
+  FROM m, LATERAL (SELECT unnest(range(0, (w + s - 1) // s)) AS k)
+  WHERE ms < (ms // s - k) * s + w)
+SELECT queue_id, window_start, (w // 1000)::INTEGER AS window_seconds, (s // 1000)::INTEGER AS slide_seconds,
+       token, count(*) AS n
+FROM (SELECT queue_id, window_start, w, s, unnest({DUCKDB_TOKENS}) AS token FROM win)
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -100,6 +100,11 @@ def approx_heavy_tokens(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_heavy_tokens(_messages(spark, base))
 
 
+def configured_window_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts per queue in the window and slide its configuration sets."""
+    return counts.configured_window_token_counts(_messages(spark, base), read_table(spark, base, "queues"))
+
+
 # Deliveries and redeliveries.
 
 def dedup_redeliveries(spark: SparkSession, base: str) -> DataFrame:

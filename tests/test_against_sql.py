@@ -46,6 +46,7 @@ CASES = [
     (J.message_audit, deliveries.MESSAGE_AUDIT_SQL),
     (J.poller_balance_per_minute, deliveries.POLLER_BALANCE_PER_MINUTE_SQL),
     (J.early_redeliveries, deliveries.EARLY_REDELIVERIES_SQL),
+    (J.configured_window_token_counts, counts.CONFIGURED_WINDOW_TOKEN_COUNTS_SQL),
 ]
 
 

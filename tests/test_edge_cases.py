@@ -98,3 +98,15 @@ def test_a_hot_group_of_copies_changes_nothing_but_counts(spark):
     before = {r.body: r.n for r in C.body_counts(msgs).collect()}
     after = {r.body: r.n for r in C.body_counts(heavy).collect()}
     assert after[body] == before[body] + n // 2
+
+
+def test_configured_windows_follow_each_queue(spark):
+    from msgtally.operators.counts import configured_window_token_counts
+
+    msgs = _messages(spark, [("m1", "h1", 1, "a", 4, None), ("m2", "h2", 9, "a", 4, None)])
+    queues = spark.createDataFrame([(1, "q1", None, None, 5, 5, 3, 30, None, T0)], SCHEMAS["queues"])
+    got = sorted((r.queue_id, r.window_start % 60000, r.window_seconds, r.slide_seconds, r.n)
+                 for r in configured_window_token_counts(msgs, queues).collect())
+    # Queue 1 slides 5 s windows by 3 s, so 4 s after the hour falls in [0, 5) and [3, 8);
+    # queue 9 has no configuration and counts in 5 s tumbling windows.
+    assert got == [(1, 0, 5, 3, 1), (1, 3000, 5, 3, 1), (9, 0, 5, 5, 1)]
