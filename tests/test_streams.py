@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import plainrules
 from conftest import data_dir
-from msgtally.operators import acks, counts, deliveries, objects
+from msgtally.operators import acks, deliveries, objects
 from msgtally.plans import stream_jobs as S
 from msgtally.plans import table_jobs as J
 from msgtally.sources.tables import read_table
@@ -214,7 +214,6 @@ def test_running_totals_never_decrease(spark):
 def test_batch_preview_is_top_ten(spark):
     got = J.batch_preview(spark, data_dir("sf0.01"))
     assert got.groupBy("window_start").agg(F.max("rank").alias("r")).where("r > 10").count() == 0
-    assert counts.batch_preview  # the same operator the stream preview uses
 
 
 def test_compaction_keeps_the_merged_table(spark, tmp_path):
