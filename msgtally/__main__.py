@@ -17,6 +17,7 @@ import sys
 
 
 def jobs() -> dict:
+    """Every job runnable from a tables folder alone, by name."""
     from msgtally.plans import stream_jobs, table_jobs
 
     found = {}
@@ -31,6 +32,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """List the jobs, or run one and append its result to a Parquet table."""
     parser = argparse.ArgumentParser(prog="msgtally", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")

@@ -60,11 +60,13 @@ def start_message_count_flow(spark: SparkSession, workspace: str, client_factory
 
 def start_token_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                            client_options: dict[str, Any] | None = None, **kw) -> list[StreamingQuery]:
+    """The message flow counting colon tokens."""
     return start_message_count_flow(spark, workspace, client_factory, client_options, "token", **kw)
 
 
 def start_body_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                           client_options: dict[str, Any] | None = None, **kw) -> list[StreamingQuery]:
+    """The message flow counting whole bodies."""
     return start_message_count_flow(spark, workspace, client_factory, client_options, "body", **kw)
 
 
@@ -107,6 +109,7 @@ def start_file_bridge(spark: SparkSession, folder: str, workspace: str, client_f
 
 
 def stop_all(queries: list[StreamingQuery]) -> None:
+    """Stop every query of a flow; restarting with the same workspace resumes it."""
     for q in queries:
         q.stop()
 

@@ -135,6 +135,7 @@ def resume_token_counts(spark: SparkSession, input_dir: str, workspace: str,
 
 def read_table_stream_dir(spark: SparkSession, input_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Queue messages arriving as Parquet files in ``input_dir``, as a stream."""
     from msgtally.sources.tables import SCHEMAS
 
     reader = spark.readStream.schema(SCHEMAS["queue_messages"])

@@ -26,6 +26,8 @@ from typing import Any, Protocol
 
 
 class QueueClient(Protocol):
+    """What a queue client offers; see the module docstring for each call."""
+
     def receive(self, max_messages: int) -> list[dict]: ...
 
     def delete(self, entries: list[tuple[str, str]]) -> list[tuple[str, bool, str | None]]: ...

@@ -50,6 +50,8 @@ def _client_options(opts: dict) -> dict:
 
 
 class PollPartition(InputPartition):
+    """One poller of one micro-batch."""
+
     def __init__(self, poller_id: int, end_tick: int):
         super().__init__(poller_id)
         self.poller_id = poller_id
@@ -57,6 +59,8 @@ class PollPartition(InputPartition):
 
 
 class QueueStreamReader(DataSourceStreamReader):
+    """Plans clock offsets and one partition per poller; polls in tasks."""
+
     def __init__(self, options):
         # Data source option names are case-insensitive.
         opts = {str(k).lower(): v for k, v in options.items()}
@@ -133,6 +137,8 @@ class QueueStreamReader(DataSourceStreamReader):
 
 @dataclass
 class SendReport(WriterCommitMessage):
+    """Sent and failed messages of one write task."""
+
     sent: int
     failed: int
     first_error: str | None

@@ -90,6 +90,7 @@ MESSAGE_COLUMNS = [f.name for f in SCHEMAS["queue_messages"].fields]
 
 
 def table_path(base: str, name: str) -> str:
+    """Where table ``name`` lives under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def batch_folder(table: str, batch_id: int) -> str:
+    """The partition folder of one batch of ``table``."""
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 

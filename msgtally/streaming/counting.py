@@ -141,4 +141,5 @@ def failed_deletes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Every malformed envelope a job set aside, with its reason and batch."""
     return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)

@@ -21,6 +21,7 @@ PER_FILE_SCHEMA = "path string, token string, n bigint, batch_id int"
 
 def start_per_file_token_counts(spark: SparkSession, folder: str, out: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
+    """Count the line tokens of each new file of ``folder``, one file per batch."""
     files = file_stream(spark, folder, max_files_per_trigger=1)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -60,10 +60,12 @@ def stream_landed_messages(spark: SparkSession, landing: str,
 
 
 def read_landed_envelopes(spark: SparkSession, landing: str) -> DataFrame:
+    """Committed landed envelopes, as a batch table."""
     return spark.read.schema(LANDED_ENVELOPE_SCHEMA).parquet(landing)
 
 
 def stream_landed_envelopes(spark: SparkSession, landing: str) -> DataFrame:
+    """Committed landed envelopes, as a stream."""
     return spark.readStream.schema(LANDED_ENVELOPE_SCHEMA).parquet(landing)
 
 
