@@ -41,6 +41,9 @@ EXPECTED = {
     "sf0.01": {"tokens": (157, 19200), "tokens_5s": (2985, 19200), "bodies_5s": (7066, 10000),
                "envelopes_5s": (7008, 9896), "sliding": (5126, 32064), "deliveries": (948, 11000),
                "deduped": (948, 10000)},
+    "sf0.1": {"tokens": (1507, 192000), "tokens_5s": (79261, 192000), "bodies_5s": (89914, 100000),
+              "envelopes_5s": (89032, 98969), "sliding": (132176, 320064), "deliveries": (9267, 110000),
+              "deduped": (9267, 100000)},
 }
 
 
@@ -49,7 +52,7 @@ def _shape(df):
     return row.rows, row.total
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1"])
 def test_derived_messages(spark, sf):
     spark.read.parquet(os.path.join(data_dir(sf), "events.parquet")).createOrReplaceTempView("events")
     msgs = (spark.sql(MESSAGES)
