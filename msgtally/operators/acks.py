@@ -187,3 +187,57 @@ LEFT JOIN (SELECT receipt_handle, bool_or(coalesce(status = 'ok', false)) AS any
                   max(requested_at) AS last_request_at
            FROM ({_DUCKDB_ENTRIES}) GROUP BY receipt_handle) a ON a.receipt_handle = d.receipt_handle
 """
+
+
+def ack_backlog_per_minute(messages: DataFrame, ack_log: DataFrame) -> DataFrame:
+    """Per queue and minute: deliveries landed, deliveries first deleted,
+    and the backlog of landed deliveries not yet deleted at the minute's end.
+
+    Landings count in the minute of a delivery's arrival, deletes in the
+    minute of its first successful delete; only deliveries that landed
+    count. The running sums are windows per queue over its minutes, so a
+    window partition holds one row per minute of one queue.
+    """
+    from pyspark.sql import Window
+
+    from msgtally.functions.timefns import MINUTE_MS, window_start_ms
+
+    d = distinct_deliveries(messages, ["receipt_handle", "queue_id", "arrival_ts"])
+    first_ok = ok_deletes(ack_log).select("receipt_handle", "first_ok_at")
+    landed = (d.groupBy("queue_id", window_start_ms("arrival_ts", MINUTE_MS).alias("minute_start"))
+              .agg(F.count("*").alias("landed")))
+    deleted = (d.join(first_ok, "receipt_handle")
+               .groupBy("queue_id", window_start_ms("first_ok_at", MINUTE_MS).alias("minute_start"))
+               .agg(F.count("*").alias("deleted")))
+    per_minute = (landed.join(deleted, ["queue_id", "minute_start"], "full")
+                  .select("queue_id", "minute_start",
+                          F.coalesce("landed", F.lit(0)).alias("landed"),
+                          F.coalesce("deleted", F.lit(0)).alias("deleted")))
+    w = (Window.partitionBy("queue_id").orderBy("minute_start")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_minute.select("queue_id", "minute_start", "landed", "deleted",
+                             (F.sum("landed").over(w) - F.sum("deleted").over(w)).alias("backlog"))
+
+
+ACK_BACKLOG_PER_MINUTE_SQL = f"""
+WITH d AS (
+  SELECT receipt_handle, any_value(queue_id) AS queue_id, min(arrival_ts) AS arrival_ts
+  FROM queue_messages GROUP BY receipt_handle),
+ok AS (
+  SELECT receipt_handle, min(requested_at) AS first_ok_at FROM ({_DUCKDB_ENTRIES})
+  WHERE status = 'ok' AND receipt_handle IS NOT NULL GROUP BY receipt_handle),
+landed AS (
+  SELECT queue_id, (epoch_us(arrival_ts) // 1000) // 60000 * 60000 AS minute_start, count(*) AS landed
+  FROM d GROUP BY 1, 2),
+deleted AS (
+  SELECT d.queue_id, (epoch_us(ok.first_ok_at) // 1000) // 60000 * 60000 AS minute_start, count(*) AS deleted
+  FROM d JOIN ok ON ok.receipt_handle = d.receipt_handle GROUP BY 1, 2),
+per_minute AS (
+  SELECT coalesce(l.queue_id, x.queue_id) AS queue_id, coalesce(l.minute_start, x.minute_start) AS minute_start,
+         coalesce(l.landed, 0) AS landed, coalesce(x.deleted, 0) AS deleted
+  FROM landed l FULL OUTER JOIN deleted x ON l.queue_id = x.queue_id AND l.minute_start = x.minute_start)
+SELECT queue_id, minute_start, landed, deleted,
+       (sum(landed) OVER w - sum(deleted) OVER w)::BIGINT AS backlog
+FROM per_minute
+WINDOW w AS (PARTITION BY queue_id ORDER BY minute_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -244,6 +244,11 @@ def ack_latency_per_queue(spark: SparkSession, base: str) -> DataFrame:
     return acks.ack_latency_per_queue(_messages(spark, base), _ack_log(spark, base))
 
 
+def ack_backlog_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Per queue and minute: deliveries landed, first deleted, and still waiting for a delete."""
+    return acks.ack_backlog_per_minute(_messages(spark, base), _ack_log(spark, base))
+
+
 # Envelopes.
 
 def envelope_decode(spark: SparkSession, base: str) -> DataFrame:

@@ -47,6 +47,7 @@ CASES = [
     (J.poller_balance_per_minute, deliveries.POLLER_BALANCE_PER_MINUTE_SQL),
     (J.early_redeliveries, deliveries.EARLY_REDELIVERIES_SQL),
     (J.configured_window_token_counts, counts.CONFIGURED_WINDOW_TOKEN_COUNTS_SQL),
+    (J.ack_backlog_per_minute, acks.ACK_BACKLOG_PER_MINUTE_SQL),
 ]
 
 
