@@ -110,3 +110,21 @@ def test_configured_windows_follow_each_queue(spark):
     # Queue 1 slides 5 s windows by 3 s, so 4 s after the hour falls in [0, 5) and [3, 8);
     # queue 9 has no configuration and counts in 5 s tumbling windows.
     assert got == [(1, 0, 5, 3, 1), (1, 3000, 5, 3, 1), (9, 0, 5, 5, 1)]
+
+
+def test_final_backlog_equals_undeleted_deliveries(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from msgtally.plans import table_jobs as J
+
+    for sf in ("sf0.01", "odd"):
+        base = data_dir(sf)
+        backlog = J.ack_backlog_per_minute(spark, base)
+        last = (backlog.withColumn("_r", F.row_number().over(
+            Window.partitionBy("queue_id").orderBy(F.desc("minute_start"))))
+                .where("_r = 1").select("queue_id", "backlog"))
+        undeleted = J.landed_but_not_deleted(spark, base).groupBy("queue_id").count()
+        got = {r.queue_id: r.backlog for r in last.collect()}
+        want = {r.queue_id: r["count"] for r in undeleted.collect()}
+        assert {q: b for q, b in got.items() if b} == want
