@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgtally.llm.tables import id_and_text
+from msgtally.llm.tables import id_and_text, text_slices
 from msgtally.session import ship_package
 
 MARK = "▁"
@@ -172,16 +172,6 @@ def decode(ids: np.ndarray, surfaces: list[bytes]) -> str:
     return b"".join(map(surfaces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def _slices(batch: pa.RecordBatch, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with some bytes of text each (at least one row)."""
-    sizes = np.cumsum([0, *(len(t.as_py()) for t in batch.column(1))])
-    start = 0
-    while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + most, "right")) - 1)
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def _id_lists(encoded: list[bytes]) -> pa.ListArray:
     ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
@@ -200,7 +190,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        for batch in chain.from_iterable(map(_slices, batches)):
+        for batch in chain.from_iterable(map(text_slices, batches)):
             encoded = encoder.encode([t.as_py().decode("utf-8", "replace") for t in batch.column(1)])
             yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(encoded)], names=["id", "ids"])
 
@@ -216,7 +206,7 @@ def encode_and_check(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, surfaces = _encoder(vocabulary.value), vocabulary.value.surfaces
-        for batch in chain.from_iterable(map(_slices, batches)):
+        for batch in chain.from_iterable(map(text_slices, batches)):
             texts = [t.as_py().decode("utf-8", "replace") for t in batch.column(1)]
             encoded = encoder.encode(texts)
             same = [decode(np.frombuffer(e, np.int32), surfaces) == t for e, t in zip(encoded, texts)]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +43,13 @@ def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
     """
     ids = dropped.toDF("dropped_id").distinct().hint("shuffle_hash")
     return docs.join(ids, docs[id_col] == ids.dropped_id, "left_anti")
+
+
+def text_slices(batch: pa.RecordBatch, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of an (id, text) batch with at most ``most`` bytes of text each, or one longer text."""
+    sizes = np.cumsum([0, *(len(t.as_py()) for t in batch.column(1))])
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + most, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
