@@ -48,6 +48,20 @@ REJECT_REASONS = ["null", "empty", "not_json", "wrong_type",
                   "missing_receipt_handle", "missing_body"]
 
 
+def is_one_json_object(value: Column) -> Column:
+    """Whether the text is one complete JSON object, white space around it aside.
+
+    Spark's parser stops after the first value and ignores what follows. Put
+    between brackets and behind a member name, the text must fill its place
+    exactly: trailing text breaks one of the two or adds a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    first = F.schema_of_variant(F.variant_get(listed, "$[0]", "variant"))
+    return F.coalesce(first.startswith("OBJECT<") & F.variant_get(listed, "$[1]", "variant").isNull()
+                      & member.isNotNull(), F.lit(False))
+
+
 def _type_col(name: str) -> str:
     return f"_t_{name}"
 
@@ -62,7 +76,7 @@ def with_reject_reason(df: DataFrame, value: str = "value", reason: str = "_reas
     val = F.col(value)
     parsed = df.withColumn("_v", F.try_parse_json(val))
     v = F.col("_v")
-    types = [F.schema_of_variant(v).alias("_t_top")]
+    types = [is_one_json_object(val).alias("_whole")]
     types += [F.schema_of_variant(F.variant_get(v, "$." + m, "variant")).alias(_type_col(m))
               for m in STRING_MEMBERS + OBJECT_MEMBERS]
     entries_ok = [
@@ -71,9 +85,7 @@ def with_reject_reason(df: DataFrame, value: str = "value", reason: str = "_reas
         for m in OBJECT_MEMBERS]
     typed = parsed.select("*", *types, *entries_ok)
 
-    stripped = F.trim(val)
-    is_object = (F.col("_t_top").startswith("OBJECT<")
-                 & stripped.startswith("{") & stripped.endswith("}"))
+    is_object = F.col("_whole")
     types_ok = F.lit(True)
     for m in STRING_MEMBERS:
         t = F.col(_type_col(m))
@@ -93,7 +105,7 @@ def with_reject_reason(df: DataFrame, value: str = "value", reason: str = "_reas
             .when(~types_ok, F.lit("wrong_type"))
             .when(~present("receiptHandle"), F.lit("missing_receipt_handle"))
             .when(~present("body"), F.lit("missing_body")))
-    helpers = ["_v", "_t_top"] + [_type_col(m) for m in STRING_MEMBERS + OBJECT_MEMBERS] + \
+    helpers = ["_v", "_whole"] + [_type_col(m) for m in STRING_MEMBERS + OBJECT_MEMBERS] + \
         [f"_ok_{m}" for m in OBJECT_MEMBERS]
     return typed.withColumn(reason, rule).drop(*helpers)
 

@@ -58,9 +58,15 @@ def utc_date(ts: Column | str) -> Column:
 
 def epoch_ms_text_to_ts(text: Column | str) -> Column:
     """Epoch-millisecond text to a timestamp; anything that is not a base-10
-    integer in the ``bigint`` range gives null."""
+    integer, or lies outside the range of timestamps, gives null."""
+    return F.timestamp_millis(parse_epoch_ms(text))
+
+
+def parse_epoch_ms(text: Column | str) -> Column:
+    """Epoch milliseconds of ``text`` if a timestamp (in microseconds) can hold them, else null."""
     ms = parse_int_text(text, "bigint")
-    return F.timestamp_millis(ms)
+    most = (2 ** 63 - 1) // 1000
+    return F.when(ms.between(-most, most), ms)
 
 
 def parse_int_text(text: Column | str, to_type: str = "bigint") -> Column:
@@ -70,4 +76,4 @@ def parse_int_text(text: Column | str, to_type: str = "bigint") -> Column:
     keeps only well-formed text and returns null for the rest or on overflow.
     """
     t = _c(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(to_type))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(to_type))

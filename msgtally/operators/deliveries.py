@@ -232,13 +232,14 @@ def md5_body_mismatches(messages: DataFrame) -> DataFrame:
     ``expected_md5`` is the lower-case hex MD5 of the body's UTF-8 bytes;
     the stored value is compared ignoring letter case.
     """
-    d = distinct_deliveries(messages, ["receipt_handle", "message_id", "md5_of_body", "body"])
     expected = F.md5(F.col("body").cast("binary"))
     reason = (F.when(F.col("md5_of_body").isNull(), F.lit("missing"))
               .when(F.lower("md5_of_body") != F.col("expected_md5"), F.lit("mismatch")))
-    checked = d.withColumn("expected_md5", expected).withColumn("reason", reason)
+    # Copies are removed among the few flagged rows; no body is shuffled.
+    checked = (messages.select("receipt_handle", "message_id", "md5_of_body", expected.alias("expected_md5"))
+               .withColumn("reason", reason))
     return where_once(checked, F.col("reason").isNotNull(),
-                      ["receipt_handle", "message_id", "md5_of_body", "expected_md5", "reason"])
+                      ["receipt_handle", "message_id", "md5_of_body", "expected_md5", "reason"]).distinct()
 
 
 MD5_BODY_MISMATCHES_SQL = """

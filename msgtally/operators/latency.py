@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgtally.functions.timefns import (MINUTE_MS, epoch_ms, epoch_ms_text_to_ts, parse_int_text,
+from msgtally.functions.timefns import (MINUTE_MS, epoch_ms, epoch_ms_text_to_ts, parse_epoch_ms, parse_int_text,
                                        window_start_ms)
 from msgtally.operators.deliveries import distinct_deliveries
 
 
 def sent_ms(attributes: str = "attributes"):
     """Epoch milliseconds of ``SentTimestamp``; null when absent or not an integer."""
-    return parse_int_text(F.col(attributes).getItem("SentTimestamp"), "bigint")
+    return parse_epoch_ms(F.col(attributes).getItem("SentTimestamp"))
 
 
 def with_system_attributes(messages: DataFrame) -> DataFrame:

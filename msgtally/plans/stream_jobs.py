@@ -28,7 +28,7 @@ from msgtally.sinks.queue_client import DRY_RUN
 from msgtally.sinks.queue_io import send_bodies
 from msgtally.sources.tables import read_table, read_table_stream
 from msgtally.streaming import counting, landing, merge
-from msgtally.streaming.batches import read_batches, run_available, trigger_kwargs
+from msgtally.streaming.batches import read_batches, read_once, run_available, trigger_kwargs, write_once
 from msgtally.streaming.publish import SEND_RESULT, file_arrival_body, start_publish_job
 
 
@@ -187,37 +187,21 @@ def watermarked_sliding_token_counts(spark: SparkSession, base: str,
     return watermarked_token_counts(spark, base, delay, slide="3 seconds")
 
 
-UPDATED_COUNT_DELTA = "window_start bigint, token string, n bigint, seen bigint"
+def start_running_totals(source: DataFrame, workspace: str, trigger: dict | None = None):
+    """Start the stream behind ``running_token_totals``.
 
-
-def start_running_totals(source: DataFrame, workspace: str, delay: str = "30 minutes",
-                         trigger: dict | None = None):
-    """Start the stateful update-mode count behind ``running_token_totals``.
-
-    Spark's state store keeps the count of every (window, token) still
-    within the arrival-time watermark; each micro-batch emits the counts it
-    changed, and they are merged into a keyed table where the latest
-    emission of a key wins. Rows later than the watermark are dropped by
-    the stream, which bounds its state.
+    Each micro-batch adds its token counts per window to a keyed table, so a
+    row counts however late it arrives and no state grows in the stream.
     """
-    toks = explode_tokens(source.select("arrival_ts", "body"), keep=["arrival_ts"])
-    updated = (toks.withWatermark("arrival_ts", delay)
-               .groupBy(F.window("arrival_ts", "5 seconds").alias("window"), "token")
-               .agg(F.count("*").alias("n"))
-               .select(F.unix_millis(F.col("window.start")).alias("window_start"), "token", "n"))
-    table = _running_totals_table(workspace)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        table.write_delta(batch.withColumn("seen", F.lit(batch_id).cast("bigint")), batch_id)
+    from msgtally.operators.counts import token_counts_per_window
 
-    return (updated.writeStream.outputMode("update").foreachBatch(process)
-            .option("checkpointLocation", f"{workspace}/_checkpoints/running")
-            .trigger(**trigger_kwargs(trigger)).start())
+    return _merge_stream(source, _running_totals_table(workspace), token_counts_per_window,
+                         f"{workspace}/_checkpoints/running", trigger)
 
 
 def _running_totals_table(workspace: str) -> merge.KeyedStateTable:
-    return merge.KeyedStateTable(f"{workspace}/running", UPDATED_COUNT_DELTA,
-                                 merge.latest_update(["window_start", "token"]))
+    return merge.KeyedStateTable(f"{workspace}/running", WINDOW_COUNT_DELTA,
+                                 merge.sum_counts(["window_start", "token"]))
 
 
 def read_running_totals(spark: SparkSession, workspace: str) -> DataFrame:
@@ -231,11 +215,11 @@ def read_running_totals(spark: SparkSession, workspace: str) -> DataFrame:
             .select("window_start", "token", F.sum("n").over(w).alias("total")))
 
 
-def running_token_totals(spark: SparkSession, base: str, delay: str = "30 minutes") -> DataFrame:
-    """Running total of each token up to every 5 s window, from a stateful
-    update-mode stream over the received messages."""
+def running_token_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Running total of each token up to every 5 s window, from a stream over
+    the received messages that late rows still update."""
     ws = new_workspace(spark, "running_token_totals")
-    _drain(start_running_totals(read_table_stream(spark, base, "queue_messages"), ws, delay))
+    _drain(start_running_totals(read_table_stream(spark, base, "queue_messages"), ws))
     return read_running_totals(spark, ws)
 
 
@@ -380,10 +364,16 @@ def file_arrival_publish(spark: SparkSession, base: str, client_factory: str = D
 def queue_publish(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
                   client_options: dict[str, Any] | None = None) -> DataFrame:
     """Send one queue message per row (here each notification's JSON body)
-    and return per row whether the queue accepted it."""
+    and return per row whether the queue accepted it.
+
+    The messages are sent here, once; the result is the stored outcome, so
+    reading it again sends nothing.
+    """
     ship_package(spark)
+    out = f"{new_workspace(spark, 'queue_publish')}/sends"
     bodies = event_to_json(read_table(spark, base, "object_events"))
-    return send_bodies(bodies, "notification_id", "body", client_factory, client_options).select(
+    write_once(send_bodies(bodies, "notification_id", "body", client_factory, client_options), out)
+    return read_once(spark, out).select(
         F.col("key").alias("notification_id"), "body", "sent", "message_id", "error")
 
 

@@ -9,12 +9,13 @@ setting from the session and never fall back to a machine-local folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def state_root(spark: SparkSession) -> str:
@@ -32,42 +33,22 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/msgtally/{job}/{uuid.uuid4().hex}"
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make ``msgtally`` importable on Python workers (once per context).
 
-    The package is zipped into the state root and added with
-    ``addPyFile``, so executors on other machines can import the
-    functions that Arrow and pandas tasks run.
+    The driver packs the package into an archive of its own, and Spark hands
+    that to every executor, wherever the state folder is.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    try:
-        target_dir = f"{state_root(spark)}/msgtally/_py"
-    except RuntimeError:
-        # No shared folder configured: the package must be installed on workers.
-        return
-    local = _local_path(target_dir)
-    if local is None:
-        # A remote state root: the package must already be installed on workers.
-        _SHIPPED.add(id(sc))
-        return
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, f"msgtally-{uuid.uuid4().hex}.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="msgtally-"), "msgtally.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, names in os.walk(pkg_dir):
             for name in names:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)

@@ -110,12 +110,12 @@ def read_table_stream(spark: SparkSession, base: str, name: str,
     A file stream needs a folder, so a single-file table is read through
     its parent folder with a glob filter on the file name.
     """
-    import os
-
     path = table_path(base, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(where) and files.getFileStatus(where).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(path)

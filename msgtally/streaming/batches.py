@@ -3,7 +3,8 @@
 A ``foreachBatch`` function may run again for the same batch id after a
 failure. Every per-batch output goes to ``<table>/batch_id=<n>/attempt=<id>``,
 a fresh folder per attempt, and a batch counts as written once one of its
-attempts carries Spark's ``_SUCCESS`` marker: a replay then writes nothing,
+attempts carries a ``_WRITTEN`` marker, set when Spark's write has returned
+(whatever committer Hadoop is set up with): a replay then writes nothing,
 and readers read exactly that one committed attempt per batch. An attempt
 that died at any point, even half way through its commit, is never read,
 and leftovers of it can never merge into a later attempt. Nothing is ever
@@ -17,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+WRITTEN = "_WRITTEN"
+
 
 def batch_folder(table: str, batch_id: int) -> str:
     """The partition folder of one batch of ``table``."""
@@ -32,7 +35,7 @@ def _fs(spark: SparkSession, path: str):
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders matching ``pattern`` (a folder glob whose
     last part is ``attempt=*``), one per parent folder, sorted."""
-    jvm, p, fs = _fs(spark, f"{pattern}/_SUCCESS")
+    jvm, p, fs = _fs(spark, f"{pattern}/{WRITTEN}")
     found = fs.globStatus(p) or []
     chosen: dict[str, str] = {}
     for status in found:
@@ -54,7 +57,10 @@ def write_once(df: DataFrame, folder: str) -> bool:
     attempt is already there; returns whether it wrote."""
     if is_committed(df.sparkSession, folder):
         return False
-    df.write.parquet(f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}")
+    attempt = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    _, marker, fs = _fs(df.sparkSession, f"{attempt}/{WRITTEN}")
+    fs.create(marker).close()
     return True
 
 

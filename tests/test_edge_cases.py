@@ -128,3 +128,13 @@ def test_final_backlog_equals_undeleted_deliveries(spark):
         got = {r.queue_id: r.backlog for r in last.collect()}
         want = {r.queue_id: r["count"] for r in undeleted.collect()}
         assert {q: b for q, b in got.items() if b} == want
+
+
+def test_attribute_numbers_out_of_range_give_null(spark):
+    from msgtally.functions.timefns import epoch_ms_text_to_ts, parse_int_text
+
+    texts = ["0", "999999999999999999", "-999999999999999999", "123\n", "99999999999999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        epoch_ms_text_to_ts("t").isNotNull().alias("ts"), parse_int_text("t").isNotNull().alias("n")).collect()
+    assert [r.ts for r in rows] == [True, False, False, False, False]
+    assert [r.n for r in rows] == [True, True, True, False, False]

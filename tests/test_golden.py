@@ -51,6 +51,12 @@ ENVELOPE_CASES = [
     ('{"receiptHandle":"r","body":null}', "missing_body"),
     ('{"messageId":"1","body":', "not_json"),
     ("not json", "not_json"),
+    # Invented envelopes: white space around one is allowed, anything else is not.
+    ('\n\t {"receiptHandle":"h","body":"b"} \r\n', None),
+    ('{"receiptHandle":"h","body":"b"}{"receiptHandle":"h","body":"b"}', "not_json"),
+    ('{"receiptHandle":"h","body":"b"}}', "not_json"),
+    ('{"receiptHandle":"h","body":"b"} junk}', "not_json"),
+    ('{"receiptHandle":"h","body":"b"},{"a":1}', "not_json"),
     ("[1]", "not_json"),
     ("", "empty"),
     (None, "null"),

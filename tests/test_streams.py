@@ -302,7 +302,7 @@ def test_stateful_running_totals_across_batches(spark, tmp_path):
     watched = str(tmp_path / "watched")
     _stage(spark, parts, watched)
     ws = str(tmp_path / "ws")
-    q = S.start_running_totals(S.read_table_stream_dir(spark, watched, 1), ws, delay="1000 days")
+    q = S.start_running_totals(S.read_table_stream_dir(spark, watched, 1), ws)
     from msgtally.streaming.batches import run_available
     run_available(q)
     assert _rows(S.read_running_totals(spark, ws)) == _rows(J.running_token_totals(spark, base))
