@@ -42,7 +42,7 @@ def _source(spark: SparkSession, client_factory: str, client_options: dict | Non
 
 def start_message_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                              client_options: dict[str, Any] | None = None, key: str = "token",
-                             pollers: int = 1, per_poller: int = 100, queue_id: int | None = None,
+                             pollers: int = 1, per_poller: int = 0, queue_id: int | None = None,
                              trigger: dict | None = None) -> list[StreamingQuery]:
     """Landing, acknowledgement and counting queries of one message flow."""
     trigger = trigger or BATCH_TRIGGER
@@ -82,7 +82,7 @@ def as_envelopes(messages: DataFrame) -> DataFrame:
 
 def start_envelope_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                               client_options: dict[str, Any] | None = None, pollers: int = 1,
-                              per_poller: int = 100, queue_id: int | None = None,
+                              per_poller: int = 0, queue_id: int | None = None,
                               trigger: dict | None = None) -> list[StreamingQuery]:
     """Landing (no delete) and decode-count-then-delete queries."""
     trigger = trigger or BATCH_TRIGGER
@@ -128,7 +128,7 @@ def queue_settings(spark: SparkSession, tables: str, queue_id: int) -> dict[str,
 def start_configured_flow(spark: SparkSession, tables: str, queue_id: int, workspace: str,
                           client_factory: str, client_options: dict[str, Any] | None = None,
                           key: str = "token", pollers: int = 1,
-                          per_poller: int = 100) -> list[StreamingQuery]:
+                          per_poller: int = 0) -> list[StreamingQuery]:
     """Start the flow a queue's configuration asks for: its name and region
     go to the client, its batch interval becomes the trigger, and its ack
     mode picks acknowledging on receipt (messages are counted by ``key``)

@@ -2,8 +2,10 @@
 
 Each micro-batch is one round of polling: one input partition per poller,
 each polling on an executor through a client built there from the
-``clientFactory`` option, until the queue returns nothing or the poller
-has taken ``maxMessagesPerPoller`` messages. Rows have the message schema
+``clientFactory`` option, until the queue returns nothing several times in
+a row (a single empty answer doesn't mean an empty queue). On a queue that
+never runs dry a round ends after ``maxPollSeconds``, and the next one goes
+on from there. Rows have the message schema
 plus ``arrival_ts`` (when the poller received the message) and
 ``poller_id``.
 
@@ -18,8 +20,8 @@ Options: ``clientFactory`` (required, ``"module:callable"``),
 ``clientOptions`` (JSON object passed to the factory), ``queue`` and
 ``region`` (passed to the factory as ``queue_name`` and ``region``),
 ``queueId`` (the ``queue_id`` of the rows), ``numPollers`` (default 1),
-``maxMessagesPerPoller`` (default 100), ``maxMessagesPerRequest``
-(default 10), ``pollPauseMs`` (pause after each request, default 0).
+``maxMessagesPerPoller`` (a smaller bound for a round; default 0, none),
+``maxPollSeconds`` (default 60), ``maxMessagesPerRequest`` (default 10), ``pollPauseMs`` (pause after each request, default 0).
 """
 
 from __future__ import annotations
@@ -49,6 +51,10 @@ def _client_options(opts: dict) -> dict:
     return options
 
 
+#: Empty answers in a row after which a poller takes the queue for drained.
+EMPTY_ANSWERS = 3
+
+
 class PollPartition(InputPartition):
     """One poller of one micro-batch."""
 
@@ -70,7 +76,8 @@ class QueueStreamReader(DataSourceStreamReader):
         self.client_options = _client_options(opts)
         self.queue_id = int(opts["queueid"]) if opts.get("queueid") else None
         self.num_pollers = int(opts.get("numpollers", "1"))
-        self.max_per_poller = int(opts.get("maxmessagesperpoller", "100"))
+        self.max_per_poller = int(opts.get("maxmessagesperpoller", "0")) or float("inf")
+        self.max_seconds = float(opts.get("maxpollseconds", "60"))
         self.max_per_request = int(opts.get("maxmessagesperrequest", "10"))
         self.pause_ms = int(opts.get("pollpausems", "0"))
         self._last_tick = 0
@@ -112,13 +119,12 @@ class QueueStreamReader(DataSourceStreamReader):
         import datetime as dt
 
         client = self._client()
-        taken = 0
+        taken = empty = 0
+        end = time.monotonic() + self.max_seconds
         try:
-            while taken < self.max_per_poller:
-                want = min(self.max_per_request, self.max_per_poller - taken)
-                messages = client.receive(want)
-                if not messages:
-                    break
+            while taken < self.max_per_poller and empty < EMPTY_ANSWERS and time.monotonic() < end:
+                messages = client.receive(min(self.max_per_request, self.max_per_poller - taken))
+                empty = 0 if messages else empty + 1
                 now = dt.datetime.now(dt.timezone.utc)
                 for m in messages:
                     taken += 1
@@ -239,7 +245,7 @@ def register(spark: SparkSession) -> None:
 
 
 def queue_stream(spark: SparkSession, client_factory: str, client_options: dict | None = None,
-                 num_pollers: int = 1, max_messages_per_poller: int = 100,
+                 num_pollers: int = 1, max_messages_per_poller: int = 0,
                  queue_id: int | None = None, poll_pause_ms: int = 0,
                  queue: str | None = None, region: str | None = None):
     """A streaming DataFrame of polled messages."""
