@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgtally.functions.envelope import encode_columns
 from msgtally.session import ship_package
+from msgtally.sinks.queue_io import queue_sender
 from msgtally.sources.files import file_arrivals
 from msgtally.sources.queue import queue_stream
 from msgtally.streaming import counting, landing
@@ -104,7 +105,7 @@ def start_file_bridge(spark: SparkSession, folder: str, workspace: str, client_f
     ship_package(spark)
     return start_publish_job(file_arrivals(spark, folder), "path", file_arrival_body(),
                            f"{workspace}/sends", f"{workspace}/_checkpoints/bridge",
-                           client_factory, client_options, fail_on_error=False,
+                           queue_sender(client_factory, client_options), fail_on_error=False,
                            trigger=trigger or BATCH_TRIGGER)
 
 

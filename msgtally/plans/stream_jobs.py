@@ -23,13 +23,12 @@ from msgtally.functions.tokens import explode_tokens
 from msgtally.operators.acks import ack_entries
 from msgtally.operators.envelopes import event_to_json
 from msgtally.operators.files import file_arrival_events as arrival_projection
-from msgtally.session import new_workspace, ship_package
-from msgtally.sinks.queue_client import DRY_RUN
-from msgtally.sinks.queue_io import send_bodies
+from msgtally.session import new_workspace
+from msgtally.sinks.queue_io import queue_sender, send_bodies
 from msgtally.sources.tables import read_table, read_table_stream
 from msgtally.streaming import counting, landing, merge
-from msgtally.streaming.batches import read_batches, read_once, run_available, trigger_kwargs, write_once
-from msgtally.streaming.publish import SEND_RESULT, file_arrival_body, start_publish_job
+from msgtally.streaming.batches import read_once, run_available, trigger_kwargs, write_once
+from msgtally.streaming.publish import file_arrival_body, send_outcomes, start_publish_job
 
 
 def _drain(query) -> None:
@@ -63,18 +62,27 @@ def envelope_landing(spark: SparkSession, base: str) -> DataFrame:
 
 # Counting streams.
 
+def queue_clients(spark: SparkSession, base: str) -> dict[int, dict[str, str]]:
+    """Client options (name and region) of each configured queue; the table
+    holds one row per queue."""
+    rows = read_table(spark, base, "queues").select("queue_id", "queue_name", "region").collect()
+    return {r.queue_id: {"queue_name": r.queue_name} | ({"region": r.region} if r.region else {})
+            for r in rows}
+
+
 def run_message_counts(spark: SparkSession, source: DataFrame, workspace: str, key: str,
-                       client_factory: str = DRY_RUN,
-                       client_options: dict[str, Any] | None = None,
-                       landed_files_per_batch: int | None = None) -> DataFrame:
+                       client_factory: str, client_options: dict[str, Any] | None = None,
+                       landed_files_per_batch: int | None = None,
+                       queues: dict[int, dict] | None = None) -> DataFrame:
     """Land ``source``, delete what landed, count each batch per window;
     return the window counts. ``landed_files_per_batch`` caps how many
-    landed files one counting batch takes (all available by default)."""
+    landed files one counting batch takes."""
     path = land_messages(spark, source, workspace)
     # Acknowledging and counting both read the committed landing table and
     # do not depend on each other, so they run side by side.
     acks = counting.start_ack_job(landing.stream_landed_messages(spark, path), workspace,
-                                  f"{workspace}/_checkpoints/acks", client_factory, client_options)
+                                  f"{workspace}/_checkpoints/acks", client_factory, client_options,
+                                  queues=queues)
     counts = counting.start_count_job(
         landing.stream_landed_messages(spark, path, landed_files_per_batch), workspace,
         f"{workspace}/_checkpoints/counts", key)
@@ -83,40 +91,70 @@ def run_message_counts(spark: SparkSession, source: DataFrame, workspace: str, k
     return counting.window_counts(spark, workspace, key)
 
 
-def token_count_stream(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
-                       client_options: dict[str, Any] | None = None) -> DataFrame:
+def token_count_stream(spark: SparkSession, base: str, client_factory: str,
+                       client_options: dict[str, Any] | None = None,
+                       workspace: str | None = None) -> DataFrame:
     """Flagship: land queue messages, delete them, count tokens per 5 s batch."""
-    ws = new_workspace(spark, "token_count_stream")
-    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages"), ws,
-                              "token", client_factory, client_options)
+    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages"),
+                              workspace or new_workspace(spark, "token_count_stream"), "token",
+                              client_factory, client_options, queues=queue_clients(spark, base))
 
 
-def body_count_stream(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
-                      client_options: dict[str, Any] | None = None) -> DataFrame:
+def body_count_stream(spark: SparkSession, base: str, client_factory: str,
+                      client_options: dict[str, Any] | None = None,
+                      workspace: str | None = None) -> DataFrame:
     """Land queue messages, delete them, count whole bodies per 5 s batch."""
-    ws = new_workspace(spark, "body_count_stream")
-    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages"), ws,
-                              "body", client_factory, client_options)
+    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages"),
+                              workspace or new_workspace(spark, "body_count_stream"), "body",
+                              client_factory, client_options, queues=queue_clients(spark, base))
 
 
-def envelope_count_stream(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
-                          client_options: dict[str, Any] | None = None) -> DataFrame:
-    """Land envelopes, quarantine malformed ones, count valid bodies per
-    5 s batch, then delete the counted messages."""
-    ws = new_workspace(spark, "envelope_count_stream")
+def delete_landed_messages(spark: SparkSession, base: str, client_factory: str,
+                           client_options: dict[str, Any] | None = None,
+                           workspace: str | None = None) -> DataFrame:
+    """Land received messages, then delete each delivery from its queue; one
+    row per delete, with the queue's answer in ``acked`` and ``error``."""
+    ws = workspace or new_workspace(spark, "delete_landed_messages")
+    path = land_messages(spark, read_table_stream(spark, base, "queue_messages"), ws)
+    _drain(counting.start_ack_job(landing.stream_landed_messages(spark, path), ws, f"{ws}/_checkpoints/acks",
+                                  client_factory, client_options, queues=queue_clients(spark, base)))
+    return counting.delete_outcomes(spark, ws)
+
+
+def _count_envelopes(spark: SparkSession, base: str, ws: str, client_factory: str,
+                     client_options: dict[str, Any] | None) -> None:
     path = f"{ws}/landing"
     _drain(landing.start_envelope_landing(read_table_stream(spark, base, "queue_envelopes"),
                                           path, f"{ws}/_checkpoints/landing"))
     _drain(counting.start_envelope_count_job(landing.stream_landed_envelopes(spark, path), ws,
                                              f"{ws}/_checkpoints/counts", client_factory,
                                              client_options))
+
+
+def envelope_count_stream(spark: SparkSession, base: str, client_factory: str,
+                          client_options: dict[str, Any] | None = None,
+                          workspace: str | None = None) -> DataFrame:
+    """Land envelopes, quarantine malformed ones, count valid bodies per
+    5 s batch, then delete the counted messages."""
+    ws = workspace or new_workspace(spark, "envelope_count_stream")
+    _count_envelopes(spark, base, ws, client_factory, client_options)
     return counting.window_counts(spark, ws, "body")
 
 
+def delete_counted_envelopes(spark: SparkSession, base: str, client_factory: str,
+                             client_options: dict[str, Any] | None = None,
+                             workspace: str | None = None) -> DataFrame:
+    """Count envelopes as ``envelope_count_stream`` does and return the
+    deletes that followed, one row per message, failed ones included."""
+    ws = workspace or new_workspace(spark, "delete_counted_envelopes")
+    _count_envelopes(spark, base, ws, client_factory, client_options)
+    return counting.delete_outcomes(spark, ws).drop("queue_id")
+
+
 # Restartable forms: the caller owns the workspace, so a second call resumes.
 
 def resume_landing(spark: SparkSession, input_dir: str, workspace: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = 1) -> DataFrame:
     """Land every Parquet file of ``input_dir`` not landed yet, resuming from
     the checkpoint in ``workspace``; returns the landed rows so far."""
     source = read_table_stream_dir(spark, input_dir, max_files_per_trigger)
@@ -124,12 +162,13 @@ def resume_landing(spark: SparkSession, input_dir: str, workspace: str,
     return landing.read_landed_messages(spark, path)
 
 
-def resume_token_counts(spark: SparkSession, input_dir: str, workspace: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+def resume_token_counts(spark: SparkSession, input_dir: str, workspace: str, client_factory: str,
+                        client_options: dict[str, Any] | None = None,
+                        max_files_per_trigger: int | None = 1) -> DataFrame:
     """Token counts per window of every file of ``input_dir`` seen so far,
     resuming all three queries from their checkpoints in ``workspace``."""
     source = read_table_stream_dir(spark, input_dir, max_files_per_trigger)
-    return run_message_counts(spark, source, workspace, "token",
+    return run_message_counts(spark, source, workspace, "token", client_factory, client_options,
                               landed_files_per_batch=max_files_per_trigger)
 
 
@@ -332,36 +371,34 @@ def file_arrival_events(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("path string, length bigint, modification_time timestamp").parquet(out)
 
 
-def object_event_bridge(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
+def object_event_bridge(spark: SparkSession, base: str, client_factory: str,
                         client_options: dict[str, Any] | None = None,
-                        fail_on_error: bool = True) -> DataFrame:
+                        fail_on_error: bool = True, workspace: str | None = None) -> DataFrame:
     """Send each storage notification as one queue message whose body is the
-    notification as JSON, and report every send outcome. A failed send
-    fails the micro-batch, after its outcomes are stored."""
-    ws = new_workspace(spark, "object_event_bridge")
-    source = read_table_stream(spark, base, "object_events")
-    bodies = event_to_json(source)
-    out = f"{ws}/sends"
-    _drain(start_publish_job(bodies, "notification_id", F.col("body"), out, f"{ws}/_checkpoints/q",
-                           client_factory, client_options, fail_on_error))
-    return read_batches(spark, out, SEND_RESULT).select(
+    notification as JSON, and report every send outcome. A refused send
+    fails the micro-batch, after its outcomes are stored; running the job
+    again in the same ``workspace`` sends only what was refused."""
+    ws = workspace or new_workspace(spark, "object_event_bridge")
+    bodies = event_to_json(read_table_stream(spark, base, "object_events"))
+    _drain(start_publish_job(bodies, "notification_id", F.col("body"), f"{ws}/sends", f"{ws}/_checkpoints/q",
+                             queue_sender(client_factory, client_options), fail_on_error))
+    return send_outcomes(spark, f"{ws}/sends").select(
         F.col("key").alias("notification_id"), "body", "sent", "error")
 
 
-def file_arrival_publish(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
-                         client_options: dict[str, Any] | None = None) -> DataFrame:
+def file_arrival_publish(spark: SparkSession, base: str, client_factory: str,
+                         client_options: dict[str, Any] | None = None,
+                         workspace: str | None = None) -> DataFrame:
     """Announce each new file as one queue message with its path, length and
     modification time; file contents are never read."""
-    ws = new_workspace(spark, "file_arrival_publish")
+    ws = workspace or new_workspace(spark, "file_arrival_publish")
     source = arrival_projection(read_table_stream(spark, base, "landed_files"))
-    out = f"{ws}/sends"
-    _drain(start_publish_job(source, "path", file_arrival_body(), out, f"{ws}/_checkpoints/q",
-                           client_factory, client_options, fail_on_error=False))
-    return read_batches(spark, out, SEND_RESULT).select(
-        F.col("key").alias("path"), "body", "sent", "error")
+    _drain(start_publish_job(source, "path", file_arrival_body(), f"{ws}/sends", f"{ws}/_checkpoints/q",
+                             queue_sender(client_factory, client_options), fail_on_error=False))
+    return send_outcomes(spark, f"{ws}/sends").select(F.col("key").alias("path"), "body", "sent", "error")
 
 
-def queue_publish(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
+def queue_publish(spark: SparkSession, base: str, client_factory: str,
                   client_options: dict[str, Any] | None = None) -> DataFrame:
     """Send one queue message per row (here each notification's JSON body)
     and return per row whether the queue accepted it.
@@ -369,7 +406,6 @@ def queue_publish(spark: SparkSession, base: str, client_factory: str = DRY_RUN,
     The messages are sent here, once; the result is the stored outcome, so
     reading it again sends nothing.
     """
-    ship_package(spark)
     out = f"{new_workspace(spark, 'queue_publish')}/sends"
     bodies = event_to_json(read_table(spark, base, "object_events"))
     write_once(send_bodies(bodies, "notification_id", "body", client_factory, client_options), out)

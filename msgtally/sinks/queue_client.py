@@ -46,24 +46,3 @@ def load_factory(name: str):
 def build_client(factory: str, options: dict[str, Any] | None = None) -> QueueClient:
     """Build a client on the executor that runs this call."""
     return load_factory(factory)(**(options or {}))
-
-
-class DryRunClient:
-    """A client for running jobs without a queue: it receives nothing,
-    reports every delete as done and every send as accepted under a
-    made-up id derived from the entry id. It performs no I/O."""
-
-    def __init__(self, **_: Any) -> None:
-        pass
-
-    def receive(self, max_messages: int) -> list[dict]:
-        return []
-
-    def delete(self, entries):
-        return [(entry_id, True, None) for entry_id, _ in entries]
-
-    def send(self, entries):
-        return [(entry_id, f"dry-run-{entry_id}", None) for entry_id, _ in entries]
-
-
-DRY_RUN = "msgtally.sinks.queue_client:DryRunClient"

@@ -18,47 +18,59 @@ from pyspark.sql import functions as F
 from msgtally.session import ship_package
 from msgtally.sinks.queue_client import build_client
 
-DELETE_STATUS_SCHEMA = "receipt_handle string, message_id string, acked boolean, error string"
+DELETE_STATUS_SCHEMA = "queue_id bigint, receipt_handle string, message_id string, acked boolean, error string"
 SEND_STATUS_SCHEMA = "key string, body string, sent boolean, message_id string, error string"
 
 
-def _delete_partition(factory: str, options: dict[str, Any] | None, batch_size: int):
+def _delete_partition(factory: str, options: dict[str, Any] | None, queues: dict[int, dict] | None,
+                      batch_size: int):
     def run(batches):
         import pandas as pd
 
-        client = build_client(factory, options)
+        clients = {}
+
+        def delete(queue, handles):
+            """(ok, error) of each handle, asked from the queue that delivered it."""
+            if queues is not None and queue not in queues:
+                return [(False, f"queue {queue} is not configured")] * len(handles)
+            if queue not in clients:
+                clients[queue] = build_client(factory, {**(options or {}), **(queues or {}).get(queue, {})})
+            results = []
+            for start in range(0, len(handles), batch_size):
+                entries = [(str(i), h) for i, h in enumerate(handles[start:start + batch_size])]
+                try:
+                    answer = {eid: (ok, err) for eid, ok, err in clients[queue].delete(entries)}
+                except Exception as exc:  # the whole request failed
+                    answer = {eid: (False, f"{type(exc).__name__}: {exc}") for eid, _ in entries}
+                results += [answer.get(eid, (False, "no result for entry")) for eid, _ in entries]
+            return results
+
         try:
             for pdf in batches:
-                handles = pdf["receipt_handle"].tolist()
-                ids = pdf["message_id"].tolist()
-                acked, errors = [], []
-                for start in range(0, len(handles), batch_size):
-                    chunk = handles[start:start + batch_size]
-                    entries = [(str(i), h) for i, h in enumerate(chunk)]
-                    try:
-                        result = {eid: (ok, err) for eid, ok, err in client.delete(entries)}
-                    except Exception as exc:  # the whole request failed
-                        result = {eid: (False, f"{type(exc).__name__}: {exc}") for eid, _ in entries}
-                    for eid, _ in entries:
-                        ok, err = result.get(eid, (False, "no result for entry"))
-                        acked.append(bool(ok))
-                        errors.append(None if ok else err)
-                yield pd.DataFrame({"receipt_handle": handles, "message_id": ids,
-                                    "acked": acked, "error": errors})
+                for queue, rows in pdf.groupby("queue_id", dropna=False, sort=False):
+                    results = delete(None if pd.isna(queue) else int(queue), rows["receipt_handle"].tolist())
+                    yield rows.assign(acked=[bool(ok) for ok, _ in results],
+                                      error=[None if ok else err for ok, err in results])
         finally:
-            close = getattr(client, "close", None)
-            if close:
-                close()
+            for client in clients.values():
+                close = getattr(client, "close", None)
+                if close:
+                    close()
     return run
 
 
 def delete_handles(requests: DataFrame, client_factory: str,
-                   client_options: dict[str, Any] | None = None, batch_size: int = 10) -> DataFrame:
-    """Send one delete per row of ``requests`` (``receipt_handle``,
-    ``message_id``) and return ``(receipt_handle, message_id, acked, error)``."""
+                   client_options: dict[str, Any] | None = None,
+                   queues: dict[int, dict] | None = None, batch_size: int = 10) -> DataFrame:
+    """Send one delete per row of ``requests`` (``queue_id``, ``receipt_handle``,
+    ``message_id``) and return ``(queue_id, receipt_handle, message_id, acked, error)``.
+
+    ``queues`` gives the client options of each queue id, so that a handle
+    goes back to the queue that issued it; without it, one queue serves all.
+    """
     ship_package(requests.sparkSession)
-    return (requests.select("receipt_handle", F.col("message_id").cast("string"))
-            .mapInPandas(_delete_partition(client_factory, client_options, batch_size),
+    return (requests.select("queue_id", "receipt_handle", F.col("message_id").cast("string"))
+            .mapInPandas(_delete_partition(client_factory, client_options, queues, batch_size),
                          DELETE_STATUS_SCHEMA))
 
 
@@ -102,3 +114,8 @@ def send_bodies(rows: DataFrame, key: str, body: str, client_factory: str,
     return (rows.select(F.col(key).cast("string").alias("key"), F.col(body).alias("body"))
             .mapInPandas(_send_partition(client_factory, client_options, batch_size),
                          SEND_STATUS_SCHEMA))
+
+
+def queue_sender(client_factory: str, client_options: dict[str, Any] | None = None):
+    """A function that sends rows of ``(key, body)`` through the given client."""
+    return lambda rows: send_bodies(rows, "key", "body", client_factory, client_options)

@@ -29,8 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgtally.functions import envelope as env
 from msgtally.operators.counts import body_counts_per_window, token_counts_per_window
-from msgtally.session import ship_package
-from msgtally.sinks.queue_client import DRY_RUN
+from msgtally.operators.deliveries import ack_on_receipt
 from msgtally.sinks.queue_io import delete_handles
 from msgtally.streaming.batches import (batch_folder, read_batches, read_once,
                                         trigger_kwargs, write_batch)
@@ -40,7 +39,7 @@ COUNT_SCHEMAS = {
     "token": "window_start bigint, token string, n bigint, batch_id int",
     "body": "window_start bigint, body string, n bigint, batch_id int",
 }
-ACK_SCHEMA = "receipt_handle string, message_id string, acked boolean, error string, batch_id int"
+ACK_SCHEMA = "queue_id bigint, receipt_handle string, message_id string, acked boolean, error string, batch_id int"
 QUARANTINE_SCHEMA = "offset_id bigint, arrival_ts timestamp, value string, reason string, batch_id int"
 
 
@@ -74,23 +73,23 @@ def start_count_job(landed: DataFrame, out: str, checkpoint: str, key: str = "to
 
 
 def start_ack_job(landed: DataFrame, out: str, checkpoint: str,
-                  client_factory: str = DRY_RUN, client_options: dict[str, Any] | None = None,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Delete every landed delivery of each batch (each handle once), after
-    it is committed to the landing table; outcomes go to ``out/acks``."""
+                  client_factory: str, client_options: dict[str, Any] | None = None,
+                  trigger: dict | None = None, queues: dict[int, dict] | None = None) -> StreamingQuery:
+    """Delete every landed delivery of each batch (each handle once) from its
+    own queue (``queues``: client options by queue id), after it is committed
+    to the landing table; outcomes go to ``out/acks``."""
     acks_table = f"{out}/acks"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ship_package(batch.sparkSession)
-        requests = batch.groupBy("receipt_handle").agg(F.any_value("message_id").alias("message_id"))
-        write_batch(delete_handles(requests, client_factory, client_options), acks_table, batch_id)
+        requests = ack_on_receipt(batch)
+        write_batch(delete_handles(requests, client_factory, client_options, queues), acks_table, batch_id)
 
     return (landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(trigger)).start())
 
 
 def start_envelope_count_job(landed: DataFrame, out: str, checkpoint: str,
-                             client_factory: str = DRY_RUN,
+                             client_factory: str,
                              client_options: dict[str, Any] | None = None,
                              preview_rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """Decode each batch of landed envelopes: quarantine the malformed ones
@@ -103,7 +102,6 @@ def start_envelope_count_job(landed: DataFrame, out: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ship_package(spark)
         decoded = env.with_decoded(batch, keep_reason=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = decoded.where(~F.col("valid")).select(
@@ -115,7 +113,8 @@ def start_envelope_count_job(landed: DataFrame, out: str, checkpoint: str,
             write_batch(counts, counts_table, batch_id)
             write_batch(_preview(spark, counts_table, batch_id, "body", preview_rows),
                         preview_table, batch_id)
-            requests = valid.groupBy("receipt_handle").agg(F.any_value("message_id").alias("message_id"))
+            requests = (valid.groupBy("receipt_handle").agg(F.any_value("message_id").alias("message_id"))
+                        .withColumn("queue_id", F.lit(None).cast("bigint")))
             write_batch(delete_handles(requests, client_factory, client_options), acks_table, batch_id)
         finally:
             decoded.unpersist()
@@ -135,6 +134,16 @@ def ack_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/acks", ACK_SCHEMA)
 
 
+def delete_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """One row per delivery: deleted, or the error that the queue last gave.
+
+    Copies of a delivery that landed in different batches are deleted in each.
+    """
+    return (ack_outcomes(spark, out).groupBy("queue_id", "receipt_handle", "message_id")
+            .agg(F.max("acked").alias("acked"), F.max_by("error", "batch_id").alias("error"))
+            .withColumn("error", F.when(~F.col("acked"), F.col("error"))))
+
+
 def failed_deletes(spark: SparkSession, out: str) -> DataFrame:
     """Deletes the queue did not confirm."""
     return ack_outcomes(spark, out).where(~F.col("acked"))

@@ -1,45 +1,84 @@
 """Publishing streams: one queue message per row, every outcome stored.
 
-Each micro-batch's rows are sent with one client per task, and the send
-outcomes are written as that batch's partition before anything else
-happens. With ``fail_on_error`` a batch that had a failed send then fails,
-so the stream stops instead of reporting a lost message as sent; its
-outcome rows stay readable.
+The rows of a micro-batch are sent once and the outcomes stored as that
+batch's first try. With ``fail_on_error`` a batch with a refused message
+then fails, so the stream stops instead of reporting a lost message as sent.
+A restarted stream runs the batch again: it finds the stored tries and sends
+only what the last one left unsent, as a further try. A task that dies
+between sending and storing sends its rows again; a queue offers no way
+round that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgtally.functions.jsontext import compact_json
-from msgtally.session import ship_package
-from msgtally.sinks.queue_io import send_bodies
-from msgtally.streaming.batches import batch_folder, read_once, trigger_kwargs, write_batch
+from msgtally.streaming.batches import (batch_folder, committed_attempts, read_paths, trigger_kwargs,
+                                        write_once)
+
+SEND_RESULT = ("key string, body string, sent boolean, message_id string, error string, "
+               "batch_id int, try int")
+
 
-SEND_RESULT = "key string, body string, sent boolean, message_id string, error string, batch_id int"
+def _tries(spark: SparkSession, batches: str) -> dict[str, dict[int, str]]:
+    """Per batch folder matching ``batches``: its stored tries by number."""
+    found: dict[str, dict[int, str]] = {}
+    for path in committed_attempts(spark, f"{batches}/try=*/attempt=*"):
+        batch, number, _ = path.rsplit("/", 2)
+        found.setdefault(batch, {})[int(number.removeprefix("try="))] = path
+    return found
 
 
 def start_publish_job(source: DataFrame, key: str, body, out: str, checkpoint: str,
-                      client_factory: str, client_options, fail_on_error: bool,
+                      send: Callable[[DataFrame], DataFrame], fail_on_error: bool,
                       trigger: dict | None = None):
-    """Send ``body`` of every row of ``source`` keyed by ``key``; outcomes go
-    to ``out`` as ``(key, body, sent, message_id, error)`` per batch."""
+    """Send ``body`` of every row of ``source`` keyed by ``key``.
+
+    ``send`` takes rows of ``(key, body)`` and returns one outcome per row,
+    as ``queue_io.queue_sender`` does; ``send_outcomes`` reads the results.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ship_package(spark)
-        rows = batch.select(F.col(key).alias("key"), body.alias("body"))
-        write_batch(send_bodies(rows, "key", "body", client_factory, client_options), out, batch_id)
-        if fail_on_error:
-            written = read_once(spark, batch_folder(out, batch_id))
-            failed = written.where(~F.col("sent")).limit(1).count()
-            if failed:
-                raise RuntimeError(f"batch {batch_id}: a queue send failed; see {out}")
+        folder = batch_folder(out, batch_id)
+
+        def unsent() -> tuple[int, DataFrame | None]:
+            tries = next(iter(_tries(spark, folder).values()), {})
+            if not tries:
+                return 0, None
+            last = max(tries)
+            rows = read_paths(spark, [tries[last]], out, SEND_RESULT).where(~F.col("sent"))
+            return last + 1, None if rows.isEmpty() else rows.select("key", "body")
+
+        number, rows = unsent()
+        if number == 0:
+            rows = batch.select(F.col(key).cast("string").alias("key"), body.alias("body"))
+        if rows is not None:
+            write_once(send(rows), f"{folder}/try={number}")
+        if fail_on_error and unsent()[1] is not None:
+            raise RuntimeError(f"batch {batch_id}: the queue refused messages; see {out}")
 
     return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(trigger)).start())
 
 
+def send_log(spark: SparkSession, out: str) -> DataFrame:
+    """Every send and its outcome, refused ones that were sent again included."""
+    return read_paths(spark, committed_attempts(spark, f"{out}/batch_id=*/try=*/attempt=*"), out, SEND_RESULT)
+
+
+def send_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """One row per message: accepted, or refused by the last try made."""
+    tries = _tries(spark, f"{out}/batch_id=*").values()
+    last = [t[max(t)] for t in tries]
+    earlier = [path for t in tries for number, path in t.items() if number < max(t)]
+    return read_paths(spark, last, out, SEND_RESULT).unionByName(
+        read_paths(spark, earlier, out, SEND_RESULT).where("sent"))
+
+
 def file_arrival_body():
     """``{"path":...,"length":...,"modificationTime":...}`` of a file row."""
     return compact_json(F.struct(F.col("path").alias("path"), F.col("length").alias("length"),

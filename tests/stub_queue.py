@@ -93,6 +93,25 @@ class StubQueue:
         return _Lock(self._path(".lock"))
 
 
+class AcceptingQueue:
+    """A made-up queue that is always empty and accepts every call."""
+
+    def __init__(self, **settings):
+        self.settings = settings
+
+    def receive(self, max_messages):
+        return []
+
+    def delete(self, entries):
+        return [(entry_id, True, None) for entry_id, _ in entries]
+
+    def send(self, entries):
+        return [(entry_id, f"sent-{entry_id}", None) for entry_id, _ in entries]
+
+
+ACCEPTING = "stub_queue:AcceptingQueue"
+
+
 class _Lock:
     def __init__(self, path: str):
         self.path = path

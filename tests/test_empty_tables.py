@@ -1,7 +1,8 @@
 """Every job runs on empty tables and returns no rows."""
 
-from msgtally.__main__ import jobs
+from msgtally.__main__ import jobs, needs_client
 from msgtally.sources.tables import SCHEMAS
+from stub_queue import ACCEPTING
 
 
 def test_every_job_handles_empty_tables(spark, tmp_path):
@@ -11,7 +12,7 @@ def test_every_job_handles_empty_tables(spark, tmp_path):
     failures = {}
     for name, job in jobs().items():
         try:
-            rows = job(spark, base).count()
+            rows = job(spark, base, *([ACCEPTING] if needs_client(job) else [])).count()
             if rows:
                 failures[name] = f"{rows} rows"
         except Exception as exc:  # report every failing job at once

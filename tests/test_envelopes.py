@@ -9,6 +9,7 @@ import pytest
 import plainrules
 from conftest import data_dir
 from msgtally.plans import stream_jobs as S
+from stub_queue import ACCEPTING
 from msgtally.plans import table_jobs as J
 
 
@@ -132,7 +133,7 @@ def test_body_counts_per_window(spark, sf):
            for r in J.envelope_body_counts_per_window(spark, data_dir(sf)).collect()}
     assert got == dict(want)
     streamed = {(r.window_start, r.body): r.n
-                for r in S.envelope_count_stream(spark, data_dir(sf)).collect()}
+                for r in S.envelope_count_stream(spark, data_dir(sf), ACCEPTING).collect()}
     assert streamed == dict(want)
 
 

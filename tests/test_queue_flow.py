@@ -132,6 +132,34 @@ def test_failed_send_is_reported_and_fails_the_batch(spark, tmp_path):
         stream_jobs.object_event_bridge(spark, base, FACTORY, {"folder": folder, "fail_marker": "Removed"})
 
 
+def test_bridge_sends_each_message_once_across_refusals_and_restarts(spark, tmp_path):
+    folder, ws = str(tmp_path / "queue"), str(tmp_path / "ws")
+    StubQueue.create(folder, [])
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    refusing = {"folder": folder, "fail_marker": "Removed"}
+    for _ in range(2):
+        with pytest.raises(Exception, match="refused"):
+            stream_jobs.object_event_bridge(spark, base, FACTORY, refusing, workspace=ws)
+    outcomes = stream_jobs.object_event_bridge(spark, base, FACTORY, {"folder": folder}, workspace=ws)
+    n = spark.read.parquet(f"{base}/object_events.parquet").count()
+    assert outcomes.where("sent").count() == outcomes.count() == n
+    assert len(StubQueue(folder).log("sent")) == n
+
+
+def test_deletes_go_to_the_queue_that_delivered(spark, tmp_path):
+    from msgtally.sinks.queue_io import delete_handles
+
+    queues = {i: {"folder": str(tmp_path / f"queue-{i}")} for i in (1, 2)}
+    for q in queues.values():
+        StubQueue.create(q["folder"], [])
+    requests = spark.createDataFrame([(1, "a", "m1"), (2, "b", "m2"), (1, "c", "m3"), (3, "d", "m4")],
+                                     "queue_id bigint, receipt_handle string, message_id string").coalesce(1)
+    rows = delete_handles(requests, FACTORY, {"region": "made-up-1"}, queues).collect()
+    assert sorted(StubQueue(queues[1]["folder"]).log("deleted")) == ["a", "c"]
+    assert StubQueue(queues[2]["folder"]).log("deleted") == ["b"]
+    assert [(r.receipt_handle, r.error) for r in rows if not r.acked] == [("d", "queue 3 is not configured")]
+
+
 def test_crash_between_landing_and_delete_is_recovered(spark, tmp_path):
     folder = str(tmp_path / "queue")
     StubQueue.create(folder, [_msg(i, b) for i, b in enumerate(["a", "b", "c"])])

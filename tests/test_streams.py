@@ -14,6 +14,7 @@ from msgtally.plans import stream_jobs as S
 from msgtally.plans import table_jobs as J
 from msgtally.sources.tables import read_table
 from msgtally.streaming.batches import read_batches, write_batch
+from stub_queue import ACCEPTING
 
 
 def _rows(df):
@@ -23,8 +24,8 @@ def _rows(df):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_stream_counts_equal_table_counts(spark, sf):
     base = data_dir(sf)
-    assert _rows(S.token_count_stream(spark, base)) == _rows(J.token_counts_per_window(spark, base))
-    assert _rows(S.body_count_stream(spark, base)) == _rows(J.body_counts_per_window(spark, base))
+    assert _rows(S.token_count_stream(spark, base, ACCEPTING)) == _rows(J.token_counts_per_window(spark, base))
+    assert _rows(S.body_count_stream(spark, base, ACCEPTING)) == _rows(J.body_counts_per_window(spark, base))
     assert _rows(S.window_result_upsert(spark, base)) == _rows(J.token_counts_per_window(spark, base))
 
 
@@ -94,9 +95,9 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path, stop_after):
     ws2 = str(tmp_path / "ws2")
     watched2 = str(tmp_path / "watched2")
     _stage(spark, parts[:stop_after], watched2)
-    S.resume_token_counts(spark, watched2, ws2)
+    S.resume_token_counts(spark, watched2, ws2, ACCEPTING)
     _stage(spark, parts[stop_after:], watched2)
-    got = S.resume_token_counts(spark, watched2, ws2)
+    got = S.resume_token_counts(spark, watched2, ws2, ACCEPTING)
     assert _rows(got) == _rows(J.token_counts_per_window(spark, base))
 
 
@@ -113,7 +114,7 @@ def test_counts_reset_between_batches(spark, tmp_path):
                 for j, b in enumerate(bodies)]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(watched)
     ws = str(tmp_path / "ws")
-    S.resume_token_counts(spark, watched, ws, max_files_per_trigger=1)
+    S.resume_token_counts(spark, watched, ws, ACCEPTING, max_files_per_trigger=1)
     per_batch = collections.defaultdict(dict)
     for r in read_batches(spark, f"{ws}/counts", "window_start bigint, token string, n bigint, batch_id int").collect():
         per_batch[r.batch_id][r.token] = per_batch[r.batch_id].get(r.token, 0) + r.n
@@ -161,13 +162,13 @@ def test_file_arrivals_and_bridge_bodies(spark):
     events = S.file_arrival_events(spark, base)
     files = read_table(spark, base, "landed_files")
     assert _rows(events) == _rows(files.select("path", "length", "modification_time"))
-    sends = S.file_arrival_publish(spark, base).collect()
+    sends = S.file_arrival_publish(spark, base, ACCEPTING).collect()
     import json
     for r in sends:
         body = json.loads(r.body)
         assert list(body) == ["path", "length", "modificationTime"] and body["path"] == r.path
         assert r.sent and r.error is None
-    bridge = S.object_event_bridge(spark, base)
+    bridge = S.object_event_bridge(spark, base, ACCEPTING)
     assert _rows(bridge.select("notification_id", "body")) == _rows(J.event_to_json(spark, base))
 
 
