@@ -2,18 +2,10 @@
 
 Per sender, deliveries sorted by arrival form one session while
 consecutive arrivals are at most ``gap`` apart. A plain window over each
-sender would sort a hot sender's whole history in one task, so the
-timeline is first cut into fixed time buckets:
-
-1. within each (sender, bucket), a window marks where gaps exceed the
-   limit and numbers the local sessions;
-2. local sessions are aggregated to (start, end, deliveries);
-3. only the first and last local session of a bucket can continue across
-   a bucket edge, so those few rows, ordered per sender, are merged with
-   the same gap rule; interior sessions are already final.
-
-Step 3 sees at most two rows per sender and bucket, however much traffic
-a sender has.
+sender would sort a hot sender's whole history in one task, so arrivals are
+first reduced to one row per sender and time bucket. A bucket is no longer
+than the gap, so all its arrivals belong to one session, and only the
+buckets are put in order.
 """
 
 from __future__ import annotations
@@ -26,45 +18,29 @@ from msgtally.operators.deliveries import distinct_deliveries
 
 def sender_sessions(messages: DataFrame, gap_ms: int = 60_000,
                     bucket_ms: int = 60_000) -> DataFrame:
-    """``(sender_id, session_start, session_end, deliveries)`` per session."""
+    """``(sender_id, session_start, session_end, deliveries)`` per session.
+
+    ``bucket_ms`` is cut to the gap when longer.
+    """
     gap_us = gap_ms * 1000
-    bucket_us = bucket_ms * 1000
+    bucket_us = min(bucket_ms, gap_ms) * 1000
     senders = (messages.select("receipt_handle", "arrival_ts",
                                F.col("attributes").getItem("SenderId").alias("sender_id"))
                .where(F.col("sender_id").isNotNull()))
-    d = distinct_deliveries(senders, ["receipt_handle", "sender_id", "arrival_ts"])
-    d = (d.select("sender_id", F.unix_micros("arrival_ts").alias("t"))
-         .withColumn("bucket", F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))))
-
-    w = Window.partitionBy("sender_id", "bucket").orderBy("t")
-    starts = (F.lag("t").over(w).isNull()
-              | ((F.col("t") - F.lag("t").over(w)) > F.lit(gap_us))).cast("int")
-    local = d.withColumn("local_id", F.sum(starts).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    partial = local.groupBy("sender_id", "bucket", "local_id").agg(
-        F.min("t").alias("start"), F.max("t").alias("end"), F.count("*").alias("n"))
-
-    last_local = F.max("local_id").over(Window.partitionBy("sender_id", "bucket"))
-    edge = (F.col("local_id") == 1) | (F.col("local_id") == last_local)
-    partial = partial.withColumn("edge", edge)
-
-    # Edge sessions of a sender share one window partition (bucket -1) and
-    # are merged by the gap rule; interior sessions stay in the partition of
-    # their own bucket, where they are already final.
-    partial = partial.withColumn("lane", F.when(F.col("edge"), F.lit(-1)).otherwise(F.col("bucket")))
-    we = Window.partitionBy("sender_id", "lane").orderBy("start", "end")
-    prev_end = F.lag("end").over(we)
-    new = (prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_us))).cast("int")
-    sid = F.sum(new).over(we.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    session_key = F.when(F.col("edge"), F.struct(F.lit(-1).cast("bigint").alias("b"), sid.alias("i"))) \
-        .otherwise(F.struct(F.col("bucket").cast("bigint").alias("b"), F.col("local_id").cast("bigint").alias("i")))
-    merged = (partial.withColumn("_session", session_key)
-              .groupBy("sender_id", "_session")
-              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")))
-
-    return merged.select(
-        "sender_id", F.timestamp_micros("start").alias("session_start"),
-        F.timestamp_micros("end").alias("session_end"), F.col("n").cast("bigint").alias("deliveries"))
+    arrivals = (distinct_deliveries(senders, ["receipt_handle", "sender_id", "arrival_ts"])
+                .select("sender_id", F.unix_micros("arrival_ts").alias("t")))
+    buckets = (arrivals.groupBy("sender_id", (F.col("t") - F.pmod("t", F.lit(bucket_us))).alias("bucket"))
+               .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count("*").alias("n")))
+
+    by_time = Window.partitionBy("sender_id").orderBy("bucket")
+    apart = F.col("start") - F.lag("end").over(by_time) > F.lit(gap_us)
+    return (buckets.withColumn("apart", apart)
+            .withColumn("session", F.count_if("apart").over(
+                by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("sender_id", "session")
+            .agg(F.timestamp_micros(F.min("start")).alias("session_start"),
+                 F.timestamp_micros(F.max("end")).alias("session_end"), F.sum("n").alias("deliveries"))
+            .drop("session"))
 
 
 SENDER_SESSIONS_SQL = """

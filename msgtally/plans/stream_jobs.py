@@ -292,28 +292,29 @@ def window_result_upsert(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark)
 
 
-MESSAGE_DELTA = ("message_id string, queue_id bigint, body string, first_arrival timestamp, "
-                 "first_handle string, last_arrival timestamp, handles array<string>")
+DELIVERY_DELTA = ("message_id string, receipt_handle string, queue_id bigint, body string, "
+                  "first_arrival timestamp, last_arrival timestamp")
 
 
-def message_delta(batch: DataFrame) -> DataFrame:
-    """One row per message of a batch, in the form ``message_summary`` merges."""
-    rows = batch.select("message_id", "queue_id", "body", F.col("arrival_ts").alias("first_arrival"),
-                        F.col("receipt_handle").alias("first_handle"),
-                        F.col("arrival_ts").alias("last_arrival"),
-                        F.array("receipt_handle").alias("handles"))
-    return merge.message_summary(rows)
+def delivery_delta(batch: DataFrame) -> DataFrame:
+    """One row per delivery of a batch, in the form ``message_deliveries`` merges."""
+    return merge.message_deliveries(batch.select(
+        "message_id", "receipt_handle", "queue_id", "body", F.col("arrival_ts").alias("first_arrival"),
+        F.col("arrival_ts").alias("last_arrival")))
 
 
 def landing_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Landed deliveries merged into a message table keyed by message id."""
+    """Landed deliveries merged into a table by message and handle; read as
+    one row per message, with the fields of its first delivery."""
     ws = new_workspace(spark, "landing_merge_upsert")
-    table = merge.KeyedStateTable(f"{ws}/table", MESSAGE_DELTA, merge.message_summary)
-    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages"), table, message_delta,
+    table = merge.KeyedStateTable(f"{ws}/table", DELIVERY_DELTA, merge.message_deliveries)
+    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages"), table, delivery_delta,
                          f"{ws}/_checkpoints/q"))
-    return table.read(spark).select(
-        "message_id", "queue_id", "body", "first_arrival", "last_arrival",
-        F.size("handles").cast("bigint").alias("deliveries"))
+    first = F.min_by(F.struct("queue_id", "body", "first_arrival"), F.struct("first_arrival", "receipt_handle"))
+    return (table.read(spark).groupBy("message_id")
+            .agg(first.alias("first"), F.max("last_arrival").alias("last_arrival"),
+                 F.count("*").alias("deliveries"))
+            .select("message_id", "first.*", "last_arrival", "deliveries"))
 
 
 OBJECT_DELTA = ("bucket string, object_key string, event_name string, object_size bigint, "

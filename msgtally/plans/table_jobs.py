@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msgtally.operators import (acks, counts, deliveries, envelopes, files, latency, objects,
                                 sessions, sketches)
+from msgtally.session import new_workspace
 from msgtally.sinks.tables import append_table
 from msgtally.sources.tables import read_table
 
@@ -33,6 +34,14 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_files")
 
 
+def _kept(rows: DataFrame, table: str | None, job: str) -> DataFrame:
+    """Append ``rows`` to ``table``, by default a new one in the session's state folder; returns the table."""
+    spark = rows.sparkSession
+    table = table or new_workspace(spark, job)
+    append_table(rows, table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 # Counts over received messages.
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -150,9 +159,10 @@ def queue_throughput_per_window(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.queue_throughput_per_window(_messages(spark, base))
 
 
-def md5_body_mismatches(spark: SparkSession, base: str) -> DataFrame:
-    """Deliveries whose stored body checksum is missing or wrong."""
-    return deliveries.md5_body_mismatches(_messages(spark, base))
+def md5_body_mismatches(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Deliveries whose stored body checksum is missing or wrong, added to the
+    table ``quarantine``; returns that table."""
+    return _kept(deliveries.md5_body_mismatches(_messages(spark, base)), quarantine, "md5_body_mismatches")
 
 
 def ack_on_receipt(spark: SparkSession, base: str) -> DataFrame:
@@ -256,9 +266,10 @@ def envelope_decode(spark: SparkSession, base: str) -> DataFrame:
     return envelopes.envelope_decode(_envelopes(spark, base))
 
 
-def reject_malformed(spark: SparkSession, base: str) -> DataFrame:
-    """The quarantine: every invalid envelope with its raw value unchanged."""
-    return envelopes.reject_malformed(_envelopes(spark, base))
+def reject_malformed(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Every invalid envelope with its raw value unchanged, added to the table
+    ``quarantine``; returns that table."""
+    return _kept(envelopes.reject_malformed(_envelopes(spark, base)), quarantine, "reject_malformed")
 
 
 def envelope_reject_reasons(spark: SparkSession, base: str) -> DataFrame:
@@ -347,36 +358,13 @@ def line_token_counts(spark: SparkSession, base: str) -> DataFrame:
     return files.line_token_counts(_files(spark, base))
 
 
-def message_audit(spark: SparkSession, base: str) -> DataFrame:
+def message_audit(spark: SparkSession, base: str, audit: str | None = None) -> DataFrame:
     """Audit trail: each message's id, handle, checksum and body with one row per system
     attribute entry (one row with null name and value when the map is empty). Exact repeats
-    stay repeated."""
-    return deliveries.message_audit(_messages(spark, base))
+    stay repeated. The rows are added to the table ``audit``, which is returned."""
+    return _kept(deliveries.message_audit(_messages(spark, base)), audit, "message_audit")
 
 
 def envelope_body_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
     """``(window_start, body, n)`` over valid envelopes per arrival window."""
     return envelopes.envelope_body_counts_per_window(_envelopes(spark, base))
-
-
-# Jobs that also keep their rows in a table.
-
-def quarantine_md5_mismatches(spark: SparkSession, base: str, quarantine: str) -> DataFrame:
-    """Write deliveries with a missing or wrong body checksum to the
-    quarantine table at ``quarantine``; returns the table."""
-    append_table(md5_body_mismatches(spark, base), quarantine)
-    return spark.read.parquet(quarantine)
-
-
-def write_message_audit(spark: SparkSession, base: str, audit: str) -> DataFrame:
-    """Append the audit trail of received messages to the table at ``audit``."""
-    append_table(message_audit(spark, base), audit)
-    return spark.read.parquet(audit)
-
-
-def quarantine_malformed_envelopes(spark: SparkSession, base: str, quarantine: str) -> DataFrame:
-    """Write every malformed envelope, raw value unchanged and with its
-    reason, to the quarantine table at ``quarantine``."""
-    rejected = reject_malformed(spark, base).join(envelope_reject_reasons(spark, base), "offset_id")
-    append_table(rejected, quarantine)
-    return spark.read.parquet(quarantine)

@@ -76,10 +76,20 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> bool:
     return write_once(df, batch_folder(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All committed batches of ``table``, with their ``batch_id``."""
+def read_batches(spark: SparkSession, table: str, schema: str | None = None, after: int = -1,
+                 upto: int | None = None) -> DataFrame:
+    """The committed batches of ``table`` later than ``after``, to ``upto`` (by default all).
+
+    Folders of other batches are told by name and never looked into.
+    """
     table = table.rstrip("/")
-    paths = committed_attempts(spark, f"{table}/batch_id=*/attempt=*")
+    folders = "batch_id=*"
+    if after >= 0 or upto is not None:
+        _, folder, fs = _fs(spark, table)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        ids = [int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")]
+        folders = "{%s}" % ",".join(f"batch_id={i}" for i in ids if i > after and (upto is None or i <= upto))
+    paths = committed_attempts(spark, f"{table}/{folders}/attempt=*") if folders != "{}" else []
     return read_paths(spark, paths, table, schema)
 
 

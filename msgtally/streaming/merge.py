@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgtally.streaming.batches import committed_attempts, read_batches, write_batch, write_once
+from msgtally.streaming.batches import committed_attempts, read_batches, read_paths, write_batch, write_once
 
 
 class KeyedStateTable:
@@ -47,36 +47,25 @@ class KeyedStateTable:
     def write_delta(self, delta: DataFrame, batch_id: int) -> None:
         write_batch(delta, self.deltas, batch_id)
 
-    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+    def _base(self, spark: SparkSession) -> tuple[list[str], int]:
         """The newest committed base snapshot and the batch it covers."""
-        found = committed_attempts(spark, f"{self.path}/base/upto=*/attempt=*")
-        if not found:
-            return None, -1
-        def upto(path: str) -> int:
-            return int(path.rstrip("/").split("/")[-2][len("upto="):])
-        best = max(found, key=upto)
-        schema = self.delta_schema + ", batch_id int"
-        base = spark.read.schema(schema).parquet(best).drop("attempt")
-        return base, upto(best)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The merged table: base snapshot plus every newer delta."""
-        schema = self.delta_schema + ", batch_id int"
-        deltas = read_batches(spark, self.deltas, schema)
+        found = {int(path.split("/")[-2].removeprefix("upto=")): path
+                 for path in committed_attempts(spark, f"{self.path}/base/upto=*/attempt=*")}
+        upto = max(found, default=-1)
+        return [found[upto]] if found else [], upto
+
+    def read(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame:
+        """The merged table: base snapshot plus every newer delta, by default
+        to the latest batch."""
         base, upto = self._base(spark)
-        if base is not None:
-            deltas = base.unionByName(deltas.where(F.col("batch_id") > upto))
-        return self.merge(deltas.drop("batch_id"))
+        rows = read_batches(spark, self.deltas, self.delta_schema, after=upto, upto=upto_batch).drop("batch_id")
+        if base:
+            rows = rows.unionByName(read_paths(spark, base, self.path, self.delta_schema).drop("upto"))
+        return self.merge(rows)
 
     def compact(self, spark: SparkSession, upto_batch: int) -> None:
         """Fold base and deltas up to ``upto_batch`` into a new base."""
-        schema = self.delta_schema + ", batch_id int"
-        deltas = read_batches(spark, self.deltas, schema).where(F.col("batch_id") <= upto_batch)
-        base, upto = self._base(spark)
-        if base is not None:
-            deltas = base.unionByName(deltas.where(F.col("batch_id") > upto))
-        merged = self.merge(deltas.drop("batch_id")).withColumn("batch_id", F.lit(upto_batch))
-        write_once(merged, f"{self.path}/base/upto={upto_batch}")
+        write_once(self.read(spark, upto_batch), f"{self.path}/base/upto={upto_batch}")
 
 
 # Merge rules of the tables the jobs keep.
@@ -88,24 +77,10 @@ def sum_counts(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def message_summary(rows: DataFrame) -> DataFrame:
-    """Per message: its first delivery (least arrival, ties by handle), last
-    arrival and the distinct handles it was delivered with.
-
-    Handles are deduplicated per (message, handle) in a hash aggregate
-    first, so copies of one delivery collapse map-side and a message's
-    array holds one entry per delivery, never one per copy.
-    """
-    firsts = rows.groupBy("message_id").agg(
-        F.min_by(F.struct("queue_id", "body", "first_arrival", "first_handle"),
-                 F.struct("first_arrival", "first_handle")).alias("f"),
-        F.max("last_arrival").alias("last_arrival"))
-    handles = (rows.select("message_id", F.explode("handles").alias("h"))
-               .groupBy("message_id", "h").agg(F.count("*").alias("_copies"))
-               .groupBy("message_id").agg(F.collect_list("h").alias("handles")))
-    return firsts.join(handles, "message_id", "left").select(
-        "message_id", "f.queue_id", "f.body", "f.first_arrival", "f.first_handle",
-        "last_arrival", F.coalesce("handles", F.array().cast("array<string>")).alias("handles"))
+def message_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per delivery of a message, however many copies of it arrived."""
+    return (rows.groupBy("message_id", "receipt_handle", "queue_id", "body")
+            .agg(F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")))
 
 
 def newest_object_event(rows: DataFrame) -> DataFrame:
@@ -130,11 +105,3 @@ def delivery_state(rows: DataFrame) -> DataFrame:
         F.max("any_ok").alias("any_ok"),
         F.max("any_entry").alias("any_entry"),
         F.max("last_request_at").alias("last_request_at"))
-
-
-def latest_update(keys: list[str], seen: str = "seen") -> Callable[[DataFrame], DataFrame]:
-    """Rows emitted by an update-mode aggregate carry the current value of
-    their key; the value from the latest batch (``seen``) wins."""
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.max_by("n", seen).alias("n"), F.max(seen).alias(seen))
-    return merge

@@ -116,6 +116,16 @@ def test_positions_are_dense_and_ordered(spark, partitions):
     assert [(t, k) for _, t, k in got] == sorted(rows)
 
 
+def test_positions_of_many_wide_rows(spark):
+    from pyspark.sql import functions as F
+
+    from msgtally.functions.ordering import with_position
+
+    rows = spark.range(600_000).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    got = with_position(rows, ["k"]).agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (600_000, 1, 600_000)
+
+
 def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
     from conftest import data_dir
     from msgtally.__main__ import jobs, main

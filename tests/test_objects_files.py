@@ -135,12 +135,9 @@ def test_approx_heavy_tokens(spark, sf):
         assert abs(est - c[tok]) <= 0.005 * n
 
 
-def test_quarantine_and_audit_tables(spark, tmp_path):
-    base = data_dir("odd")
-    q = J.quarantine_md5_mismatches(spark, base, str(tmp_path / "md5"))
-    assert q.count() == J.md5_body_mismatches(spark, base).count()
-    a = J.write_message_audit(spark, base, str(tmp_path / "audit"))
-    assert a.count() == J.message_audit(spark, base).count()
-    e = J.quarantine_malformed_envelopes(spark, base, str(tmp_path / "env"))
-    assert e.count() == J.reject_malformed(spark, base).count()
-    assert e.where("reason IS NULL").count() == 0
+@pytest.mark.parametrize("job", [J.md5_body_mismatches, J.message_audit, J.reject_malformed])
+def test_quarantine_and_audit_tables_keep_earlier_rows(spark, tmp_path, job):
+    base, table = data_dir("odd"), str(tmp_path / "table")
+    once = job(spark, base, table).count()
+    assert once > 0
+    assert job(spark, base, table).count() == spark.read.parquet(table).count() == 2 * once

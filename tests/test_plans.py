@@ -57,3 +57,18 @@ def test_deliveries_deduplicate_with_hash_aggregates(spark):
 def test_throughput_counts_distinct_without_expanding_rows(spark):
     plan = _plan(J.queue_throughput_per_window(spark, data_dir("sf0.01")))
     assert "Expand" not in plan
+
+
+def test_checksum_mismatches_shuffle_no_body(spark):
+    from msgtally.operators.deliveries import md5_body_mismatches
+
+    plan = md5_body_mismatches(read_table(spark, data_dir("sf0.01"), "queue_messages"))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(plan))
+    assert keys and not any(re.search(r"\bbody#", k) for k in keys)
+
+
+def test_sessions_sort_buckets_not_deliveries(spark):
+    from msgtally.operators.sessions import sender_sessions
+
+    plan = _plan(sender_sessions(read_table(spark, data_dir("sf0.01"), "queue_messages")))
+    assert re.findall(r"Sort \[(.*?)#", plan) and "receipt_handle" not in " ".join(re.findall(r"Sort \[.*", plan))
