@@ -106,6 +106,36 @@ SELECT window_start, body, count(*) AS n FROM ({_DUCKDB_SLIDES}) GROUP BY 1, 2
 """
 
 
+def trending_tokens(messages: DataFrame, k: int = 10, minutes: int = 10) -> DataFrame:
+    """``(minute_start, rank, token, n, baseline)``: per arrival minute, the
+    ``k`` tokens that rose most above their average over the ``minutes``
+    before; a minute without the token counts as zero.
+
+    The windows run over counts per minute, never over single messages.
+    """
+    size = 60_000
+    counted = token_counts_per_window(messages, size).withColumnRenamed("window_start", "minute_start")
+    before = Window.partitionBy("token").orderBy("minute_start").rangeBetween(-minutes * size, -size)
+    # The rise times the number of minutes is a whole number, which ranks without rounding.
+    risen = (counted.withColumn("_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+             .withColumn("_rise", F.col("n") * minutes - F.col("_before")).where("_rise > 0"))
+    order = Window.partitionBy("minute_start").orderBy(F.desc("_rise"), "token")
+    return (risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("minute_start", "rank", "token", "n", (F.col("_before") / minutes).alias("baseline")))
+
+
+TRENDING_TOKENS_SQL = f"""
+SELECT minute_start, rank, token, n, past / 10 AS baseline
+FROM (SELECT *, row_number() OVER (PARTITION BY minute_start ORDER BY 10 * n - past DESC, token) AS rank
+      FROM (SELECT *, coalesce(sum(n) OVER (PARTITION BY token ORDER BY minute_start
+                                            RANGE BETWEEN 600000 PRECEDING AND 60000 PRECEDING), 0) AS past
+            FROM (SELECT (epoch_us(arrival_ts) // 1000) // 60000 * 60000 AS minute_start, token, count(*) AS n
+                  FROM (SELECT arrival_ts, unnest({DUCKDB_TOKENS}) AS token FROM queue_messages) GROUP BY 1, 2))
+      WHERE 10 * n > past)
+WHERE rank <= 10
+"""
+
+
 def top_bodies(messages: DataFrame, k: int = 20) -> DataFrame:
     """``(rank, body, n)``: the ``k`` most frequent bodies, ties by body.
 

@@ -23,6 +23,7 @@ from msgtally.functions.tokens import explode_tokens
 from msgtally.operators.acks import ack_entries
 from msgtally.operators.envelopes import event_to_json
 from msgtally.operators.files import file_arrival_events as arrival_projection
+from msgtally.operators.polls import received_messages
 from msgtally.session import new_workspace
 from msgtally.sinks.queue_io import queue_sender, send_bodies
 from msgtally.sources.tables import read_table, read_table_stream
@@ -60,6 +61,15 @@ def envelope_landing(spark: SparkSession, base: str) -> DataFrame:
     return landing.read_landed_envelopes(spark, path)
 
 
+def poll_landing(spark: SparkSession, base: str) -> DataFrame:
+    """Every message of every answer to a receive request, landed as it comes."""
+    ws = new_workspace(spark, "poll_landing")
+    messages = received_messages(read_table_stream(spark, base, "queue_polls"))
+    _drain(messages.writeStream.format("parquet").option("checkpointLocation", f"{ws}/_checkpoints/landing")
+           .trigger(availableNow=True).start(f"{ws}/landing"))
+    return spark.read.schema(messages.schema).parquet(f"{ws}/landing")
+
+
 # Counting streams.
 
 def queue_clients(spark: SparkSession, base: str) -> dict[int, dict[str, str]]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from msgtally.operators import (acks, counts, deliveries, envelopes, files, latency, objects,
-                                sessions, sketches)
+                                polls, sessions, sketches)
 from msgtally.session import new_workspace
 from msgtally.sinks.tables import append_table
 from msgtally.sources.tables import read_table
@@ -76,6 +76,12 @@ def sliding_body_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts.sliding_body_counts(_messages(spark, base))
 
 
+def trending_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """``(minute_start, rank, token, n, baseline)``: per arrival minute, the tokens that rose
+    most above their average over the ten minutes before."""
+    return counts.trending_tokens(_messages(spark, base))
+
+
 def top_bodies(spark: SparkSession, base: str) -> DataFrame:
     """``(rank, body, n)``: the ``k`` most frequent bodies, ties by body."""
     return counts.top_bodies(_messages(spark, base))
@@ -341,6 +347,17 @@ def decoded_object_keys(spark: SparkSession, base: str) -> DataFrame:
     return objects.decoded_object_keys(_object_events(spark, base))
 
 
+def notification_delivery_trace(spark: SparkSession, base: str) -> DataFrame:
+    """How far each storage notification came on its way to a consumer, with its deliveries."""
+    return polls.notification_delivery_trace(_object_events(spark, base), read_table(spark, base, "publish_log"),
+                                             read_table(spark, base, "queue_polls"))
+
+
+def objects_to_load(spark: SparkSession, base: str) -> DataFrame:
+    """Objects that received notifications announce and none has removed since."""
+    return polls.objects_to_load(read_table(spark, base, "queue_polls"))
+
+
 # Landed text files.
 
 def text_line_split(spark: SparkSession, base: str) -> DataFrame:

@@ -49,6 +49,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("error_code", T.StringType()),
         T.StructField("body_bytes", T.IntegerType()),
     ]),
+    "queue_polls": T.StructType([
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("queue_id", T.LongType()),
+        T.StructField("poller_id", T.IntegerType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("visibility_timeout_s", T.IntegerType()),
+        T.StructField("error_code", T.StringType()),
+        T.StructField("messages", T.ArrayType(T.StructType([
+            T.StructField("message_id", T.StringType()),
+            T.StructField("receipt_handle", T.StringType()),
+            T.StructField("body", T.StringType()),
+            T.StructField("md5_of_body", T.StringType()),
+        ]))),
+    ]),
     "queue_messages": T.StructType([
         T.StructField("message_id", T.StringType()),
         T.StructField("receipt_handle", T.StringType()),

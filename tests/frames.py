@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["queues", "object_events", "publish_log", "queue_messages", "queue_envelopes",
-          "ack_log", "landed_files"]
+          "ack_log", "landed_files", "queue_polls"]
 
 
 def duckdb_connection(base: str) -> duckdb.DuckDBPyConnection:

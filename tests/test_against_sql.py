@@ -4,7 +4,8 @@ import pytest
 
 from conftest import data_dir
 from frames import diff, duckdb_connection, duckdb_rows, spark_rows
-from msgtally.operators import acks, counts, deliveries, latency, objects, sessions
+from msgtally.operators import acks, counts, deliveries, latency, objects, polls, sessions
+from msgtally.plans import stream_jobs as S
 from msgtally.plans import table_jobs as J
 
 CASES = [
@@ -47,6 +48,9 @@ CASES = [
     (J.poller_balance_per_minute, deliveries.POLLER_BALANCE_PER_MINUTE_SQL),
     (J.early_redeliveries, deliveries.EARLY_REDELIVERIES_SQL),
     (J.configured_window_token_counts, counts.CONFIGURED_WINDOW_TOKEN_COUNTS_SQL),
+    (J.trending_tokens, counts.TRENDING_TOKENS_SQL),
+    (J.notification_delivery_trace, polls.NOTIFICATION_DELIVERY_TRACE_SQL),
+    (S.poll_landing, polls.RECEIVED_MESSAGES_SQL),
     (J.ack_backlog_per_minute, acks.ACK_BACKLOG_PER_MINUTE_SQL),
 ]
 
