@@ -26,7 +26,7 @@ from msgtally.operators.files import file_arrival_events as arrival_projection
 from msgtally.operators.polls import received_messages
 from msgtally.session import new_workspace
 from msgtally.sinks.queue_io import queue_sender, send_bodies
-from msgtally.sources.tables import read_table, read_table_stream
+from msgtally.sources.tables import SCHEMAS, bounded, read_table, read_table_stream
 from msgtally.streaming import counting, landing, merge
 from msgtally.streaming.batches import read_once, run_available, trigger_kwargs, write_once
 from msgtally.streaming.publish import file_arrival_body, send_outcomes, start_publish_job
@@ -48,7 +48,7 @@ def land_messages(spark: SparkSession, source: DataFrame, workspace: str) -> str
 def queue_landing(spark: SparkSession, base: str) -> DataFrame:
     """Received messages landed append-only, partitioned by arrival date."""
     ws = new_workspace(spark, "queue_landing")
-    path = land_messages(spark, read_table_stream(spark, base, "queue_messages"), ws)
+    path = land_messages(spark, read_table_stream(spark, base, "queue_messages", in_batches=True), ws)
     return landing.landed_projection(landing.read_landed_messages(spark, path))
 
 
@@ -56,7 +56,7 @@ def envelope_landing(spark: SparkSession, base: str) -> DataFrame:
     """The raw envelope stream landed unchanged; nothing decoded or deleted."""
     ws = new_workspace(spark, "envelope_landing")
     path = f"{ws}/landing"
-    _drain(landing.start_envelope_landing(read_table_stream(spark, base, "queue_envelopes"),
+    _drain(landing.start_envelope_landing(read_table_stream(spark, base, "queue_envelopes", in_batches=True),
                                           path, f"{ws}/_checkpoints/landing"))
     return landing.read_landed_envelopes(spark, path)
 
@@ -64,7 +64,7 @@ def envelope_landing(spark: SparkSession, base: str) -> DataFrame:
 def poll_landing(spark: SparkSession, base: str) -> DataFrame:
     """Every message of every answer to a receive request, landed as it comes."""
     ws = new_workspace(spark, "poll_landing")
-    messages = received_messages(read_table_stream(spark, base, "queue_polls"))
+    messages = received_messages(read_table_stream(spark, base, "queue_polls", in_batches=True))
     _drain(messages.writeStream.format("parquet").option("checkpointLocation", f"{ws}/_checkpoints/landing")
            .trigger(availableNow=True).start(f"{ws}/landing"))
     return spark.read.schema(messages.schema).parquet(f"{ws}/landing")
@@ -105,7 +105,7 @@ def token_count_stream(spark: SparkSession, base: str, client_factory: str,
                        client_options: dict[str, Any] | None = None,
                        workspace: str | None = None) -> DataFrame:
     """Flagship: land queue messages, delete them, count tokens per 5 s batch."""
-    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages"),
+    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages", in_batches=True),
                               workspace or new_workspace(spark, "token_count_stream"), "token",
                               client_factory, client_options, queues=queue_clients(spark, base))
 
@@ -114,7 +114,7 @@ def body_count_stream(spark: SparkSession, base: str, client_factory: str,
                       client_options: dict[str, Any] | None = None,
                       workspace: str | None = None) -> DataFrame:
     """Land queue messages, delete them, count whole bodies per 5 s batch."""
-    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages"),
+    return run_message_counts(spark, read_table_stream(spark, base, "queue_messages", in_batches=True),
                               workspace or new_workspace(spark, "body_count_stream"), "body",
                               client_factory, client_options, queues=queue_clients(spark, base))
 
@@ -125,7 +125,7 @@ def delete_landed_messages(spark: SparkSession, base: str, client_factory: str,
     """Land received messages, then delete each delivery from its queue; one
     row per delete, with the queue's answer in ``acked`` and ``error``."""
     ws = workspace or new_workspace(spark, "delete_landed_messages")
-    path = land_messages(spark, read_table_stream(spark, base, "queue_messages"), ws)
+    path = land_messages(spark, read_table_stream(spark, base, "queue_messages", in_batches=True), ws)
     _drain(counting.start_ack_job(landing.stream_landed_messages(spark, path), ws, f"{ws}/_checkpoints/acks",
                                   client_factory, client_options, queues=queue_clients(spark, base)))
     return counting.delete_outcomes(spark, ws)
@@ -134,7 +134,7 @@ def delete_landed_messages(spark: SparkSession, base: str, client_factory: str,
 def _count_envelopes(spark: SparkSession, base: str, ws: str, client_factory: str,
                      client_options: dict[str, Any] | None) -> None:
     path = f"{ws}/landing"
-    _drain(landing.start_envelope_landing(read_table_stream(spark, base, "queue_envelopes"),
+    _drain(landing.start_envelope_landing(read_table_stream(spark, base, "queue_envelopes", in_batches=True),
                                           path, f"{ws}/_checkpoints/landing"))
     _drain(counting.start_envelope_count_job(landing.stream_landed_envelopes(spark, path), ws,
                                              f"{ws}/_checkpoints/counts", client_factory,
@@ -185,12 +185,7 @@ def resume_token_counts(spark: SparkSession, input_dir: str, workspace: str, cli
 def read_table_stream_dir(spark: SparkSession, input_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Queue messages arriving as Parquet files in ``input_dir``, as a stream."""
-    from msgtally.sources.tables import SCHEMAS
-
-    reader = spark.readStream.schema(SCHEMAS["queue_messages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(input_dir)
+    return bounded(spark.readStream.schema(SCHEMAS["queue_messages"]), max_files_per_trigger).parquet(input_dir)
 
 
 # Stateful streams.
@@ -268,7 +263,7 @@ def running_token_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running total of each token up to every 5 s window, from a stream over
     the received messages that late rows still update."""
     ws = new_workspace(spark, "running_token_totals")
-    _drain(start_running_totals(read_table_stream(spark, base, "queue_messages"), ws))
+    _drain(start_running_totals(read_table_stream(spark, base, "queue_messages", in_batches=True), ws))
     return read_running_totals(spark, ws)
 
 
@@ -297,7 +292,7 @@ def window_result_upsert(spark: SparkSession, base: str) -> DataFrame:
     ws = new_workspace(spark, "window_result_upsert")
     table = merge.KeyedStateTable(f"{ws}/table", WINDOW_COUNT_DELTA,
                                   merge.sum_counts(["window_start", "token"]))
-    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages"), table,
+    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages", in_batches=True), table,
                          token_counts_per_window, f"{ws}/_checkpoints/q"))
     return table.read(spark)
 
@@ -318,7 +313,7 @@ def landing_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
     one row per message, with the fields of its first delivery."""
     ws = new_workspace(spark, "landing_merge_upsert")
     table = merge.KeyedStateTable(f"{ws}/table", DELIVERY_DELTA, merge.message_deliveries)
-    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages"), table, delivery_delta,
+    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages", in_batches=True), table, delivery_delta,
                          f"{ws}/_checkpoints/q"))
     first = F.min_by(F.struct("queue_id", "body", "first_arrival"), F.struct("first_arrival", "receipt_handle"))
     return (table.read(spark).groupBy("message_id")
@@ -336,7 +331,7 @@ def latest_object_state(spark: SparkSession, base: str) -> DataFrame:
     replaces a stored row, whatever order events arrive in."""
     ws = new_workspace(spark, "latest_object_state")
     table = merge.KeyedStateTable(f"{ws}/table", OBJECT_DELTA, merge.newest_object_event)
-    _drain(_merge_stream(read_table_stream(spark, base, "object_events"), table,
+    _drain(_merge_stream(read_table_stream(spark, base, "object_events", in_batches=True), table,
                          merge.newest_object_event, f"{ws}/_checkpoints/q"))
     return table.read(spark).select(
         "bucket", "object_key", F.col("event_name").startswith("ObjectCreated").alias("exists"),
@@ -352,11 +347,11 @@ def ack_status_merge(spark: SparkSession, base: str) -> DataFrame:
     from the landed deliveries and the delete outcomes as both arrive."""
     ws = new_workspace(spark, "ack_status_merge")
     table = merge.KeyedStateTable(f"{ws}/table", STATE_DELTA, merge.delivery_state)
-    landed = read_table_stream(spark, base, "queue_messages").select(
+    landed = read_table_stream(spark, base, "queue_messages", in_batches=True).select(
         "receipt_handle", F.lit(True).alias("landed"), "message_id", "queue_id",
         F.lit(False).alias("any_ok"), F.lit(False).alias("any_entry"),
         F.lit(None).cast("timestamp").alias("last_request_at"))
-    outcomes = ack_entries(read_table_stream(spark, base, "ack_log")).select(
+    outcomes = ack_entries(read_table_stream(spark, base, "ack_log", in_batches=True)).select(
         "receipt_handle", F.lit(False).alias("landed"), F.lit(None).cast("string").alias("message_id"),
         F.lit(None).cast("bigint").alias("queue_id"),
         F.coalesce(F.col("status") == "ok", F.lit(False)).alias("any_ok"),
@@ -375,7 +370,7 @@ def ack_status_merge(spark: SparkSession, base: str) -> DataFrame:
 def file_arrival_events(spark: SparkSession, base: str) -> DataFrame:
     """One arrival event per landed file; the content is never read."""
     ws = new_workspace(spark, "file_arrival_events")
-    events = arrival_projection(read_table_stream(spark, base, "landed_files"))
+    events = arrival_projection(read_table_stream(spark, base, "landed_files", in_batches=True))
     out = f"{ws}/out"
     _drain(events.writeStream.format("parquet").option("checkpointLocation", f"{ws}/_checkpoints/q")
            .trigger(availableNow=True).start(out))
@@ -390,7 +385,7 @@ def object_event_bridge(spark: SparkSession, base: str, client_factory: str,
     fails the micro-batch, after its outcomes are stored; running the job
     again in the same ``workspace`` sends only what was refused."""
     ws = workspace or new_workspace(spark, "object_event_bridge")
-    bodies = event_to_json(read_table_stream(spark, base, "object_events"))
+    bodies = event_to_json(read_table_stream(spark, base, "object_events", in_batches=True))
     _drain(start_publish_job(bodies, "notification_id", F.col("body"), f"{ws}/sends", f"{ws}/_checkpoints/q",
                              queue_sender(client_factory, client_options), fail_on_error))
     return send_outcomes(spark, f"{ws}/sends").select(
@@ -403,7 +398,7 @@ def file_arrival_publish(spark: SparkSession, base: str, client_factory: str,
     """Announce each new file as one queue message with its path, length and
     modification time; file contents are never read."""
     ws = workspace or new_workspace(spark, "file_arrival_publish")
-    source = arrival_projection(read_table_stream(spark, base, "landed_files"))
+    source = arrival_projection(read_table_stream(spark, base, "landed_files", in_batches=True))
     _drain(start_publish_job(source, "path", file_arrival_body(), f"{ws}/sends", f"{ws}/_checkpoints/q",
                              queue_sender(client_factory, client_options), fail_on_error=False))
     return send_outcomes(spark, f"{ws}/sends").select(F.col("key").alias("path"), "body", "sent", "error")

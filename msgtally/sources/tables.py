@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 _STR_MAP = T.MapType(T.StringType(), T.StringType())
 
@@ -100,6 +101,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+#: New files that one micro-batch of a landing, deleting or counting stream takes, in bytes.
+BATCH_BYTES = 64 << 30
+
 MESSAGE_COLUMNS = [f.name for f in SCHEMAS["queue_messages"].fields]
 
 
@@ -116,18 +120,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def read_table_stream(spark: SparkSession, base: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def bounded(reader: DataStreamReader, max_files: int | None = None) -> DataStreamReader:
+    """Limit a file stream's micro-batches to ``max_files`` files, or by bytes."""
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else \
+        reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
+def read_table_stream(spark: SparkSession, base: str, name: str, in_batches: bool = False) -> DataFrame:
     """Streaming read of table ``name``: every Parquet file that appears as
     ``<name>.parquet`` (a file or a folder of part files) under ``base``.
 
     A file stream needs a folder, so a single-file table is read through
-    its parent folder with a glob filter on the file name.
+    its parent folder with a glob filter on the file name. ``in_batches``
+    bounds each micro-batch; streams whose watermark moves between batches
+    go without.
     """
     path = table_path(base, name)
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if in_batches:
+        reader = bounded(reader)
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(where) and files.getFileStatus(where).isFile():

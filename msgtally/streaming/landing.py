@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from msgtally.functions.timefns import utc_date
-from msgtally.sources.tables import SCHEMAS
+from msgtally.sources.tables import SCHEMAS, bounded
 from msgtally.streaming.batches import trigger_kwargs
 
 LANDED_MESSAGE_SCHEMA = T.StructType(SCHEMAS["queue_messages"].fields
@@ -53,10 +53,7 @@ def read_landed_messages(spark: SparkSession, landing: str) -> DataFrame:
 def stream_landed_messages(spark: SparkSession, landing: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Committed landed messages, as a stream (batches appear once committed)."""
-    reader = spark.readStream.schema(LANDED_MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return bounded(spark.readStream.schema(LANDED_MESSAGE_SCHEMA), max_files_per_trigger).parquet(landing)
 
 
 def read_landed_envelopes(spark: SparkSession, landing: str) -> DataFrame:
@@ -66,7 +63,7 @@ def read_landed_envelopes(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_landed_envelopes(spark: SparkSession, landing: str) -> DataFrame:
     """Committed landed envelopes, as a stream."""
-    return spark.readStream.schema(LANDED_ENVELOPE_SCHEMA).parquet(landing)
+    return bounded(spark.readStream.schema(LANDED_ENVELOPE_SCHEMA)).parquet(landing)
 
 
 def landed_projection(df: DataFrame) -> DataFrame:
