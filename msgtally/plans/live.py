@@ -36,20 +36,24 @@ BATCH_TRIGGER = {"processingTime": "5 seconds"}
 
 
 def _source(spark: SparkSession, client_factory: str, client_options: dict | None,
-            pollers: int, per_poller: int, queue_id: int | None) -> DataFrame:
+            pollers: int, per_poller: int, queue_id: int | None, pause_ms: int) -> DataFrame:
     return queue_stream(spark, client_factory, client_options, num_pollers=pollers,
-                        max_messages_per_poller=per_poller, queue_id=queue_id)
+                        max_messages_per_poller=per_poller, queue_id=queue_id,
+                        poll_pause_ms=pause_ms)
 
 
 def start_message_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                              client_options: dict[str, Any] | None = None, key: str = "token",
                              pollers: int = 1, per_poller: int = 0, queue_id: int | None = None,
-                             trigger: dict | None = None) -> list[StreamingQuery]:
-    """Landing, acknowledgement and counting queries of one message flow."""
+                             trigger: dict | None = None, pause_ms: int = 0) -> list[StreamingQuery]:
+    """Landing, acknowledgement and counting queries of one message flow.
+
+    Each poller waits ``pause_ms`` after every request.
+    """
     trigger = trigger or BATCH_TRIGGER
     ship_package(spark)
     path = f"{workspace}/landing"
-    source = _source(spark, client_factory, client_options, pollers, per_poller, queue_id)
+    source = _source(spark, client_factory, client_options, pollers, per_poller, queue_id, pause_ms)
     land = landing.start_message_landing(source, path, f"{workspace}/_checkpoints/landing", trigger)
     acks = counting.start_ack_job(landing.stream_landed_messages(spark, path), workspace,
                                   f"{workspace}/_checkpoints/acks", client_factory,
@@ -84,13 +88,13 @@ def as_envelopes(messages: DataFrame) -> DataFrame:
 def start_envelope_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                               client_options: dict[str, Any] | None = None, pollers: int = 1,
                               per_poller: int = 0, queue_id: int | None = None,
-                              trigger: dict | None = None) -> list[StreamingQuery]:
+                              trigger: dict | None = None, pause_ms: int = 0) -> list[StreamingQuery]:
     """Landing (no delete) and decode-count-then-delete queries."""
     trigger = trigger or BATCH_TRIGGER
     ship_package(spark)
     path = f"{workspace}/landing"
     source = as_envelopes(_source(spark, client_factory, client_options, pollers, per_poller,
-                                  queue_id))
+                                  queue_id, pause_ms))
     land = landing.start_envelope_landing(source, path, f"{workspace}/_checkpoints/landing", trigger)
     counts = counting.start_envelope_count_job(landing.stream_landed_envelopes(spark, path),
                                                workspace, f"{workspace}/_checkpoints/counts",
@@ -129,7 +133,7 @@ def queue_settings(spark: SparkSession, tables: str, queue_id: int) -> dict[str,
 def start_configured_flow(spark: SparkSession, tables: str, queue_id: int, workspace: str,
                           client_factory: str, client_options: dict[str, Any] | None = None,
                           key: str = "token", pollers: int = 1,
-                          per_poller: int = 0) -> list[StreamingQuery]:
+                          per_poller: int = 0, pause_ms: int = 0) -> list[StreamingQuery]:
     """Start the flow a queue's configuration asks for: its name and region
     go to the client, its batch interval becomes the trigger, and its ack
     mode picks acknowledging on receipt (messages are counted by ``key``)
@@ -149,6 +153,6 @@ def start_configured_flow(spark: SparkSession, tables: str, queue_id: int, works
                           f"may expire before a {conf['batch_seconds']} s batch is counted and "
                           "deleted, and the queue would deliver its messages again", stacklevel=2)
         return start_envelope_count_flow(spark, workspace, client_factory, options, pollers,
-                                         per_poller, queue_id, trigger)
+                                         per_poller, queue_id, trigger, pause_ms)
     return start_message_count_flow(spark, workspace, client_factory, options, key, pollers,
-                                    per_poller, queue_id, trigger)
+                                    per_poller, queue_id, trigger, pause_ms)

@@ -21,7 +21,8 @@ Options: ``clientFactory`` (required, ``"module:callable"``),
 ``region`` (passed to the factory as ``queue_name`` and ``region``),
 ``queueId`` (the ``queue_id`` of the rows), ``numPollers`` (default 1),
 ``maxMessagesPerPoller`` (a smaller bound for a round; default 0, none),
-``maxPollSeconds`` (default 60), ``maxMessagesPerRequest`` (default 10), ``pollPauseMs`` (pause after each request, default 0).
+``maxPollSeconds`` (default 60), ``maxMessagesPerRequest`` (default 10),
+``pollPauseMs`` (pause after each request, default 0).
 """
 
 from __future__ import annotations

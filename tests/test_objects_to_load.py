@@ -59,9 +59,12 @@ def test_odd_bodies(spark):
 
     # Made-up notifications.
     bodies = [json.dumps({"Records": r}) for r in (
-        [event("a+b%21", "0F", size=1), event("a b!", "f", size=7)], [event("gone", "10"), event("gone", "0011", "ObjectRemoved:X")],
-        [event("back", "9", "ObjectRemoved:X"), event("back", "00A", size="5")], [event("x", "zz"), event("x", 5), 3, None],
-        {"eventName": 1}, [{"eventName": "ObjectCreated:Put", "s3": {"bucket": "b"}}], [event("big", "f" * 40, size=2.5)])]
+        [event("a+b%21", "0F", size=1), event("a b!", "f", size=7)],
+        [event("gone", "10"), event("gone", "0011", "ObjectRemoved:X")],
+        [event("back", "9", "ObjectRemoved:X"), event("back", "00A", size="5")],
+        [event("x", "zz"), event("x", 5), 3, None],
+        {"eventName": 1}, [{"eventName": "ObjectCreated:Put", "s3": {"bucket": "b"}}],
+        [event("big", "f" * 40, size=2.5)])]
     bodies += [bodies[0] + "x", "[]", "", None, '{"Records": null}']
     at = dt.datetime(2025, 12, 1, 6, tzinfo=dt.timezone.utc)
     polls = spark.createDataFrame([(i, 1, 0, at, 30, None, [("m", "h", b, None), None]) for i, b in enumerate(bodies)]
