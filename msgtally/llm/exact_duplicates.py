@@ -26,6 +26,8 @@ from msgtally.session import ship_package
 FINGERPRINT_BITS = 48
 #: Rows that one message batch covers; bounds what a task holds (about 50 bytes a row).
 CHUNK_ROWS = 1 << 16
+#: Rows whose fingerprints one owner compares (8 bytes each); more rows get more owners.
+OWNER_ROWS = 1 << 22
 
 _LEDGER = ("ids array<long>, digests array<binary>, prints array<long>, repeated array<boolean>, "
            "messages array<struct<owner:int,hashes:binary>>")
@@ -116,8 +118,8 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spark = docs.sparkSession
     ship_package(spark)
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = id_and_text(docs, id_col, text_col)
+    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // OWNER_ROWS))
     ledgers = stored(texts.mapInArrow(_ledgers(owners, fingerprint_bits), _LEDGER)
                      .select(F.expr("uuid()").alias("sender"), "*"), "exact_duplicates")
     answers = (ledgers.select("sender", F.explode("messages").alias("m")).select("sender", "m.*")

@@ -26,7 +26,7 @@ from msgtally.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens that one entity can have.
-MAX_TOKENS = 20
+MAX_TOKENS = 30
 #: Regions of text the field learns from, at most.
 MAX_TRAINING_REGIONS = 600
 #: How much likelier than no entity a span must be (natural logarithm) to be added to the patterns' finds.
@@ -80,7 +80,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\n]|\n")
-_TRIGGER = re.compile(r"[0-9]+|@|\b(?:at|AT)\b(?=[^\n]{1,40}\b(?:dot|DOT)\b)")
+_SPELT_OUT = r"\b(?:at|AT)\b(?=[^\n]{1,40}\b(?:dot|DOT)\b)"
+_TRIGGER = re.compile("[0-9]+|@|" + _SPELT_OUT)
+_AT, _DOT = (re.compile(rf" ?[\[(]?\b(?:{word}|{word.upper()})\b[\])]? ?") for word in ("at", "dot"))
+_ADDRESS = re.compile(r"[A-Za-z0-9]+([._%+-][A-Za-z0-9]+)*@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Letters around a digit or @ that a region takes in.
 _AROUND = 60
 
@@ -137,19 +140,20 @@ def _features(text, start, end, shapes, number, mark, tokens, i, j) -> list[str]
     glued = "l" if before and not before.isspace() and before not in "(<\"':=," else ""
     if after and not after.isspace() and (after not in ".,;:)>\"'!?" or beyond[:1].isalnum()):
         glued += "r"
+    if mark:
+        # What counts is whether the span reads as an address once at and dot are undone, and whether that goes on behind it.
+        plain = _DOT.sub(".", _AT.sub("@", text[start:end]))
+        sentence = all(s == "a" or s == " " for s in shapes) and "AT" not in tokens[i:j + 1]
+        return ["address", f"glued={glued}",
+                f"reads={bool(_ADDRESS.fullmatch(plain))},{bool(_DOT.match(text, end))},{sentence}"]
     signs = "".join(s for s in shapes if not s.isalnum())
     words = sum(s == "a" for s in shapes)
-    found = ["bias", f"glued={glued}", f"digits={min(number, 20)}", f"mark={min(mark, 3)}",
-             f"signs={''.join(sorted(set(signs)))}", f"words={min(words, 6)}", f"spaces={min(signs.count(' '), 6)}"]
-    if number and not mark:
-        found.append("shape=" + "".join(shapes))
-        if 13 <= number <= 19 and not words:
-            found.append(f"luhn={passes_luhn(_digits(text[start:end]))}")
-        if signs == "..." and not words:
-            found.append(f"bytes={all(int(x) <= 255 for x in text[start:end].split('.') if x.isdigit())}")
-    elif mark:
-        ends = "a" if shapes[-1] == "a" else "9"
-        found += [f"ends={ends}{signs[-2:]}", f"at={signs.count('@')}", f"wide={' ' in signs}"]
+    found = ["bias", f"glued={glued}", f"digits={min(number, 20)}", f"signs={''.join(sorted(set(signs)))}",
+             f"words={min(words, 6)}", f"spaces={min(signs.count(' '), 6)}", "shape=" + "".join(shapes)]
+    if 13 <= number <= 19 and not words:
+        found.append(f"luhn={passes_luhn(_digits(text[start:end]))}")
+    if signs == "..." and not words:
+        found.append(f"bytes={all(int(x) <= 255 for x in text[start:end].split('.') if x.isdigit())}")
     return found
 
 
@@ -251,7 +255,7 @@ def _rewritten(value: str, kind: int, pick: random.Random) -> str:
 
 
 def training_examples(found: list[tuple[str, list[Span]]]) -> list[tuple[str, list[Span]]]:
-    """Each region as the patterns label it, and again with its entities rewritten."""
+    """Each region as the patterns label it, and again with its entities rewritten, or with words that only look like one."""
     pick, out = random.Random(5), []
     for text, spans in found:
         apart = [s for k, s in enumerate(spans) if all(s[0] >= t[1] for t in spans[:k])]
@@ -265,6 +269,9 @@ def training_examples(found: list[tuple[str, list[Span]]]) -> list[tuple[str, li
             at = end
         if labels:
             out.append(("".join([*parts, text[at:]]), labels))
+        elif len(words := text.split(" ")) > 5:
+            # "at" and "dot" are ordinary words too.
+            out.append((" ".join([*words[:3], "at", words[3], "dot", *words[4:]]), []))
     return out
 
 
@@ -292,10 +299,12 @@ def train(docs: DataFrame, text_col: str = "text", max_regions: int = MAX_TRAINI
     from pyspark.sql import Window
 
     each = Window.partitionBy("kind").orderBy(F.xxhash64("region"), "region")
+    most = F.when(F.col("kind") < 0, max_regions // 2).otherwise(max_regions // 8)
     rows = (docs.select(docs[text_col].cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
             .mapInArrow(run, "region string, kind int").distinct()
             .withColumn("place", F.row_number().over(each))
-            .where(F.col("place") <= F.when(F.col("kind") < 0, max_regions // 2).otherwise(max_regions // 8)).collect())
+            # The fixed bound lets every task cut its own rows before the shuffle.
+            .where((F.col("place") <= max_regions // 2) & (F.col("place") <= most)).collect())
     found = [(r.region, pattern_spans(r.region)) for r in sorted(rows, key=lambda r: r.region)]
     return SpanField().fit(training_examples(found))
 
@@ -343,7 +352,7 @@ def find_personal_data(docs: DataFrame, field: SpanField, id_col: str = "doc_id"
 
     # Texts with no digit, no @ and no spelt-out address have nothing to find and stay in the JVM.
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    seen = text.rlike("[0-9@]|(?i: at .* dot )")
+    seen = text.rlike("[0-9@]|" + _SPELT_OUT)
     return (docs.select(docs[id_col].cast("long").alias("id"), F.when(seen, text).alias("text"), seen.alias("seen"))
             .mapInArrow(run, "id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
                              "spans string, n_added long").withColumnRenamed("id", id_col))

@@ -51,6 +51,12 @@ def test_exact_groups_match_brute_force(docs, fingerprint_bits):
             assert (got[i].keep_id, got[i].group_size, got[i].kept) == (max(ids), len(ids), i == max(ids))
 
 
+def test_more_rows_get_more_owners(docs, monkeypatch):
+    monkeypatch.setattr("msgtally.llm.exact_duplicates.OWNER_ROWS", 10)
+    got = exact_duplicate_groups(docs([(i, f"text {i % 150}") for i in range(300)])).collect()
+    assert all(r.keep_id == r.doc_id % 150 + 150 and r.group_size == 2 for r in got)
+
+
 def test_dropping_equal_texts_keeps_columns_and_odd_rows(docs):
     rows = [(1, "x"), (2, "X"), (3, "y"), (3, "y"), (None, "x"), (4, None), (5, "")]
     table = docs(rows)
