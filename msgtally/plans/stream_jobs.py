@@ -4,8 +4,8 @@ Each job reads its input table as a file stream, runs the same
 Structured Streaming queries it would run against a live source, drains
 the input (``availableNow``) and returns the job's result table as a
 batch DataFrame. Checkpoints and output tables go to a fresh folder under
-the session's ``spark.checkpoint.dir``. Queue calls use the dry-run
-client unless a client factory is given.
+the session's ``spark.checkpoint.dir``. Jobs that send or delete messages
+take a client factory for the queue.
 
 The same start functions run live: give a queue source
 (``msgtally.sources.queue``) and a processing-time trigger, e.g.
