@@ -3,13 +3,15 @@
 A document gives a benchmark item away even when its sentences come in
 another order. Tiling measures that: mark the longest run of words that
 document and item share, then the longest among the words not yet marked,
-and so on down to a minimum length. The share of the item's words that end
-up marked is its coverage.
+and so on down to a minimum length. Sentences too short for that are then
+looked for as a whole, close to the runs found. The share of the item's words
+that end up marked is its coverage.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,7 @@ BLOCK_BYTES = 16 << 20
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 48 or 57 < c < 65 or 90 < c < 97 or 122 < c < 128 else c
                for c in range(256))
+_SENTENCE_END = re.compile(rb"(?<=[.!?])[\"')\]]*\s+|\n|(?<=\xe3\x80\x82)|(?<=\xef\xbc\x81)|(?<=\xef\xbc\x9f)")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,6 +39,12 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_LOWER).split()
 
 
+def sentences_of(text: bytes) -> list[tuple[int, int]]:
+    """First word and end of every sentence, counted in ``words_of`` the text."""
+    ends = np.cumsum([0, *(len(words_of(s)) for s in _SENTENCE_END.split(text))]).tolist()
+    return [(a, b) for a, b in zip(ends, ends[1:]) if a < b]
+
+
 def _rolling(ids: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hash of every window of ``length`` words, modulo 2^64."""
     if len(ids) < length:
@@ -77,6 +86,34 @@ def tiles(item: np.ndarray, doc: np.ndarray, seeds: np.ndarray, at: np.ndarray)
     return found
 
 
+def whole_sentences(item: np.ndarray, sentences: list[tuple[int, int]], doc: np.ndarray,
+                    found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Sentences that ``found`` leaves open and that the document has whole, at most an item's length from a tile.
+
+    A tile may run a word or two into the next sentence by chance, so a
+    sentence may overlap tiles; it needs one word that no tile has marked.
+    """
+    in_item, in_doc = np.zeros(len(item), bool), np.zeros(len(doc), bool)
+    near, used, more = np.zeros(len(doc), bool), np.zeros(len(doc), bool), []
+    for i, d, size in found:
+        in_item[i:i + size] = in_doc[d:d + size] = True
+        near[max(0, d - len(item)):d + size + len(item)] = True
+    for a, b in sorted(sentences, key=lambda s: s[0] - s[1]):
+        size = b - a
+        if in_item[a:b].all() or size > len(doc):
+            continue
+        last = len(doc) - size + 1
+        starts = np.flatnonzero(near[:last] & (doc[:last] == item[a]))
+        for k in range(1, size):
+            starts = starts[doc[starts + k] == item[a + k]]
+        for d in starts.tolist():
+            if not in_doc[d:d + size].all() and not used[d:d + size].any():
+                used[d:d + size] = True
+                more.append((a, d, size))
+                break
+    return more
+
+
 class Passages:
     """Benchmark items indexed by their windows of ``MIN_MATCH`` words."""
 
@@ -91,7 +128,7 @@ class Passages:
                 keys.append(windows)
                 owners.append(np.full(len(windows), len(self.items)))
                 places.append(np.arange(len(windows)))
-                self.items.append((item_id, ids))
+                self.items.append((item_id, ids, sentences_of(text)))
         keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -117,14 +154,18 @@ class Passages:
         at, owners, places = np.repeat(at, n), self.owners[hits], self.places[hits]
         out = []
         for owner in np.unique(owners):
-            item_id, ids = self.items[owner]
+            item_id, ids, sentences = self.items[owner]
             own = owners == owner
             seeds, spots = places[own], at[own]
             # Equal hashes may still be different words.
             real = (ids[seeds[:, None] + np.arange(MIN_MATCH)] == doc[spots[:, None] + np.arange(MIN_MATCH)]).all(axis=1)
             if real.any():
                 found = tiles(ids, doc, seeds[real], spots[real])
-                out.append((item_id, sum(size for _, _, size in found) / len(ids), len(found)))
+                found += whole_sentences(ids, sentences, doc, found)
+                marked = np.zeros(len(ids), bool)
+                for i, _, size in found:
+                    marked[i:i + size] = True
+                out.append((item_id, float(marked.mean()), len(found)))
         return out
 
 
@@ -143,7 +184,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """(``id_col``, ``item_col``, coverage, tiles): documents that cover a benchmark item.
 
     Coverage is the share of the item's words tiled by the document, in runs
-    of five words or more, in any order. Null and empty texts match nothing,
+    of five words or more and whole shorter sentences near them, in any order. Null and empty texts match nothing,
     and so do items of fewer than five words, which are no passages. Items
     without an id are ignored; a document without one is reported with null.
     Repeated documents and items give repeated rows.
