@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgtally.llm import (decontamination, exact_duplicates, language_model, near_duplicates, personal_data, quality,
-                          repeated_lines, sentencepiece, toxicity, warc)
+from msgtally.llm import (conversation_tries, decontamination, exact_duplicates, language_model, near_duplicates,
+                          personal_data, quality, quality_rules, repeated_lines, sentencepiece, token_alignment, toxicity,
+                          warc)
 from msgtally.llm.tables import corpus_table
 
 #: Score from which a document counts as toxic.
@@ -82,3 +83,27 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for every text of the corpus."""
     return exact_duplicates.exact_duplicate_groups(corpus_table(spark, folder, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, and the measures they go by."""
+    verdicts = quality_rules.judge_quality(corpus_table(spark, folder, "documents"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           (F.size("broken_base_rules") > 0).alias("base_failed"), "kept", "broken_rules")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the two vocabularies correspond in every document."""
+    rank_file, piece_file = token_alignment.tokenizer_files()
+    found = token_alignment.align_tokenizers(corpus_table(spark, folder, "documents"), rank_file, piece_file, digests=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def trie_report(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """One row per node of the conversations' trie, with a digest of those that end there."""
+    trie = conversation_tries.conversation_trie(turns, ids)
+    digests = conversation_tries.end_digests(trie.ends)
+    return (trie.nodes.join(digests, ["conv_id", "depth"], "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                    F.col("saved_words").alias("saved_tokens"),
+                    F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
