@@ -176,17 +176,19 @@ def conversation_trie(turns: DataFrame, ids: DataFrame | None = None, conv_col:
     spark = turns.sparkSession
     ship_package(spark)
     text, role = (F.coalesce(turns[c], F.lit("")) for c in (text_col, role_col))
-    order = Window.partitionBy("conv").orderBy(F.asc_nulls_first("turn"), "hash")
-    rows = (turns.select(turns[conv_col].cast("long").alias("conv"), turns[turn_col].alias("turn"),
-                         F.unhex(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256)).alias("hash"),
-                         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
-            .where("conv IS NOT NULL").withColumn("position", F.row_number().over(order)))
-    lengths = rows.groupBy("conv").agg(F.count("*").alias("length"))
-    rows = rows.join(lengths, "conv").select("conv", "position", "hash", "words", "length")
-    if ids is not None:
-        silent = ids.toDF("conv").where("conv IS NOT NULL").distinct().join(lengths, "conv", "left_anti")
-        rows = rows.unionByName(silent.select(F.col("conv").cast("long"), F.lit(0).alias("position"), F.lit(b"").alias("hash"),
-                                              F.lit(0).alias("words"), F.lit(0).alias("length")))
+    rows = turns.select(turns[conv_col].cast("long").alias("conv"), turns[turn_col].alias("turn"),
+                        F.unhex(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256)).alias("hash"),
+                        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+    if ids is not None:  # a mark for every conversation, which stays where it has no turn
+        rows = rows.unionByName(ids.toDF("conv").distinct().select(F.col("conv").cast("long")), allowMissingColumns=True)
+    everyone = Window.partitionBy("conv")
+    order = everyone.orderBy(F.isnotnull("hash"), F.asc_nulls_first("turn"), "hash")
+    rows = (rows.where("conv IS NOT NULL")
+            .select("conv", "hash", "words", F.row_number().over(order).alias("place"), F.count("hash").over(everyone).alias("length"),
+                    F.count("*").over(everyone).alias("all"))
+            .where("hash IS NOT NULL OR length = 0")
+            .select("conv", F.when(F.isnotnull("hash"), F.col("place") - F.col("all") + F.col("length")).otherwise(0).alias("position"),
+                    "hash", "words", "length"))
     dealt = (rows.select(F.floor(F.col("conv") / shard).alias("shard"),
                          F.floor(F.greatest(F.col("position") - 1, F.lit(0)) / positions).alias("slice"), "*")
              .repartition("shard").sortWithinPartitions("shard", "slice", "conv", "position"))
