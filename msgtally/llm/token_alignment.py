@@ -20,10 +20,8 @@ import base64
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +37,9 @@ RANK_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: A space between two visible characters, where both tokenizers always cut.
 CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
-#: Aligned units that a Python worker remembers before it starts afresh (about 600 bytes each).
-CACHE_UNITS = 400_000
+BLOCK_BYTES = 4 << 20
+#: Different units that are encoded together.
+UNITS = 4096
 
 BLOCKS = ("block long, ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups array<string>, text_ends array<long>, units array<int>, unit_ends array<long>, unit_links array<int>, "
@@ -50,35 +48,17 @@ RESULT = ("id long, n_a long, n_b long, n_groups long, n_links long, n_best long
 
 
 class Alignment(NamedTuple):
-    """How two tokenizers cut one unit of text."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: list[tuple[int, int]]
-
-
-def align(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> Alignment:
-    """Groups and links of two tokenisations of the same bytes, given the byte length of every token."""
-    ends_a, ends_b = list(accumulate(sizes_a)), list(accumulate(sizes_b))
-    upto_a = {end: i for i, end in enumerate(ends_a, 1)}
-    upto_b = {end: i for i, end in enumerate(ends_b, 1)}
-    groups, links, a, b = [], [], 0, 0
-    for end in sorted(upto_a.keys() & upto_b.keys()):
-        next_a, next_b = upto_a[end], upto_b[end]
-        groups.append(",".join(map(str, ids_a[a:next_a])) + "|" + ",".join(map(str, ids_b[b:next_b])))
-        while a < next_a and b < next_b:
-            links.append((ids_a[a], ids_b[b]))
-            # The token that ends first is done; tokens that end together both are.
-            end_a, end_b = ends_a[a], ends_b[b]
-            a += end_a <= end_b
-            b += end_b <= end_a
-    return Alignment(len(ids_a), len(ids_b), len(groups), ";".join(groups), links)
+    """How two tokenizers cut units of text: sizes (tokens of A and B, groups, links) and groups of each unit, the links
+    of all units, and which units came back with other bytes and so have nothing."""
+
+    sizes: np.ndarray
+    groups: list[str]
+    links: np.ndarray
+    lost: np.ndarray
 
 
 class Aligner:
-    """The two tokenizers, and the units aligned so far."""
+    """Two tokenizers that cut the same bytes."""
 
     def __init__(self, rank_file: str, piece_file: str):
         import tiktoken
@@ -88,7 +68,7 @@ class Aligner:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode_a = tiktoken.Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={}).encode_ordinary
-        self.bytes_a = {rank: token for token, rank in ranks.items()}
+        self.bytes_a = [token for _, token in sorted((rank, token) for token, rank in ranks.items())]
         pieces = SentencePieceProcessor(model_file=piece_file)
         self.encode_b = pieces.encode
         self.bytes_b = []
@@ -98,18 +78,47 @@ class Aligner:
                 raise ValueError(f"the piece {piece!r} reaches over a space")
             self.bytes_b.append(bytes([int(piece[3:5], 16)]) if pieces.is_byte(i)
                                 else piece.replace("▁", " ").encode())
-        self.seen: dict[str, Alignment | None] = {}
-
-    def unit(self, text: str) -> Alignment | None:
-        """Alignment of a space and ``text``; None if a tokenizer doesn't give these bytes back."""
-        if text not in self.seen:
-            if len(self.seen) >= CACHE_UNITS:
-                self.seen.clear()
-            ids_a, ids_b = self.encode_a(" " + text), self.encode_b(text)
-            tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-            same = b"".join(tokens_a) == b"".join(tokens_b) == b" " + text.encode()
-            self.seen[text] = align(ids_a, list(map(len, tokens_a)), ids_b, list(map(len, tokens_b))) if same else None
-        return self.seen[text]
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
+        self.most = max(len(self.bytes_a), len(self.bytes_b))
+        #: Every id as text, followed by what can come after it.
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
+
+    def align(self, units: list[str]) -> Alignment:
+        """Groups and links of one unit, or of several that neither begin nor end with white space.
+
+        They are encoded as one text."""
+        text = " ".join(units)
+        a, b = self.encode_a(" " + text), self.encode_b(text)
+        whole = (" " + text).encode()
+        if not b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == whole:
+            if len(units) == 1:
+                return Alignment(np.zeros((1, 4), np.int64), [""], np.zeros(0, np.int64), np.array([True]))
+            halves = self.align(units[:len(units) // 2]), self.align(units[len(units) // 2:])
+            return Alignment(*(x + y if isinstance(x, list) else np.concatenate([x, y]) for x, y in zip(*halves)))
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        upto_a = dict(zip(ends_a.tolist(), range(1, len(a) + 1)))
+        upto_b = dict(zip(ends_b.tolist(), range(1, len(b) + 1)))
+        common = sorted(upto_a.keys() & upto_b.keys())
+        cuts_a, cuts_b = (np.array(list(map(upto.__getitem__, common))) for upto in (upto_a, upto_b))
+
+        # Within a slice, every stretch between two ends, whichever tokenizer's, belongs to one linked pair.
+        stretches = np.union1d(ends_a, ends_b)
+        links = a[np.searchsorted(ends_a, stretches)] << 32 | b[np.searchsorted(ends_b, stretches)]
+
+        # Ids in the order of the written groups, each with the mark that follows it.
+        marks_a, marks_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        marks_a[cuts_a - 1], marks_b[cuts_b - 1] = self.most, 2 * self.most
+        slices = np.arange(len(common)) * 2
+        places = np.concatenate([np.repeat(slices, np.diff(cuts_a, prepend=0)), np.repeat(slices + 1, np.diff(cuts_b, prepend=0))])
+        order = np.argsort(places, kind="stable")
+        written = list(map(self.written.__getitem__, np.concatenate([a + marks_a, b + marks_b])[order].tolist()))
+
+        unit_ends = np.cumsum([len(u.encode()) + 1 for u in units])
+        upto = np.stack([np.searchsorted(ends, unit_ends, "right") for ends in (ends_a, ends_b, common, stretches)], axis=1)
+        bounds = [0, *(upto[:, 0] + upto[:, 1]).tolist()]
+        groups = ["".join(written[start:end]) for start, end in zip(bounds, bounds[1:])]
+        return Alignment(np.diff(upto, axis=0, prepend=0), groups, links, np.zeros(len(units), bool))
 
 
 @cache
@@ -118,60 +127,47 @@ def _aligner(rank_file: str, piece_file: str) -> Aligner:
 
 
 class Units(dict):
-    """Numbers the units of a block as they come; a unit that isn't one or can't be aligned is -1 or -2."""
-
-    def __init__(self, aligner: Aligner):
-        super().__init__()
-        self.aligner, self.n = aligner, 0
-        self.sizes, self.groups = array("q"), []
-        self.links, self.ends = array("q"), array("q")
+    """Numbers the different units of a block's texts as they come."""
 
     def __missing__(self, text: str) -> int:
         if not text or text[0].isspace() or text[-1].isspace():
-            return -1
-        return self.add(text)
-
-    def add(self, text: str) -> int:
-        found = self.aligner.unit(text)
-        if found is None:
-            self[text] = -2
-            return -2
-        self.sizes.extend((found.n_a, found.n_b, found.n_groups, len(found.links)))
-        self.groups.append(found.groups)
-        self.links.extend(a << 32 | b for a, b in found.links)
-        self.ends.append(len(self.links))
-        self[text] = self.n
-        self.n += 1
-        return self.n - 1
-
-    def of(self, text: str) -> list[int]:
-        """Numbers of a text's units, none if it is empty or can't be aligned."""
-        if not text:
-            return []
-        numbers = list(map(self.__getitem__, text.split(" ")))
-        if min(numbers) == -1:  # white space next to a space: cut only where both tokenizers do
-            numbers = [self[u] if u in self else self.add(u) for u in CUT.split(text)]
-        return [] if min(numbers) < 0 else numbers
+            return -1  # white space next to a space: not a unit
+        self[text] = number = len(self)
+        return number
+
+    def of(self, text: str) -> np.ndarray:
+        numbers = np.array(list(map(self.__getitem__, text.split(" "))) if text else [], np.int32)
+        if (numbers < 0).any():
+            numbers = np.array([self.setdefault(unit, len(self)) for unit in CUT.split(text)], np.int32)
+        return numbers
 
 
 def _block(aligner: Aligner, number: int, rows: pa.RecordBatch, digests: bool) -> dict:
-    units = Units(aligner)
-    texts, groups = [], []
-    for text in rows.column(1):
-        numbers = units.of(text.as_py().decode())
-        whole = ";".join(map(units.groups.__getitem__, numbers))
-        groups.append(hashlib.sha256(whole.encode()).hexdigest() if digests and numbers else whole)
-        texts.append(np.array(numbers, np.int32))
+    units = Units()
+    texts = [units.of(text.as_py().decode()) for text in rows.column(1)]
+    # A unit with white space at an end would run into its neighbour, so it is encoded alone and comes last.
+    names = sorted(units, key=lambda unit: unit != unit.strip() or not unit)
+    place = np.empty(len(names), np.int32)
+    place[[units[unit] for unit in names]] = np.arange(len(names))
+    alone = next((i for i, unit in enumerate(names) if unit != unit.strip() or not unit), len(names))
+    parts = [aligner.align(names[i:min(i + UNITS, alone)]) for i in range(0, alone, UNITS)]
+    parts += [aligner.align([unit]) for unit in names[alone:]]
+    sizes = np.concatenate([np.zeros((0, 4), np.int64), *(p.sizes for p in parts)])
+    lost = np.concatenate([np.zeros(0, bool), *(p.lost for p in parts)])
+    written = [g for p in parts for g in p.groups]
+    texts = [t[:0] if lost[t].any() else t for t in (place[t] for t in texts)]
+    groups = ["".join(map(written.__getitem__, t.tolist()))[:-1] for t in texts]
+    if digests:
+        groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
     used = np.concatenate(texts)
     ends = np.cumsum([len(t) for t in texts])
     sums = np.zeros((len(used) + 1, 4), np.int64)
-    np.cumsum(np.frombuffer(units.sizes, np.int64).reshape(-1, 4)[used], axis=0, out=sums[1:])
+    np.cumsum(sizes[used], axis=0, out=sums[1:])
     sums = np.diff(sums[ends], axis=0, prepend=0)
-    unit_ends = np.frombuffer(units.ends, np.int64)
-    links, where = np.unique(np.frombuffer(units.links, np.int64), return_inverse=True)
-    times = np.repeat(np.bincount(used, minlength=units.n), np.diff(unit_ends, prepend=0))
+    links, where = np.unique(np.concatenate([np.zeros(0, np.int64), *(p.links for p in parts)]), return_inverse=True)
+    times = np.repeat(np.bincount(used, minlength=len(names)), sizes[:, 3])
     return {"block": number, "ids": rows.column(0), "n_a": sums[:, 0], "n_b": sums[:, 1], "n_groups": sums[:, 2],
-            "n_links": sums[:, 3], "groups": groups, "text_ends": ends, "units": used, "unit_ends": unit_ends,
+            "n_links": sums[:, 3], "groups": groups, "text_ends": ends, "units": used, "unit_ends": np.cumsum(sizes[:, 3]),
             "unit_links": where.astype(np.int32), "links": links,
             "link_n": np.bincount(where, times, len(links)).astype(np.int64)}
 
