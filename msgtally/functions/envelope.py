@@ -3,9 +3,10 @@
 An envelope is one queue message serialised as a JSON object with the
 wire member names below. A value is *valid* when it is one complete JSON
 object whose known members have the envelope types (strings or null; the
-two attribute members objects of strings or null) and whose
-``receiptHandle`` and ``body`` are present and not null. Unknown members,
-member order and white space do not matter.
+two attribute members null, or objects whose values are strings or null) and
+whose ``receiptHandle`` and ``body`` are present and not null. Unknown members,
+member order and white space do not matter, and of a repeated member name the
+last counts.
 
 Validation runs on Spark's VARIANT type: ``try_parse_json`` rejects
 text that is not JSON, and ``schema_of_variant`` reports each member's
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgtally.functions.jsontext import compact_json
+from msgtally.functions.jsontext import compact_json, last_member_counts
 
 # Wire member names, in wire order, with the column each one maps to.
 WIRE_MEMBERS = [
@@ -54,6 +55,7 @@ def is_one_json_object(value: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. Put
     between brackets and behind a member name, the text must fill its place
     exactly: trailing text breaks one of the two or adds a second element.
+    Callers resolve it within ``last_member_counts``.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
@@ -74,16 +76,16 @@ def with_reject_reason(df: DataFrame, value: str = "value", reason: str = "_reas
     projection apart instead of re-evaluating it in every rule.
     """
     val = F.col(value)
-    parsed = df.withColumn("_v", F.try_parse_json(val))
     v = F.col("_v")
     types = [is_one_json_object(val).alias("_whole")]
     types += [F.schema_of_variant(F.variant_get(v, "$." + m, "variant")).alias(_type_col(m))
               for m in STRING_MEMBERS + OBJECT_MEMBERS]
     entries_ok = [
         F.forall(F.map_values(F.try_variant_get(v, "$." + m, "map<string,variant>")),
-                 lambda x: F.schema_of_variant(x) == F.lit("STRING")).alias(f"_ok_{m}")
+                 lambda x: F.coalesce(F.schema_of_variant(x), F.lit("VOID")).isin("STRING", "VOID")).alias(f"_ok_{m}")
         for m in OBJECT_MEMBERS]
-    typed = parsed.select("*", *types, *entries_ok)
+    with last_member_counts(df.sparkSession):
+        typed = df.withColumn("_v", F.try_parse_json(val)).select("*", *types, *entries_ok)
 
     is_object = F.col("_whole")
     types_ok = F.lit(True)
@@ -116,12 +118,22 @@ def decode(value: Column | str) -> Column:
     return F.from_json(val, ENVELOPE_SCHEMA)
 
 
+def _without_repeats(members: Column, value: Column, name: str) -> Column:
+    """``members``, a map decoded from ``value``, with the last value of every key."""
+    repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+    last = F.try_variant_get(F.try_parse_json(value), f"$.{name}", "map<string,string>")
+    return F.when(repeats, last).otherwise(members)
+
+
 def with_decoded(df: DataFrame, value: str = "value", keep_reason: bool = False) -> DataFrame:
     """Add ``valid`` and the decoded message columns (null when invalid)."""
     out = with_reject_reason(df, value).withColumn("_env", decode(value))
     valid = F.col("_reason").isNull()
-    cols = [F.when(valid, F.col("_env." + wire)).alias(col) for wire, col in WIRE_MEMBERS]
-    out = out.select("*", valid.alias("valid"), *cols).drop("_env")
+    found = {wire: F.col("_env." + wire) for wire, _ in WIRE_MEMBERS}
+    found |= {wire: _without_repeats(found[wire], F.col(value), wire) for wire in OBJECT_MEMBERS}
+    with last_member_counts(df.sparkSession):
+        out = out.select("*", valid.alias("valid"), *(F.when(valid, found[wire]).alias(col) for wire, col in WIRE_MEMBERS))
+    out = out.drop("_env")
     if not keep_reason:
         out = out.drop("_reason")
     return out

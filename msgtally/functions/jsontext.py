@@ -11,7 +11,10 @@ details differ from the wire form and are fixed here, still JVM-side:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Timestamp text of the wire form, e.g. 2025-12-01T06:00:01.995993Z.
@@ -28,6 +31,22 @@ JSON_OPTIONS = {
 _UPPER_HEX_ESCAPES = ["0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F"]
 
 
+@contextmanager
+def last_member_counts(spark: SparkSession) -> Iterator[None]:
+    """DataFrames put together inside parse objects that repeat a member name, and the last one counts.
+
+    Spark takes the setting into an expression when it resolves it, so the
+    session's own setting is back before anything runs.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def lower_hex_escapes(text: Column) -> Column:
     """Rewrite ``\\u00XX`` escapes with upper-case hex to lower case.
 

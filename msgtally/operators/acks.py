@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgtally.functions.envelope import is_one_json_object
+from msgtally.functions.jsontext import last_member_counts
 from msgtally.functions.rows import where_once
 from msgtally.operators.deliveries import distinct_deliveries
 
@@ -79,8 +80,9 @@ def landed_handles(messages: DataFrame, envelopes: DataFrame) -> DataFrame:
     handle = F.when(
         F.schema_of_variant(F.variant_get(v, "$.receiptHandle", "variant")) == "STRING",
         F.variant_get(v, "$.receiptHandle", "string"))
-    handles = envelopes.select(
-        F.when(is_one_json_object(F.col("value")), handle).alias("receipt_handle"))
+    with last_member_counts(envelopes.sparkSession):
+        handles = envelopes.select(
+            F.when(is_one_json_object(F.col("value")), handle).alias("receipt_handle"))
     from_env = where_once(handles, F.col("receipt_handle").isNotNull(), ["receipt_handle"])
     return messages.select("receipt_handle").unionByName(from_env)
 

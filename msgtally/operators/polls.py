@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgtally.functions.envelope import is_one_json_object
+from msgtally.functions.jsontext import last_member_counts
 from msgtally.functions.rows import where_once
 from msgtally.functions.text import url_decode_key
 from msgtally.operators.objects import distinct_notifications
@@ -91,8 +92,9 @@ def objects_to_load(polls: DataFrame) -> DataFrame:
     """
     bodies = received_messages(polls).select("polled_at", "body")
     records = F.try_variant_get(F.try_parse_json("body"), "$.Records", "array<variant>")
-    events = where_once(bodies, is_one_json_object(F.col("body")), ["polled_at", records.alias("records")]).select(
-        "polled_at", F.explode("records").alias("e"))
+    with last_member_counts(polls.sparkSession):
+        listed = where_once(bodies, is_one_json_object(F.col("body")), ["polled_at", records.alias("records")])
+    events = listed.select("polled_at", F.explode("records").alias("e"))
     read = events.select(
         "polled_at", F.struct(_member("e", "$.eventName", "STRING", "string").alias("name"),
                               _member("e", "$.s3.bucket.name", "STRING", "string").alias("bucket"),

@@ -29,7 +29,7 @@ def envelope_reason(value):
             return "wrong_type"
     for m in OBJECT_MEMBERS:
         v = obj.get(m)
-        if v is not None and not (isinstance(v, dict) and all(isinstance(x, str) for x in v.values())):
+        if v is not None and not (isinstance(v, dict) and all(x is None or isinstance(x, str) for x in v.values())):
             return "wrong_type"
     if obj.get("receiptHandle") is None:
         return "missing_receipt_handle"
