@@ -25,10 +25,10 @@ from msgtally.operators.envelopes import event_to_json
 from msgtally.operators.files import file_arrival_events as arrival_projection
 from msgtally.operators.polls import received_messages
 from msgtally.session import new_workspace
-from msgtally.sinks.queue_io import queue_sender, send_bodies
+from msgtally.sinks.queue_io import SEND_STATUS_SCHEMA, queue_sender, send_bodies
 from msgtally.sources.tables import SCHEMAS, bounded, read_table, read_table_stream
 from msgtally.streaming import counting, landing, merge
-from msgtally.streaming.batches import read_once, run_available, trigger_kwargs, write_once
+from msgtally.streaming.batches import run_available
 from msgtally.streaming.publish import file_arrival_body, send_outcomes, start_publish_job
 
 
@@ -239,7 +239,7 @@ def start_running_totals(source: DataFrame, workspace: str, trigger: dict | None
     """
     from msgtally.operators.counts import token_counts_per_window
 
-    return _merge_stream(source, _running_totals_table(workspace), token_counts_per_window,
+    return merge.start_merge(source, _running_totals_table(workspace), token_counts_per_window,
                          f"{workspace}/_checkpoints/running", trigger)
 
 
@@ -269,19 +269,6 @@ def running_token_totals(spark: SparkSession, base: str) -> DataFrame:
 
 # Merges into keyed state tables.
 
-def _merge_stream(source: DataFrame, table: merge.KeyedStateTable, to_delta, checkpoint: str,
-                  trigger: dict | None = None, compact_every: int = 100):
-    """Merge each micro-batch into ``table``; every ``compact_every`` batches
-    the deltas so far are folded into a new base snapshot."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        table.write_delta(to_delta(batch), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact(batch.sparkSession, batch_id)
-
-    return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_kwargs(trigger)).start())
-
-
 WINDOW_COUNT_DELTA = "window_start bigint, token string, n bigint"
 
 
@@ -292,7 +279,7 @@ def window_result_upsert(spark: SparkSession, base: str) -> DataFrame:
     ws = new_workspace(spark, "window_result_upsert")
     table = merge.KeyedStateTable(f"{ws}/table", WINDOW_COUNT_DELTA,
                                   merge.sum_counts(["window_start", "token"]))
-    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages", in_batches=True), table,
+    _drain(merge.start_merge(read_table_stream(spark, base, "queue_messages", in_batches=True), table,
                          token_counts_per_window, f"{ws}/_checkpoints/q"))
     return table.read(spark)
 
@@ -313,7 +300,7 @@ def landing_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
     one row per message, with the fields of its first delivery."""
     ws = new_workspace(spark, "landing_merge_upsert")
     table = merge.KeyedStateTable(f"{ws}/table", DELIVERY_DELTA, merge.message_deliveries)
-    _drain(_merge_stream(read_table_stream(spark, base, "queue_messages", in_batches=True), table, delivery_delta,
+    _drain(merge.start_merge(read_table_stream(spark, base, "queue_messages", in_batches=True), table, delivery_delta,
                          f"{ws}/_checkpoints/q"))
     first = F.min_by(F.struct("queue_id", "body", "first_arrival"), F.struct("first_arrival", "receipt_handle"))
     return (table.read(spark).groupBy("message_id")
@@ -331,7 +318,7 @@ def latest_object_state(spark: SparkSession, base: str) -> DataFrame:
     replaces a stored row, whatever order events arrive in."""
     ws = new_workspace(spark, "latest_object_state")
     table = merge.KeyedStateTable(f"{ws}/table", OBJECT_DELTA, merge.newest_object_event)
-    _drain(_merge_stream(read_table_stream(spark, base, "object_events", in_batches=True), table,
+    _drain(merge.start_merge(read_table_stream(spark, base, "object_events", in_batches=True), table,
                          merge.newest_object_event, f"{ws}/_checkpoints/q"))
     return table.read(spark).select(
         "bucket", "object_key", F.col("event_name").startswith("ObjectCreated").alias("exists"),
@@ -356,7 +343,7 @@ def ack_status_merge(spark: SparkSession, base: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("queue_id"),
         F.coalesce(F.col("status") == "ok", F.lit(False)).alias("any_ok"),
         F.lit(True).alias("any_entry"), F.col("requested_at").alias("last_request_at"))
-    _drain(_merge_stream(landed.unionByName(outcomes), table, merge.delivery_state,
+    _drain(merge.start_merge(landed.unionByName(outcomes), table, merge.delivery_state,
                          f"{ws}/_checkpoints/q"))
     state = (F.when(F.col("any_ok"), F.lit("deleted")).when(F.col("any_entry"), F.lit("failed"))
              .otherwise(F.lit("pending")))
@@ -414,8 +401,8 @@ def queue_publish(spark: SparkSession, base: str, client_factory: str,
     """
     out = f"{new_workspace(spark, 'queue_publish')}/sends"
     bodies = event_to_json(read_table(spark, base, "object_events"))
-    write_once(send_bodies(bodies, "notification_id", "body", client_factory, client_options), out)
-    return read_once(spark, out).select(
+    send_bodies(bodies, "notification_id", "body", client_factory, client_options).write.parquet(out)
+    return spark.read.schema(SEND_STATUS_SCHEMA).parquet(out).select(
         F.col("key").alias("notification_id"), "body", "sent", "message_id", "error")
 
 

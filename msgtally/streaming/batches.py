@@ -1,109 +1,54 @@
-"""Micro-batch plumbing: write-once per-batch outputs and running a stream.
+"""Tables that micro-batches write, and running a stream.
 
 A ``foreachBatch`` function may run again for the same batch id after a
-failure. Every per-batch output goes to ``<table>/batch_id=<n>/attempt=<id>``,
-a fresh folder per attempt, and a batch counts as written once one of its
-attempts carries a ``_WRITTEN`` marker, set when Spark's write has returned
-(whatever committer Hadoop is set up with): a replay then writes nothing,
-and readers read exactly that one committed attempt per batch. An attempt
-that died at any point, even half way through its commit, is never read,
-and leftovers of it can never merge into a later attempt. Nothing is ever
-deleted.
+failure. So a batch writes its rows as its own ``batch_id`` partition with
+Spark's dynamic partition overwrite: run again, it replaces that partition
+and leaves all others as they are.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-WRITTEN = "_WRITTEN"
-
-
-def batch_folder(table: str, batch_id: int) -> str:
-    """The partition folder of one batch of ``table``."""
-    return f"{table.rstrip('/')}/batch_id={batch_id}"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
 
-def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
-    """Committed attempt folders matching ``pattern`` (a folder glob whose
-    last part is ``attempt=*``), one per parent folder, sorted."""
-    jvm, p, fs = _fs(spark, f"{pattern}/{WRITTEN}")
-    found = fs.globStatus(p) or []
-    chosen: dict[str, str] = {}
-    for status in found:
-        attempt = status.getPath().getParent()
-        parent = attempt.getParent().toString()
-        name = attempt.toString()
-        if parent not in chosen or name < chosen[parent]:
-            chosen[parent] = name
-    return sorted(chosen.values())
+def write_part(df: DataFrame, table: str, **part) -> None:
+    """Write ``df`` as the partition of ``table`` that ``part`` names by column, in place of what it held."""
+    values = {name: F.lit(value) for name, value in part.items()}
+    (df.drop(*part).withColumns(values).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*part).parquet(table))
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a committed attempt."""
-    return bool(committed_attempts(spark, f"{folder.rstrip('/')}/attempt=*"))
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of ``table``."""
+    write_part(df, table, batch_id=batch_id)
 
 
-def write_once(df: DataFrame, folder: str) -> bool:
-    """Write ``df`` as a new attempt under ``folder`` unless a committed
-    attempt is already there; returns whether it wrote."""
-    if is_committed(df.sparkSession, folder):
-        return False
-    attempt = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
-    df.write.parquet(attempt)
-    _, marker, fs = _fs(df.sparkSession, f"{attempt}/{WRITTEN}")
-    fs.create(marker).close()
-    return True
+def _files(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_once(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """The committed attempt under ``folder`` (empty when there is none)."""
-    paths = committed_attempts(spark, f"{folder.rstrip('/')}/attempt=*")
-    return read_paths(spark, paths, folder, schema)
+def make_folder(spark: SparkSession, path: str) -> None:
+    where, files = _files(spark, path)
+    files.mkdirs(where)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> bool:
-    """Write one micro-batch's rows as partition ``batch_id`` of ``table``,
-    once per batch id."""
-    return write_once(df, batch_folder(table, batch_id))
-
-
-def read_batches(spark: SparkSession, table: str, schema: str | None = None, after: int = -1,
-                 upto: int | None = None) -> DataFrame:
-    """The committed batches of ``table`` later than ``after``, to ``upto`` (by default all).
-
-    Folders of other batches are told by name and never looked into.
-    """
-    table = table.rstrip("/")
-    folders = "batch_id=*"
-    if after >= 0 or upto is not None:
-        _, folder, fs = _fs(spark, table)
-        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
-        ids = [int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")]
-        folders = "{%s}" % ",".join(f"batch_id={i}" for i in ids if i > after and (upto is None or i <= upto))
-    paths = committed_attempts(spark, f"{table}/{folders}/attempt=*") if folders != "{}" else []
-    return read_paths(spark, paths, table, schema)
+def read_batches(spark: SparkSession, table: str, schema, batch_id: int | None = None) -> DataFrame:
+    """Rows of all batches, or of one; none while nothing is written. ``schema`` (DDL text or a StructType)
+    may leave out the partition columns."""
+    path = table if batch_id is None else f"{table.rstrip('/')}/batch_id={batch_id}"
+    where, files = _files(spark, path)
+    if not files.exists(where):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(path)
 
 
-def read_paths(spark: SparkSession, paths: list[str], base: str, schema=None) -> DataFrame:
-    """Read committed attempt folders below ``base`` (``schema``: DDL text or a StructType)."""
-    if not paths:
-        if schema is None:
-            raise ValueError(f"no committed data under {base}")
-        return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", base)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(*paths)
-    return df.drop("attempt")
+def has_batch(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether ``table`` holds rows of that batch."""
+    where, files = _files(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
+    return files.exists(where)
 
 
 def run_available(query: StreamingQuery) -> None:

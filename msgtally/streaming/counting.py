@@ -31,8 +31,7 @@ from msgtally.functions import envelope as env
 from msgtally.operators.counts import body_counts_per_window, token_counts_per_window
 from msgtally.operators.deliveries import ack_on_receipt
 from msgtally.sinks.queue_io import delete_handles
-from msgtally.streaming.batches import (batch_folder, read_batches, read_once,
-                                        trigger_kwargs, write_batch)
+from msgtally.streaming.batches import read_batches, trigger_kwargs, write_batch
 from msgtally.functions.timefns import window_start_ms
 
 COUNT_SCHEMAS = {
@@ -44,7 +43,7 @@ QUARANTINE_SCHEMA = "offset_id bigint, arrival_ts timestamp, value string, reaso
 
 
 def _preview(spark: SparkSession, counts_table: str, batch_id: int, key: str, rows: int) -> DataFrame:
-    written = read_once(spark, batch_folder(counts_table, batch_id))
+    written = read_batches(spark, counts_table, COUNT_SCHEMAS[key], batch_id)
     return written.orderBy(F.desc("n"), F.asc(key)).limit(rows)
 
 
@@ -65,7 +64,7 @@ def start_count_job(landed: DataFrame, out: str, checkpoint: str, key: str = "to
         write_batch(preview, preview_table, batch_id)
         if show_preview:
             print(f"batch {batch_id}")
-            read_once(spark, batch_folder(preview_table, batch_id)).orderBy(
+            read_batches(spark, preview_table, COUNT_SCHEMAS[key], batch_id).orderBy(
                 F.desc("n"), F.asc(key)).show(preview_rows, truncate=False)
 
     return (landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -14,6 +14,8 @@ batches only. Messages are partitioned by UTC arrival date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgtally.functions.timefns import utc_date
 from msgtally.sources.tables import SCHEMAS, bounded
-from msgtally.streaming.batches import trigger_kwargs
+from msgtally.streaming.batches import read_batches, trigger_kwargs, write_part
 
 LANDED_MESSAGE_SCHEMA = T.StructType(SCHEMAS["queue_messages"].fields
                                      + [T.StructField("arrival_date", T.DateType())])
@@ -71,27 +73,20 @@ def landed_projection(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name) for f in LANDED_MESSAGE_SCHEMA.fields])
 
 
-def compact_landed_day(spark: SparkSession, landing: str, day: str, out: str,
-                       files: int = 64) -> bool:
+def compact_landed_day(spark: SparkSession, landing: str, day: str, out: str, files: int = 64) -> None:
     """Copy one closed arrival day of the landing table into ``files`` large
-    Parquet files under ``out/arrival_date=<day>``, for batch readers.
+    Parquet files, as partition ``arrival_date`` of the table ``out``, for batch readers.
 
     A streaming landing table gains files every micro-batch (one per task
     and date); batch jobs over whole days read the compacted copy instead.
     The landing table itself is never rewritten: its file log stays the
-    record of what was landed. The copy is written once; a second call for
-    the same day finds it committed and returns False.
+    record of what was landed. A second copy of a day replaces the first.
     """
-    from msgtally.streaming.batches import write_once
-
-    rows = read_landed_messages(spark, landing).where(F.col("arrival_date") == F.lit(day).cast("date"))
-    ordered = rows.drop("arrival_date").repartitionByRange(files, "arrival_ts", "receipt_handle")
-    return write_once(ordered, f"{out.rstrip('/')}/arrival_date={day}")
+    date = F.lit(day).cast("date")
+    rows = read_landed_messages(spark, landing).where(F.col("arrival_date") == date)
+    write_part(rows.repartitionByRange(files, "arrival_ts", "receipt_handle"), out, arrival_date=dt.date.fromisoformat(day))
 
 
 def read_compacted(spark: SparkSession, out: str) -> DataFrame:
-    """Every compacted day under ``out`` (one committed copy per day)."""
-    from msgtally.streaming.batches import committed_attempts, read_paths
-
-    paths = committed_attempts(spark, f"{out.rstrip('/')}/arrival_date=*/attempt=*")
-    return read_paths(spark, paths, out.rstrip("/"), LANDED_MESSAGE_SCHEMA)
+    """Every compacted day under ``out``."""
+    return read_batches(spark, out, LANDED_MESSAGE_SCHEMA)

@@ -1,71 +1,45 @@
 """Keyed state tables that micro-batches merge into.
 
-A state table keeps one row per key. Each micro-batch reduces its own rows
-to one *delta* row per key and writes the deltas as its ``batch_id``
-partition; the table is the merge of all deltas with an associative,
-commutative rule (a sum, a newest-wins pick, a flag that only turns on).
-So:
-
-* a batch writes only its own rows, never the whole table;
-* a replayed batch finds its partition already committed and writes
-  nothing, so nothing is merged twice;
-* the merged table equals merging the whole input at once, whatever the
-  batch boundaries and arrival order.
-
-``compact`` folds the deltas up to a batch into one base snapshot so reads
-stay cheap on a long-running stream; each snapshot is a new folder that
-readers use only once it is committed, so a reader never sees a
-half-written base. Nothing is deleted.
+A state table has one row per key. Each micro-batch reduces its own rows to
+one row per key and writes them as its ``batch_id`` partition; reading the
+table merges all of them with a ``groupBy`` whose rule gives the same result
+however the rows are grouped (a sum, a newest-wins pick, a flag that only
+turns on). So a batch writes only its own rows, a batch that runs again
+changes nothing, and neither batch boundaries nor arrival order matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from msgtally.streaming.batches import committed_attempts, read_batches, read_paths, write_batch, write_once
+from msgtally.streaming.batches import read_batches, trigger_kwargs, write_batch
 
 
-class KeyedStateTable:
-    """A keyed table stored as per-batch deltas plus an optional base.
+class KeyedStateTable(NamedTuple):
+    """Where a keyed table is, the columns of its rows, and how rows of one key merge."""
 
-    ``merge`` turns any union of delta (or base) rows into one row per key;
-    it must give the same result however the rows are grouped.
-    """
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
 
-    def __init__(self, path: str, delta_schema: str, merge: Callable[[DataFrame], DataFrame]):
-        self.path = path.rstrip("/")
-        self.delta_schema = delta_schema
-        self.merge = merge
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The merged table: one row per key."""
+        return self.merge(read_batches(spark, self.path, self.schema))
 
-    @property
-    def deltas(self) -> str:
-        return f"{self.path}/deltas"
 
-    def write_delta(self, delta: DataFrame, batch_id: int) -> None:
-        write_batch(delta, self.deltas, batch_id)
+def start_merge(source: DataFrame, table: KeyedStateTable, reduce: Callable[[DataFrame], DataFrame], checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Merge every micro-batch of ``source``, reduced to rows of the table, into ``table``."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(reduce(batch), table.path, batch_id)
 
-    def _base(self, spark: SparkSession) -> tuple[list[str], int]:
-        """The newest committed base snapshot and the batch it covers."""
-        found = {int(path.split("/")[-2].removeprefix("upto=")): path
-                 for path in committed_attempts(spark, f"{self.path}/base/upto=*/attempt=*")}
-        upto = max(found, default=-1)
-        return [found[upto]] if found else [], upto
-
-    def read(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame:
-        """The merged table: base snapshot plus every newer delta, by default
-        to the latest batch."""
-        base, upto = self._base(spark)
-        rows = read_batches(spark, self.deltas, self.delta_schema, after=upto, upto=upto_batch).drop("batch_id")
-        if base:
-            rows = rows.unionByName(read_paths(spark, base, self.path, self.delta_schema).drop("upto"))
-        return self.merge(rows)
-
-    def compact(self, spark: SparkSession, upto_batch: int) -> None:
-        """Fold base and deltas up to ``upto_batch`` into a new base."""
-        write_once(self.read(spark, upto_batch), f"{self.path}/base/upto={upto_batch}")
+    return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_kwargs(trigger)).start())
 
 
 # Merge rules of the tables the jobs keep.

@@ -17,22 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgtally.functions.jsontext import compact_json
-from msgtally.streaming.batches import (batch_folder, committed_attempts, read_paths, trigger_kwargs,
-                                        write_once)
+from msgtally.streaming.batches import read_batches, trigger_kwargs, write_part
 
 SEND_RESULT = ("key string, body string, sent boolean, message_id string, error string, "
                "batch_id int, try int")
 
 
-def _tries(spark: SparkSession, batches: str) -> dict[str, dict[int, str]]:
-    """Per batch folder matching ``batches``: its stored tries by number."""
-    found: dict[str, dict[int, str]] = {}
-    for path in committed_attempts(spark, f"{batches}/try=*/attempt=*"):
-        batch, number, _ = path.rsplit("/", 2)
-        found.setdefault(batch, {})[int(number.removeprefix("try="))] = path
-    return found
-
-
 def start_publish_job(source: DataFrame, key: str, body, out: str, checkpoint: str,
                       send: Callable[[DataFrame], DataFrame], fail_on_error: bool,
                       trigger: dict | None = None):
@@ -42,23 +32,18 @@ def start_publish_job(source: DataFrame, key: str, body, out: str, checkpoint: s
     as ``queue_io.queue_sender`` does; ``send_outcomes`` reads the results.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        folder = batch_folder(out, batch_id)
-
-        def unsent() -> tuple[int, DataFrame | None]:
-            tries = next(iter(_tries(spark, folder).values()), {})
-            if not tries:
-                return 0, None
-            last = max(tries)
-            rows = read_paths(spark, [tries[last]], out, SEND_RESULT).where(~F.col("sent"))
-            return last + 1, None if rows.isEmpty() else rows.select("key", "body")
-
-        number, rows = unsent()
-        if number == 0:
-            rows = batch.select(F.col(key).cast("string").alias("key"), body.alias("body"))
-        if rows is not None:
-            write_once(send(rows), f"{folder}/try={number}")
-        if fail_on_error and unsent()[1] is not None:
+        def last_try() -> tuple[int, DataFrame]:
+            """Number of the batch's last try (-1: none), and what it left unsent."""
+            log = read_batches(batch.sparkSession, out, SEND_RESULT, batch_id)
+            number = log.agg(F.max("try")).first()[0]
+            return -1 if number is None else number, log.where((F.col("try") == number) & ~F.col("sent"))
+
+        number, unsent = last_try()
+        if number < 0:
+            unsent = batch.select(F.col(key).cast("string").alias("key"), body.alias("body"))
+        if number < 0 or not unsent.isEmpty():
+            write_part(send(unsent.select("key", "body")), out, **{"batch_id": batch_id, "try": number + 1})
+        if fail_on_error and not last_try()[1].isEmpty():
             raise RuntimeError(f"batch {batch_id}: the queue refused messages; see {out}")
 
     return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -67,16 +52,14 @@ def start_publish_job(source: DataFrame, key: str, body, out: str, checkpoint: s
 
 def send_log(spark: SparkSession, out: str) -> DataFrame:
     """Every send and its outcome, refused ones that were sent again included."""
-    return read_paths(spark, committed_attempts(spark, f"{out}/batch_id=*/try=*/attempt=*"), out, SEND_RESULT)
+    return read_batches(spark, out, SEND_RESULT)
 
 
 def send_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """One row per message: accepted, or refused by the last try made."""
-    tries = _tries(spark, f"{out}/batch_id=*").values()
-    last = [t[max(t)] for t in tries]
-    earlier = [path for t in tries for number, path in t.items() if number < max(t)]
-    return read_paths(spark, last, out, SEND_RESULT).unionByName(
-        read_paths(spark, earlier, out, SEND_RESULT).where("sent"))
+    log = send_log(spark, out)
+    last = log.groupBy("batch_id").agg(F.max("try").alias("last"))
+    return log.join(last, "batch_id").where(F.col("sent") | (F.col("try") == F.col("last"))).drop("last")
 
 
 def file_arrival_body():

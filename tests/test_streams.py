@@ -123,14 +123,13 @@ def test_counts_reset_between_batches(spark, tmp_path):
     assert previews.groupBy("batch_id").count().where("count > 10").count() == 0
 
 
-def test_replayed_batch_writes_nothing(spark, tmp_path):
-    table = str(tmp_path / "t")
-    df = spark.createDataFrame([("a", 1)], "k string, n int")
-    assert write_batch(df, table, 0)
-    assert not write_batch(spark.createDataFrame([("a", 9)], "k string, n int"), table, 0)
-    write_batch(spark.createDataFrame([("b", 2)], "k string, n int"), table, 1)
-    got = sorted(map(tuple, read_batches(spark, table, "k string, n int, batch_id int").collect()))
-    assert got == [("a", 1, 0), ("b", 2, 1)]
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k string, n int, batch_id int"
+    assert read_batches(spark, table, schema).count() == 0
+    for batch_id, row in [(0, ("a", 1)), (1, ("b", 2)), (0, ("a", 1)), (1, ("b", 2))]:
+        write_batch(spark.createDataFrame([row], "k string, n int"), table, batch_id)
+    assert sorted(map(tuple, read_batches(spark, table, schema).collect())) == [("a", 1, 0), ("b", 2, 1)]
+    assert [tuple(r) for r in read_batches(spark, table, schema, 1).collect()] == [("b", 2, 1)]
 
 
 def test_dedup_within_watermark_laws(spark):
@@ -217,20 +216,14 @@ def test_batch_preview_is_top_ten(spark):
     assert got.groupBy("window_start").agg(F.max("rank").alias("r")).where("r > 10").count() == 0
 
 
-def test_compaction_keeps_the_merged_table(spark, tmp_path):
+def test_merged_table_after_a_replay(spark, tmp_path):
     from msgtally.streaming.merge import KeyedStateTable, sum_counts
 
-    table = KeyedStateTable(str(tmp_path / "state"), "window_start bigint, token string, n bigint",
-                            sum_counts(["window_start", "token"]))
     schema = "window_start bigint, token string, n bigint"
+    table = KeyedStateTable(str(tmp_path / "state"), schema, sum_counts(["window_start", "token"]))
     batches = [[(0, "a", 1), (0, "b", 2)], [(0, "a", 3)], [(5000, "a", 1)], [(0, "b", 1)]]
-    for i, rows in enumerate(batches[:3]):
-        table.write_delta(spark.createDataFrame(rows, schema), i)
-    before = sorted(map(tuple, table.read(spark).collect()))
-    table.compact(spark, 1)
-    assert sorted(map(tuple, table.read(spark).collect())) == before
-    table.write_delta(spark.createDataFrame(batches[3], schema), 3)
-    table.write_delta(spark.createDataFrame(batches[2], schema), 2)  # a replay of batch 2
+    for i in (0, 1, 2, 3, 2):
+        write_batch(spark.createDataFrame(batches[i], schema), table.path, i)
     assert sorted(map(tuple, table.read(spark).collect())) == [(0, "a", 4), (0, "b", 3), (5000, "a", 1)]
 
 
@@ -276,8 +269,8 @@ def test_compacted_day_holds_the_same_rows(spark, tmp_path):
     days = [r.arrival_date for r in spark.read.parquet(path).select("arrival_date").distinct().collect()]
     out = str(tmp_path / "compacted")
     for day in days:
-        assert compact_landed_day(spark, path, str(day), out, files=4)
-        assert not compact_landed_day(spark, path, str(day), out, files=4)
+        compact_landed_day(spark, path, str(day), out, files=4)
+        compact_landed_day(spark, path, str(day), out, files=4)
     from msgtally.streaming.landing import read_compacted
 
     compacted = read_compacted(spark, out)
@@ -309,17 +302,12 @@ def test_stateful_running_totals_across_batches(spark, tmp_path):
     assert _rows(S.read_running_totals(spark, ws)) == _rows(J.running_token_totals(spark, base))
 
 
-def test_a_dead_attempt_is_never_read(spark, tmp_path):
-    table = str(tmp_path / "t")
-    # An attempt that died half way through its commit: data files, no _SUCCESS.
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        spark.createDataFrame([("stale", 7)], "k string, n int").write.parquet(
-            f"{table}/batch_id=0/attempt=dead")
-    finally:
-        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    assert write_batch(spark.createDataFrame([("a", 1)], "k string, n int"), table, 0)
-    assert not write_batch(spark.createDataFrame([("a", 9)], "k string, n int"), table, 0)
-    got = sorted(map(tuple, read_batches(spark, table, "k string, n int, batch_id int").collect()))
-    assert got == [("a", 1, 0)]
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k string, n int, batch_id int"
+    write_batch(spark.createDataFrame([("a", 1)], "k string, n int"), table, 0)
+    broken = spark.range(0, 1000, 1, 8).select(F.lit("x").alias("k"), F.expr(
+        "CAST(IF(id = 999, raise_error('made to fail'), id) AS int)").alias("n"))
+    for batch_id in (0, 1):
+        with pytest.raises(Exception, match="made to fail"):
+            write_batch(broken, table, batch_id)
+    assert [tuple(r) for r in read_batches(spark, table, schema).collect()] == [("a", 1, 0)]
