@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgtally.functions.envelope import encode_columns
 from msgtally.session import ship_package
-from msgtally.sinks.queue_io import queue_sender
+from msgtally.sinks.queue_io import delete_handles, queue_sender
 from msgtally.sources.files import file_arrivals
 from msgtally.sources.queue import queue_stream
 from msgtally.streaming import counting, landing
@@ -36,31 +36,32 @@ BATCH_TRIGGER = {"processingTime": "5 seconds"}
 
 
 def _source(spark: SparkSession, client_factory: str, client_options: dict | None,
-            pollers: int, per_poller: int, queue_id: int | None, pause_ms: int) -> DataFrame:
+            pollers: int, per_poller: int, queue_id: int | None, pause_ms: int, timeout_s: float) -> DataFrame:
     return queue_stream(spark, client_factory, client_options, num_pollers=pollers,
                         max_messages_per_poller=per_poller, queue_id=queue_id,
-                        poll_pause_ms=pause_ms)
+                        poll_pause_ms=pause_ms, visibility_timeout_s=timeout_s)
 
 
 def start_message_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                              client_options: dict[str, Any] | None = None, key: str = "token",
                              pollers: int = 1, per_poller: int = 0, queue_id: int | None = None,
-                             trigger: dict | None = None, pause_ms: int = 0) -> list[StreamingQuery]:
-    """Landing, acknowledgement and counting queries of one message flow.
+                             trigger: dict | None = None, pause_ms: int = 0,
+                             visibility_timeout_s: float = 30) -> list[StreamingQuery]:
+    """Two queries: one lands messages and deletes them, the other counts what landed.
 
-    Each poller waits ``pause_ms`` after every request.
+    Each poller waits ``pause_ms`` after every request. ``visibility_timeout_s``
+    is how long the queue hides a message after handing it out; messages land
+    and are deleted within that time.
     """
     trigger = trigger or BATCH_TRIGGER
     ship_package(spark)
     path = f"{workspace}/landing"
-    source = _source(spark, client_factory, client_options, pollers, per_poller, queue_id, pause_ms)
-    land = landing.start_message_landing(source, path, f"{workspace}/_checkpoints/landing", trigger)
-    acks = counting.start_ack_job(landing.stream_landed_messages(spark, path), workspace,
-                                  f"{workspace}/_checkpoints/acks", client_factory,
-                                  client_options, trigger)
-    counts = counting.start_count_job(landing.stream_landed_messages(spark, path), workspace,
+    source = _source(spark, client_factory, client_options, pollers, per_poller, queue_id, pause_ms, visibility_timeout_s)
+    drain = landing.start_drain(source, path, f"{workspace}/acks", f"{workspace}/_checkpoints/landing",
+                                lambda requests: delete_handles(requests, client_factory, client_options), trigger)
+    counts = counting.start_count_job(landing.stream_drained_messages(spark, path), workspace,
                                       f"{workspace}/_checkpoints/counts", key, trigger=trigger)
-    return [land, acks, counts]
+    return [drain, counts]
 
 
 def start_token_count_flow(spark: SparkSession, workspace: str, client_factory: str,
@@ -88,13 +89,14 @@ def as_envelopes(messages: DataFrame) -> DataFrame:
 def start_envelope_count_flow(spark: SparkSession, workspace: str, client_factory: str,
                               client_options: dict[str, Any] | None = None, pollers: int = 1,
                               per_poller: int = 0, queue_id: int | None = None,
-                              trigger: dict | None = None, pause_ms: int = 0) -> list[StreamingQuery]:
+                              trigger: dict | None = None, pause_ms: int = 0,
+                              visibility_timeout_s: float = 30) -> list[StreamingQuery]:
     """Landing (no delete) and decode-count-then-delete queries."""
     trigger = trigger or BATCH_TRIGGER
     ship_package(spark)
     path = f"{workspace}/landing"
     source = as_envelopes(_source(spark, client_factory, client_options, pollers, per_poller,
-                                  queue_id, pause_ms))
+                                  queue_id, pause_ms, visibility_timeout_s))
     land = landing.start_envelope_landing(source, path, f"{workspace}/_checkpoints/landing", trigger)
     counts = counting.start_envelope_count_job(landing.stream_landed_envelopes(spark, path),
                                                workspace, f"{workspace}/_checkpoints/counts",
@@ -153,6 +155,6 @@ def start_configured_flow(spark: SparkSession, tables: str, queue_id: int, works
                           f"may expire before a {conf['batch_seconds']} s batch is counted and "
                           "deleted, and the queue would deliver its messages again", stacklevel=2)
         return start_envelope_count_flow(spark, workspace, client_factory, options, pollers,
-                                         per_poller, queue_id, trigger, pause_ms)
+                                         per_poller, queue_id, trigger, pause_ms, conf["visibility_timeout_s"])
     return start_message_count_flow(spark, workspace, client_factory, options, key, pollers,
-                                    per_poller, queue_id, trigger, pause_ms)
+                                    per_poller, queue_id, trigger, pause_ms, conf["visibility_timeout_s"])

@@ -1,11 +1,8 @@
 """Watched folders: arriving files as a stream.
 
-``binaryFile`` lists new files under a folder; selecting only ``path``,
-``length`` and ``modificationTime`` means the content is never read, so
-announcing an arrival costs one listing, not one read. Spark's file
-streams give no row for a file of zero bytes, so empty files in a
-watched folder are not announced; tables of landed files (one row per
-file, ``landed_files``) carry them.
+``file_arrivals`` announces every new file without reading it.
+``file_stream`` and ``line_stream`` give the contents; Spark's file streams
+have no row for a file of zero bytes, which has no content either.
 """
 
 from __future__ import annotations
@@ -14,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgtally.session import ship_package
+from msgtally.sources.arrivals import ArrivalsDataSource
+
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -37,8 +37,11 @@ def file_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def file_arrivals(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """``(path, length, modification_time)`` of each new file."""
-    return file_stream(spark, folder, glob).select("path", "length", "modification_time")
+    """``(path, length, modification_time)`` of each new file, empty ones too."""
+    ship_package(spark)
+    spark.dataSource.register(ArrivalsDataSource)
+    reader = spark.readStream.format("arrivals")
+    return (reader.option("pathGlobFilter", glob) if glob else reader).load(folder)
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str | None = None,

@@ -3,10 +3,11 @@
 Each micro-batch is one round of polling: one input partition per poller,
 each polling on an executor through a client built there from the
 ``clientFactory`` option, until the queue returns nothing several times in
-a row (a single empty answer doesn't mean an empty queue). On a queue that
-never runs dry a round ends after ``maxPollSeconds``, and the next one goes
-on from there. Rows have the message schema
-plus ``arrival_ts`` (when the poller received the message) and
+a row (a single empty answer doesn't mean an empty queue). A queue hands a
+message out again if it isn't deleted within the visibility timeout. So a
+round ends a tenth of that time after its first message, which leaves the
+rest for landing and deleting, and the next round goes on from there. Rows
+have the message schema plus ``arrival_ts`` (when the poller received the message) and
 ``poller_id``.
 
 A queue cannot be re-read: polling the same offset range twice returns
@@ -21,7 +22,8 @@ Options: ``clientFactory`` (required, ``"module:callable"``),
 ``region`` (passed to the factory as ``queue_name`` and ``region``),
 ``queueId`` (the ``queue_id`` of the rows), ``numPollers`` (default 1),
 ``maxMessagesPerPoller`` (a smaller bound for a round; default 0, none),
-``maxPollSeconds`` (default 60), ``maxMessagesPerRequest`` (default 10),
+``visibilityTimeoutSeconds`` (the queue's own, default 30), ``maxPollSeconds``
+(a longer or shorter round than a tenth of it), ``maxMessagesPerRequest`` (default 10),
 ``pollPauseMs`` (pause after each request, default 0).
 """
 
@@ -78,7 +80,8 @@ class QueueStreamReader(DataSourceStreamReader):
         self.queue_id = int(opts["queueid"]) if opts.get("queueid") else None
         self.num_pollers = int(opts.get("numpollers", "1"))
         self.max_per_poller = int(opts.get("maxmessagesperpoller", "0")) or float("inf")
-        self.max_seconds = float(opts.get("maxpollseconds", "60"))
+        timeout = float(opts.get("visibilitytimeoutseconds", "30"))
+        self.max_seconds = float(opts.get("maxpollseconds", timeout / 10))
         self.max_per_request = int(opts.get("maxmessagesperrequest", "10"))
         self.pause_ms = int(opts.get("pollpausems", "0"))
         self._last_tick = 0
@@ -121,10 +124,13 @@ class QueueStreamReader(DataSourceStreamReader):
 
         client = self._client()
         taken = empty = 0
-        end = time.monotonic() + self.max_seconds
+        end = None
         try:
-            while taken < self.max_per_poller and empty < EMPTY_ANSWERS and time.monotonic() < end:
+            while taken < self.max_per_poller and empty < EMPTY_ANSWERS and (end is None or time.monotonic() < end):
+                asked = time.monotonic()
                 messages = client.receive(min(self.max_per_request, self.max_per_poller - taken))
+                if messages and end is None:
+                    end = asked + self.max_seconds
                 empty = 0 if messages else empty + 1
                 now = dt.datetime.now(dt.timezone.utc)
                 for m in messages:
@@ -248,8 +254,11 @@ def register(spark: SparkSession) -> None:
 def queue_stream(spark: SparkSession, client_factory: str, client_options: dict | None = None,
                  num_pollers: int = 1, max_messages_per_poller: int = 0,
                  queue_id: int | None = None, poll_pause_ms: int = 0,
-                 queue: str | None = None, region: str | None = None):
-    """A streaming DataFrame of polled messages."""
+                 queue: str | None = None, region: str | None = None, visibility_timeout_s: float = 30):
+    """A streaming DataFrame of polled messages.
+
+    ``visibility_timeout_s``: how long the queue hides a message after handing it out.
+    """
     register(spark)
     reader = spark.readStream.format("queue")
     if queue:
@@ -260,7 +269,8 @@ def queue_stream(spark: SparkSession, client_factory: str, client_options: dict
               .option("clientOptions", json.dumps(client_options or {}))
               .option("numPollers", num_pollers)
               .option("maxMessagesPerPoller", max_messages_per_poller)
-              .option("pollPauseMs", poll_pause_ms))
+              .option("pollPauseMs", poll_pause_ms)
+              .option("visibilityTimeoutSeconds", visibility_timeout_s))
     if queue_id is not None:
         reader = reader.option("queueId", queue_id)
     return reader.load()

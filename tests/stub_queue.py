@@ -13,6 +13,7 @@ from __future__ import annotations
 import fcntl
 import json
 import os
+import time
 
 
 class StubQueue:
@@ -109,6 +110,61 @@ class AcceptingQueue:
         return [(entry_id, f"sent-{entry_id}", None) for entry_id, _ in entries]
 
 
+class HidingQueue:
+    """A made-up queue that hands a message out again, under a new handle, once ``timeout_s`` have passed without its
+    deletion. The first delete of every tenth message is refused."""
+
+    def __init__(self, folder: str, timeout_s: float, **settings):
+        self.path, self.timeout_s = os.path.join(folder, "queue.json"), timeout_s
+
+    @staticmethod
+    def create(folder: str, timeout_s: float, n: int) -> None:
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "queue.json"), "w") as f:
+            json.dump({str(i): [0, 0, 0] for i in range(n)}, f)  # until when it is hidden, receipts, refusals
+
+    def _change(self, work):
+        with _Lock(self.path + ".lock"):
+            with open(self.path) as f:
+                state = json.load(f)
+            result = work(state)
+            with open(self.path, "w") as f:
+                json.dump(state, f)
+            return result
+
+    def left(self) -> int:
+        return self._change(lambda state: sum(hidden >= 0 for hidden, *_ in state.values()))
+
+    def received(self) -> dict[str, int]:
+        return self._change(lambda state: {key: n for key, (_, n, _) in state.items()})
+
+    def pending(self) -> int:
+        return self._change(lambda state: sum(0 <= hidden < time.time() for hidden, *_ in state.values()))
+
+    def receive(self, max_messages: int) -> list[dict]:
+        def work(state):
+            now = time.time()
+            free = [key for key, (hidden, *_) in state.items() if 0 <= hidden < now][:max_messages]
+            for key in free:
+                state[key][:2] = [now + self.timeout_s, state[key][1] + 1]
+            return [{"message_id": key, "receipt_handle": f"{key}/{state[key][1]}", "body": f"a:{key}"} for key in free]
+        return self._change(work)
+
+    def delete(self, entries):
+        def work(state):
+            answers = []
+            for entry_id, handle in entries:
+                key = handle.split("/")[0]
+                if int(key) % 10 == 1 and not state[key][2]:
+                    state[key][2] = 1
+                    answers.append((entry_id, False, "InternalError"))
+                else:
+                    state[key][0] = -1
+                    answers.append((entry_id, True, None))
+            return answers
+        return self._change(work)
+
+
 ACCEPTING = "stub_queue:AcceptingQueue"
 
 

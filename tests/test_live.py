@@ -5,7 +5,7 @@ import time
 
 from msgtally.plans import live
 from msgtally.streaming import counting
-from stub_queue import StubQueue
+from stub_queue import HidingQueue, StubQueue
 from test_queue_flow import FACTORY, _msg
 
 
@@ -72,7 +72,7 @@ def test_configured_flow_uses_the_queue_settings(spark, tmp_path):
     queries = live.start_configured_flow(spark, tables, conf["queue_id"], str(tmp_path / "ws"),
                                          FACTORY, {"folder": folder})
     try:
-        assert len(queries) == 3
+        assert len(queries) == 2
         assert _wait(lambda: len(StubQueue(folder).log("deleted")) == 2)
     finally:
         live.stop_all(queries)
@@ -91,10 +91,28 @@ def test_file_bridge_announces_new_files(spark, tmp_path):
     q = live.start_file_bridge(spark, str(folder), str(tmp_path / "ws"), FACTORY, {"folder": queue},
                                trigger={"processingTime": "1 second"})
     try:
-        assert _wait(lambda: len(StubQueue(queue).log("sent")) == 2)
+        assert _wait(lambda: len(StubQueue(queue).log("sent")) == 3)
     finally:
         q.stop()
     bodies = [json.loads(json.loads(x)) for x in StubQueue(queue).log("sent")]
-    # Spark's file stream yields no row for an empty file, so b.txt is not announced.
-    assert sorted((b["path"].rsplit("/", 1)[-1], b["length"]) for b in bodies) == [("a.txt", 4), ("c.txt", 3)]
+    assert sorted((b["path"].rsplit("/", 1)[-1], b["length"]) for b in bodies) == [("a.txt", 4), ("b.txt", 0), ("c.txt", 3)]
     assert all(list(b) == ["path", "length", "modificationTime"] for b in bodies)
+
+
+def test_messages_are_deleted_before_the_queue_hands_them_out_again(spark, tmp_path):
+    """The queue hides a message for five seconds after handing it out, and refuses the first delete of some."""
+    options = {"folder": str(tmp_path / "queue"), "timeout_s": 5}
+    # One message first: the session's first batch also starts workers and compiles code.
+    HidingQueue.create(**options, n=1)
+    queries = live.start_token_count_flow(spark, str(tmp_path / "ws"), "stub_queue:HidingQueue", options, pollers=3,
+                                          trigger={"processingTime": "0 seconds"}, visibility_timeout_s=5)
+    try:
+        assert _wait(lambda: HidingQueue(**options).left() == 0)
+        HidingQueue.create(**options, n=3000)
+        assert _wait(lambda: HidingQueue(**options).left() == 0)
+    finally:
+        live.stop_all(queries)
+    received = HidingQueue(**options).received()
+    assert len(received) == 3000 and set(received.values()) == {1}
+    outcomes = counting.ack_outcomes(spark, str(tmp_path / "ws"))
+    assert outcomes.where("acked").count() == 3001 and outcomes.where("NOT acked").count() == 300

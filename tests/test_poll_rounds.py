@@ -30,3 +30,23 @@ def test_a_round_drains_the_queue():
 def test_a_bound_still_holds():
     reader = QueueStreamReader({"clientFactory": "test_poll_rounds:holding", "maxMessagesPerPoller": "25"})
     assert len(list(reader.read(PollPartition(0, 1)))) == 25
+
+
+class Busy:
+    """A queue made up for the test that never runs dry."""
+
+    def receive(self, most):
+        return [{"message_id": "m", "body": "b"}]
+
+
+def busy(**options):
+    return Busy()
+
+
+def test_a_round_leaves_time_to_delete():
+    import time
+
+    reader = QueueStreamReader({"clientFactory": "test_poll_rounds:busy", "visibilityTimeoutSeconds": "5"})
+    began = time.monotonic()
+    assert list(reader.read(PollPartition(0, 1)))
+    assert 0.4 < time.monotonic() - began < 2
