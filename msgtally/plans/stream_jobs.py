@@ -27,7 +27,7 @@ from msgtally.operators.polls import received_messages
 from msgtally.session import new_workspace
 from msgtally.sinks.queue_io import SEND_STATUS_SCHEMA, queue_sender, send_bodies
 from msgtally.sources.tables import SCHEMAS, bounded, read_table, read_table_stream
-from msgtally.streaming import counting, landing, merge
+from msgtally.streaming import counting, landing, matching, merge
 from msgtally.streaming.batches import run_available
 from msgtally.streaming.publish import file_arrival_body, send_outcomes, start_publish_job
 
@@ -412,3 +412,20 @@ def per_file_batch_token_counts(spark: SparkSession, base: str) -> DataFrame:
     from msgtally.operators.files import per_file_token_counts
 
     return per_file_token_counts(read_table(spark, base, "landed_files"))
+
+
+def delivery_delete_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Each landed delivery with the delete entries that name it within an hour, or with none.
+
+    Shows which deliveries consumers never got round to deleting.
+    """
+    ws = new_workspace(spark, "delivery_delete_matches")
+
+    def match() -> None:
+        _drain(matching.start_delete_matching(read_table_stream(spark, base, "queue_messages"),
+                                              read_table_stream(spark, base, "ack_log"), f"{ws}/matches", f"{ws}/marks",
+                                              f"{ws}/_checkpoints/q"))
+    match()
+    matching.close_streams(spark, f"{ws}/marks")
+    match()
+    return spark.read.schema(matching.MATCHES).parquet(f"{ws}/matches")

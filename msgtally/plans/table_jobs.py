@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from msgtally.operators import (acks, counts, deliveries, envelopes, files, latency, objects,
-                                polls, sessions, sketches)
+                                polls, sessions, sketches, timelines)
 from msgtally.session import new_workspace
 from msgtally.sinks.tables import append_table
 from msgtally.sources.tables import read_table
@@ -385,3 +385,13 @@ def message_audit(spark: SparkSession, base: str, audit: str | None = None) -> D
 def envelope_body_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
     """``(window_start, body, n)`` over valid envelopes per arrival window."""
     return envelopes.envelope_body_counts_per_window(_envelopes(spark, base))
+
+
+def last_delete_before_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Each delivery with its queue's last delete request before it, to see when consumers had stopped deleting."""
+    return timelines.last_delete_before_delivery(_messages(spark, base), _ack_log(spark, base))
+
+
+def peak_in_flight_per_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The most messages of each queue in flight at once, to compare with the queue's limit."""
+    return timelines.peak_in_flight_per_queue(_messages(spark, base), _ack_log(spark, base), read_table(spark, base, "queues"))

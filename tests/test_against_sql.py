@@ -4,9 +4,10 @@ import pytest
 
 from conftest import data_dir
 from frames import diff, duckdb_connection, duckdb_rows, spark_rows
-from msgtally.operators import acks, counts, deliveries, latency, objects, polls, sessions
+from msgtally.operators import acks, counts, deliveries, latency, objects, polls, sessions, timelines
 from msgtally.plans import stream_jobs as S
 from msgtally.plans import table_jobs as J
+from msgtally.streaming import matching
 
 CASES = [
     (J.token_counts, counts.TOKEN_COUNTS_SQL),
@@ -52,6 +53,9 @@ CASES = [
     (J.notification_delivery_trace, polls.NOTIFICATION_DELIVERY_TRACE_SQL),
     (S.poll_landing, polls.RECEIVED_MESSAGES_SQL),
     (J.ack_backlog_per_minute, acks.ACK_BACKLOG_PER_MINUTE_SQL),
+    (J.last_delete_before_delivery, timelines.LAST_DELETE_BEFORE_DELIVERY_SQL),
+    (J.peak_in_flight_per_queue, timelines.PEAK_IN_FLIGHT_PER_QUEUE_SQL),
+    (S.delivery_delete_matches, matching.DELIVERY_DELETE_MATCHES_SQL),
 ]
 
 
