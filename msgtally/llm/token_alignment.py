@@ -37,7 +37,7 @@ RANK_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: A space between two visible characters, where both tokenizers always cut.
 CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Different units that are encoded together.
 UNITS = 4096
 
