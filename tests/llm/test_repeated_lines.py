@@ -3,6 +3,7 @@ import random
 import pytest
 from corpus_rows import docs
 
+from msgtally.llm import repeated_lines
 from msgtally.llm.repeated_lines import drop_repeated_lines, normalised_lines, similar
 
 __all__ = ["docs"]
@@ -78,3 +79,15 @@ def test_odd_lines(docs):
     assert got == {(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 1, 0), (5, 3, 0), (6, 1, 0), (7, 1, 1), (8, 1, 1), (None, 1, 0),
                    (9, 1, 0), (10, 1, 1)}
     assert drop_repeated_lines(docs([])).count() == 0
+
+
+@pytest.mark.parametrize("part", [repeated_lines.PART, 50])
+def test_similar_lines_meet_in_a_crowd(docs, monkeypatch, part):
+    # Made-up signatures: six words are the same everywhere, and similar signatures neither begin nor end alike.
+    monkeypatch.setattr(repeated_lines, "PART", part)
+    rows = []
+    for n in range(150):
+        core = "".join(PICK.choices("abcdefghijklmnopqrstuvwxyz", k=40))
+        rows += [(2 * n + i, "message signed by the town clerk " + "".join(PICK.choices("abcdefghijklmnopqrstuvwxyz", k=3)) + core
+                  + "".join(PICK.choices("abcdefghijklmnopqrstuvwxyz", k=3))) for i in range(2)]
+    assert removed(docs(rows)) == {i: i % 2 for i, _ in rows}
