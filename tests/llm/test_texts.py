@@ -98,6 +98,60 @@ def test_byte_model_is_a_distribution_and_word_scores_are_exact(docs):
         assert (2.0 ** -model.bits(following)).sum() == pytest.approx(1.0)
 
 
+def plain_bits(counts, text):
+    """Code length of a text and its end: each byte from the longest known context, with escapes and exclusion."""
+    bits, text = 0.0, b"\0" * language_model.ORDER + text + b"\0"
+    for end in range(language_model.ORDER, len(text)):
+        excluded = {}
+        for start in range(end - language_model.ORDER, end + 1):
+            seen = counts.get(text[start:end])
+            if seen:
+                escape = max(len(seen) - len(excluded), 0.5)
+                whole = sum(n for byte, n in seen.items() if byte not in excluded) + escape
+                if text[end] in seen:
+                    bits += math.log2(whole / seen[text[end]])
+                    break
+                bits, excluded = bits + math.log2(whole / escape), seen
+        else:
+            bits += math.log2(256 - len(excluded))
+    return bits
+
+
+@pytest.mark.parametrize("share", [language_model.TRIE_SHARE, 0.002, 1.0])
+def test_rare_strings_count_in_full(docs, monkeypatch, share):
+    monkeypatch.setattr(language_model, "TRIE_SHARE", share)
+    rows = [(i, f"the cat {i * i} sat on {'é' * (i % 4)} mat {chr(97 + i % 26)}{i}") for i in range(80)]
+    rows += [(80, None), (81, ""), (82, "zebra quiz " * 300), (None, "zq"), (5, "again")]
+    counts = {}
+    for i, t in rows:
+        if zlib.crc32(str(i).encode()) % 5 != 1:
+            text = b"\0" * language_model.ORDER + (t or "").encode() + b"\0"
+            for end in range(language_model.ORDER, len(text)):
+                for start in range(end - language_model.ORDER, end + 1):
+                    counts.setdefault(text[start:end], Counter())[text[end]] += 1
+    got = sorted((str(r.doc_id), r.score) for r in language_model.score_texts(docs(rows)).collect())
+    want = sorted((str(i), -math.log10(2) * plain_bits(counts, (t or "").encode())) for i, t in rows)
+    assert [i for i, _ in got] == [i for i, _ in want]
+    assert [s for _, s in got] == pytest.approx([s for _, s in want])
+
+
+def test_long_texts_are_scored_in_slices(monkeypatch):
+    texts = [b"", b"some words " * 50, b"end"]
+    buffer, _ = language_model._joined(texts)
+    listed = np.unique(language_model._strings(buffer))[::2]
+    prices = language_model._PriceList(listed, np.arange(1.0, len(listed) + 1))
+    bits, rare = language_model._scored(prices, texts)
+    monkeypatch.setattr(language_model, "SLICE", 100)
+    sliced, sliced_rare = language_model._scored(prices, texts)
+    assert sliced == pytest.approx(bits) and sliced_rare.equals(rare) and len(rare[1]) > 100
+
+
+def test_texts_are_scored_without_any_to_learn_from(docs):
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1)
+    row = language_model.score_texts(docs([(held, "ab")])).first()
+    assert (row.held_out, row.train_tokens, row.score) == (True, 0, pytest.approx(-3 * math.log10(256)))
+
+
 def test_archives_give_pages_back(spark):
     long = "<p>é</p>" * 20_000
     rows = [(1, "http://a/ b\r\nc", "x"), (2, None, "x"), (3, "u", None), (4, "u", long), (5, "u", long), (6, "u", "\r\n\r\n"), (None, "u", "x")]
