@@ -3,12 +3,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from corpus_rows import docs
 
 from msgtally.llm import token_alignment
 from msgtally.llm.conversation_tries import conversation_trie, end_digests
 from msgtally.llm.quality_rules import judge_quality
+from msgtally.llm.tables import stored
 from msgtally.llm.token_alignment import align_tokenizers, tokenizer_files
 
 __all__ = ["docs"]
@@ -146,6 +148,14 @@ def test_alignment_matches_whole_texts(docs, monkeypatch):
         assert (r.count_sum, r.n_best) == (sum(usual[x] for x in links), sum(usual[x] == most[x[1]] for x in links))
 
 
+def test_blocks_are_held_a_few_at_a_time(spark):
+    rows = spark.range(0, 50, 1, 1).selectExpr("id", "sequence(id, id + 1000) as links")
+    table = stored(rows, "test_blocks", token_alignment.BLOCKS_HELD)
+    file = pq.ParquetFile(table.inputFiles()[0].removeprefix("file:"))
+    sizes = [file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)]
+    assert sum(sizes) == table.count() == 50 and max(sizes) <= token_alignment.BLOCKS_HELD
+
+
 def test_alignment_of_repeated_rows_and_none(docs):
     once, twice = (align_tokenizers(docs([(1, "some words")] * n), *tokenizer_files(), digests=True).collect() for n in (1, 2))
     assert len(twice) == 2 and twice[0].count_sum == 2 * once[0].count_sum
