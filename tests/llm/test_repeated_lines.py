@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from corpus_rows import docs
 
@@ -91,3 +92,25 @@ def test_similar_lines_meet_in_a_crowd(docs, monkeypatch, part):
         rows += [(2 * n + i, "message signed by the town clerk " + "".join(PICK.choices("abcdefghijklmnopqrstuvwxyz", k=3)) + core
                   + "".join(PICK.choices("abcdefghijklmnopqrstuvwxyz", k=3))) for i in range(2)]
     assert removed(docs(rows)) == {i: i % 2 for i, _ in rows}
+
+
+def test_fingerprints_are_sent_once_a_line_not_with_every_mark():
+    lines = [" ".join(PICK.choices(WORDS, k=40)) for _ in range(50)]
+    texts = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [text.encode() for text in ("\n".join(lines), lines[0])]})
+    rows = pa.Table.from_batches(repeated_lines._mark_rows(iter([texts]))).to_pylist()
+    assert len([r for r in rows if r["line"]]) == len({r["key"] for r in rows}) == 50
+    assert len(rows) > 500
+
+
+def test_the_quick_way_accepts_only_similar_lines():
+    accepted = 0
+    for _ in range(500):
+        line = PICK.choices(WORDS, k=PICK.randint(1, 30))
+        other = edited(line, PICK.randint(0, len(line) // 3))
+        other = other[PICK.randint(0, 2):] + PICK.choices(WORDS, k=PICK.randint(0, 2))
+        a, b = " ".join(line), " ".join(other)
+        distance = repeated_lines.edit_distance(a, b)
+        assert distance <= repeated_lines._edits_of_words(line, other)
+        assert similar(a.encode(), b.encode()) == (distance <= 0.2 * max(len(a), len(b)) + 1e-9)
+        accepted += similar(a.encode(), b.encode())
+    assert accepted > 50
