@@ -6,6 +6,7 @@ from corpus_rows import docs
 
 from msgtally.llm import repeated_lines
 from msgtally.llm.repeated_lines import drop_repeated_lines, normalised_lines, similar
+from msgtally.llm.tables import id_and_text
 
 __all__ = ["docs"]
 PICK = random.Random(5)
@@ -102,6 +103,19 @@ def test_fingerprints_are_sent_once_a_line_not_with_every_mark():
     assert len(rows) > 500
 
 
+def test_short_lines_are_paired_only_if_similar(docs):
+    # Made-up greetings that share their common words, and so their marks; every tenth comes again with a changed letter.
+    starts = ["".join(PICK.choices("abcdefghijklmnopqrstuvwxyz", k=25)) for _ in range(100)]
+    rows = [(i, f"the of and in to {start}") for i, start in enumerate(starts)]
+    rows += [(100 + i, f"the of and in to {start[:-1]}0") for i, start in enumerate(starts[::10])]
+    found = repeated_lines._found_marks(id_and_text(docs(rows), "doc_id", "text")).cache()
+    shared, about = found.where("line is null"), found.where("line is not null").select("key", "line")
+    none = shared.select(shared.key.alias("node"), shared.key.alias("label")).limit(0)
+    pairs = repeated_lines._pairs_with_first(shared, about).union(repeated_lines._open_pairs(shared, about, none))
+    assert shared.groupBy("mark").count().agg({"count": "max"}).first()[0] >= 100
+    assert pairs.distinct().count() == 10
+
+
 def test_the_quick_way_accepts_only_similar_lines():
     accepted = 0
     for _ in range(500):
